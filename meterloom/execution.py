@@ -14,6 +14,9 @@ from meterloom.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# With less input than this per core, Spark's file splits may leave most cores without work.
+SPREAD_BELOW_BYTES = 16 * 1024**2
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that every executor can reach, removed when the application ends."""
@@ -51,6 +54,15 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal a small input out to all cores ahead of work that is costly per byte, such as parsing.
+
+    A large input already has enough splits and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *key) if input_bytes(rows) < cores * SPREAD_BELOW_BYTES else rows
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

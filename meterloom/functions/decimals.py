@@ -29,10 +29,13 @@ def to_id(text: Column) -> Column:
     sign, whole, fraction, exponent = (
         F.regexp_extract(text, DECIMAL_TEXT, group) for group in (1, 2, 3, 4)
     )
-    point = F.length(whole) + F.coalesce(exponent.try_cast("short"), F.lit(0))
+    point = F.length(whole) + F.when(exponent == "", 0).otherwise(exponent.try_cast("short"))
     cut = F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), point, "0"))
     magnitude = _magnitude(text)
-    return F.when(magnitude < 0.5, 0).when(magnitude < 1e19, cut.try_cast("long"))
+    digits = (
+        F.when(text.rlike(r"^\d++\z"), text).when(magnitude < 0.5, "0").when(magnitude < 1e19, cut)
+    )
+    return digits.try_cast("long")
 
 
 def to_bound(text: Column) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,11 +14,38 @@ from meterloom.operators import meter_days, rollups
 from meterloom.store import Draft, Store, Table, tables
 from meterloom.store.releases import days_of
 
-# The note that records which folders of dimensions and measurements the rollups were built from.
+# The note that records which folders of dimensions and measurements each rollup was built from.
 BASIS_NOTE = "rollup_basis"
 
+RollupUpdate = Callable[[Draft, date], None]
 
-def refresh_rollups(store: Store, as_of: date, *, full: bool = False) -> None:
+
+def update_statistics(draft: Draft, as_of: date) -> None:
+    """Update the four statistics rollups, with one scan of the days that changed."""
+    targets = list(tables.STATISTICS.values())
+    days = _clear_outdated_days(draft, "statistics", targets, as_of)
+    readings = draft.read(tables.MEASUREMENTS, days)
+    rows = rollups.statistics_rollups(readings, draft.dimensions(), as_of)
+    draft.replace_each(targets, rows, "rollup_name", days)
+
+
+def update_counter(draft: Draft, as_of: date) -> None:
+    """Update the energy rollup on the days that changed, and reset flags that follow from them."""
+    days = _clear_outdated_days(draft, "counter", [tables.COUNTER, tables.METER_DAYS], as_of)
+    readings = draft.read(tables.MEASUREMENTS, days)
+    closings = rollups.placed_closings(readings, draft.dimensions(), as_of)
+    replace_counter_days(draft, tables.COUNTER, tables.METER_DAYS, closings, days)
+
+
+def update_rollups(draft: Draft, as_of: date) -> None:
+    """Make all five rollups of the draft agree with its measurements and dimensions."""
+    updates = (partial(update, draft, as_of) for update in (update_statistics, update_counter))
+    concurrently(draft.spark, *updates)
+
+
+def refresh_rollups(
+    store: Store, as_of: date, *, full: bool = False, update: RollupUpdate = update_rollups
+) -> None:
     """Publish rollups that cover the two years before `as_of` and all that is dated later.
 
     Unless `full` is set, days that are still right are kept; the result is the same.
@@ -24,41 +53,26 @@ def refresh_rollups(store: Store, as_of: date, *, full: bool = False) -> None:
     with store.publish() as draft:
         if full:
             draft.notes.pop(BASIS_NOTE, None)
-        update_rollups(draft, as_of)
+        update(draft, as_of)
 
 
-def update_rollups(draft: Draft, as_of: date) -> None:
-    """Make the draft's rollups agree with its measurements and dimensions.
+def _clear_outdated_days(draft: Draft, name: str, targets: Sequence[Table], as_of: date) -> set[date]:
+    """Drop the days of `targets` that are no longer right, and return the days to compute.
 
-    Every bucket lies within one day, so only days whose measurements were rewritten are computed
-    again, and days that left the lookback are dropped unread. New dimensions change every day.
+    Every bucket lies within one day, so a day stays right until its measurements are rewritten, it
+    leaves the lookback, or the dimensions are replaced.
     """
     first_day = lookback_start(as_of).isoformat()
-    basis = {
-        "dimensions": [draft.folders(table) for table in tables.DIMENSIONS],
-        "days": {d: at for d, at in draft.folders(tables.MEASUREMENTS).items() if d >= first_day},
-    }
-    earlier = draft.notes.get(BASIS_NOTE)
-    if earlier == basis:
-        return
-    built = earlier["days"] if earlier and earlier["dimensions"] == basis["dimensions"] else {}
-    current = {date.fromisoformat(d) for d, at in basis["days"].items() if built.get(d) == at}
-    changed = set(map(date.fromisoformat, basis["days"])) - current
-    for table in (*tables.ROLLUPS, tables.METER_DAYS):
-        draft.drop_days(table, draft.days(table) - current)
-
-    measurements, dimensions = draft.read(tables.MEASUREMENTS, changed), draft.dimensions()
-
-    def write_statistics() -> None:
-        rows = rollups.statistics_rollups(measurements, dimensions, as_of)
-        draft.replace_each(list(tables.STATISTICS.values()), rows, "rollup_name", changed)
-
-    def write_counter() -> None:
-        closings = rollups.placed_closings(measurements, dimensions, as_of)
-        replace_counter_days(draft, tables.COUNTER, tables.METER_DAYS, closings, changed)
-
-    concurrently(draft.spark, write_statistics, write_counter)
-    draft.notes[BASIS_NOTE] = basis
+    dimensions = [draft.folders(table) for table in tables.DIMENSIONS]
+    inputs = {day: at for day, at in draft.folders(tables.MEASUREMENTS).items() if day >= first_day}
+    bases = draft.notes.setdefault(BASIS_NOTE, {})
+    built = bases[name]["days"] if bases.get(name, {}).get("dimensions") == dimensions else {}
+    bases[name] = {"dimensions": dimensions, "days": inputs}
+
+    right = {date.fromisoformat(day) for day, at in inputs.items() if built.get(day) == at}
+    for table in targets:
+        draft.drop_days(table, draft.days(table) - right)
+    return set(map(date.fromisoformat, inputs)) - right
 
 
 def replace_counter_days(

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterloom.execution import materialize
 from meterloom.functions.time import instant, within
 from meterloom.model import Dimensions, Period
 from meterloom.operators import ranking, sensors
@@ -15,6 +16,7 @@ from meterloom.operators.joins import lookup
 
 # The most rows that the dashboard tool shows.
 PAGE_ROWS = 5000
+RECENT_DAYS = (2, 32)
 
 # Allowed values by column, such as {"floor": ["1F", "2F"], "building_id": [7]}.
 Filters = Mapping[str, Sequence[object]]
@@ -27,16 +29,28 @@ def matching(rows: DataFrame, filters: Filters | None) -> DataFrame:
 
 
 def dashboard_page(
-    dashboard: DataFrame,
-    period: Period = Period(),
+    dashboard_since: Callable[[date | None], DataFrame],
+    period: Period,
     filters: Filters | None = None,
     limit: int = PAGE_ROWS,
 ) -> DataFrame:
-    """The newest dashboard rows. Every column takes part in the order, so the cut is repeatable."""
+    """The newest dashboard rows of a period. All columns are sorted on, so the cut is repeatable.
+
+    `dashboard_since` gives the dashboard from a day on, or all of it. If the period's last days
+    fill the page, no older row can be on it, so older days are read only when they do not.
+    """
     order = [F.desc("time_bucket"), "data_type", "building_name", "location_name", "floor"]
     order += ["min_value", "max_value", "sample_count", "value"]
-    chosen = matching(dashboard.where(within("time_bucket", period)), filters)
-    return ranking.first_rows(chosen, order, limit)
+
+    def page(since: date | None) -> DataFrame:
+        chosen = matching(dashboard_since(since).where(within("time_bucket", period)), filters)
+        return ranking.first_rows(chosen, order, limit)
+
+    for days in RECENT_DAYS if period.end else ():
+        recent = materialize(page(date.fromordinal(period.end.toordinal() - days)))
+        if recent.count() == limit:
+            return recent
+    return page(None)
 
 
 def tag_history(
@@ -54,8 +68,9 @@ def rollup_slice(
     rollup: DataFrame, period: Period = Period(), filters: Filters | None = None
 ) -> DataFrame:
     """The matching rows of any of the five rollups, numbered per building from the newest."""
-    is_counter = "half_hour_bucket" in rollup.columns
-    time, series = ("half_hour_bucket", "tag_id") if is_counter else ("time_bucket", "measure_type_id")
+    time, series = "time_bucket", "measure_type_id"
+    if time not in rollup.columns:
+        time, series = "half_hour_bucket", "tag_id"
     chosen = matching(rollup.where(within(time, period)), filters)
     return ranking.with_position(chosen, ["building_id"], [F.desc(time), "location_id", series])
 

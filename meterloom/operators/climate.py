@@ -12,6 +12,7 @@ from meterloom.functions.time import HALF_HOUR, HOUR, MINUTE, bucket, day_of
 from meterloom.functions.values import first_match
 from meterloom.model import HUMIDITY, TEMPERATURE, Dimensions
 from meterloom.operators import ranking, sensors, series
+from meterloom.operators.joins import lookup, shuffled
 
 
 def local_days(rollup_rows: DataFrame, zone: str) -> DataFrame:
@@ -61,11 +62,10 @@ def with_latest_humidity(
         .orderBy("timestamp", F.desc("is_humidity"), F.desc("tag_id"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    partner_columns = {"humidity_tag_id": "tag_id", "humidity_timestamp": "timestamp"}
-    partner_columns["humidity"] = "value"
+    partner = {"humidity_tag_id": "tag_id", "humidity_timestamp": "timestamp", "humidity": "value"}
     latest = {
         name: F.last(F.when(F.col("is_humidity"), F.col(source)), ignorenulls=True).over(so_far)
-        for name, source in partner_columns.items()
+        for name, source in partner.items()
     }
     is_recent = F.col("humidity_timestamp") + F.lit(max_age) >= F.col("timestamp")
     return (
@@ -107,7 +107,7 @@ def simultaneous(
     return (
         side(temperatures, "temperature")
         .withColumn("cell", neighbours)
-        .join(side(humidities, "humidity"), ["location_id", "cell"])
+        .join(shuffled(side(humidities, "humidity")), ["location_id", "cell"])
         .where(F.abs(F.col("humidity_timestamp") - time) <= F.lit(tolerance))
         .drop("cell")
     )
@@ -150,7 +150,7 @@ def sibling_drift(
         .withColumn("group_median", (F.col("lower_median") + F.col("upper_median")) / 2)
     )
     distance = F.round(F.abs(F.col("day_mean") - F.col("group_median")), 6)
-    return means.join(medians, group).select(
+    return lookup(means, medians, group, spread_by="tag_id").select(
         "tag_id",
         "reading_date",
         "location_id",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.execution import materialize
+from meterloom.operators.joins import lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = materialize(links)
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(materialize(_large_star(links))))
     return links
 
 
@@ -39,9 +40,9 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest neighbour."""
-    lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+    lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
     return (
-        links.join(lowest, F.col("low") == F.col("node"), "left")
+        lookup(links, lowest, "low", spread_by="high", how="left")
         .select("high", F.coalesce("lowest", "low").alias("low"))
         .distinct()
     )
@@ -52,7 +53,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        links.join(lowest, "high")
+        lookup(links, lowest, "high", spread_by="low")
         .select(moved.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.time import day_of, within
 from meterloom.functions.values import first_match
 from meterloom.model import STORABLE, Period
-from meterloom.operators.joins import lookup
+from meterloom.operators.joins import lookup, shuffled
 
 READING_KEY = ("timestamp", "tag_id")
 CELL_KEY = ("path", "modified", "row_no", "col_no")
@@ -79,7 +79,7 @@ def change_log(winning: DataFrame, measurements: DataFrame) -> DataFrame:
     stored = measurements.select(*READING_KEY, F.col("value").alias("old_value"))
     old, new = F.col("old_value"), F.col("value")
     action = first_match({"insert": old.isNull(), "unchanged": old == new}).otherwise("update")
-    return winning.join(stored, list(READING_KEY), "left").select(
+    return winning.join(shuffled(stored), list(READING_KEY), "left").select(
         *READING_KEY,
         action.alias("action"),
         old,
@@ -98,13 +98,18 @@ def repeated_keys(readings: DataFrame) -> DataFrame:
         .groupBy(*READING_KEY, *CELL_KEY, number.alias("number"))
         .agg(F.count("*").alias("copies"))
     )
+    # With one row per delivery and one per value of a key, both distinct counts are plain counts.
+    by_delivery, by_value = (*READING_KEY, "path", "modified"), (*READING_KEY, "number")
+    is_delivery = F.col("path").isNotNull()
     return (
-        cells.groupBy(*READING_KEY)
+        cells.groupingSets([by_delivery, by_value], *by_delivery, "number")
+        .agg(F.sum("copies").alias("rows"), F.count("*").alias("cells"))
+        .groupBy(*READING_KEY)
         .agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("cell_count"),
-            F.count_distinct("path", "modified").alias("delivery_count"),
-            F.count_distinct("number").alias("value_count"),
+            F.sum(F.when(is_delivery, F.col("rows"))).alias("row_count"),
+            F.sum(F.when(is_delivery, F.col("cells"))).alias("cell_count"),
+            F.count("path").alias("delivery_count"),
+            F.count("number").alias("value_count"),
             F.min("number").alias("min_value"),
             F.max("number").alias("max_value"),
         )

@@ -33,3 +33,12 @@ def lookup(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join in which both sides grow with the data, so that neither is broadcast.
+
+    Spark's estimates start from compressed file sizes and ignore `explode`, so it can take
+    millions of rows for a small table.
+    """
+    return rows.hint("merge")

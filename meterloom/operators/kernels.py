@@ -1,4 +1,4 @@
-"""NumPy steps for `applyInArrow`. Spark forms the groups and keeps each of them small.
+"""NumPy steps that run inside Spark tasks, on batches and groups that Spark keeps small.
 
 The module is sent to the executors with each task and must not import the rest of the package.
 """
@@ -6,10 +6,12 @@ The module is sent to the executors with each task and must not import the rest
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -18,6 +20,39 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FLAT_SPAN = 1e-6
 
 
+def find_spikes(
+    history: int, deviations: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Scan a partition that is sorted by tag and time, and return some of its rows with a `role`.
+
+    A "spike" comes with its baseline. The first `history` rows are the "head", which cannot be
+    judged here, and those of the last `history` rows that are not in the head are the "tail".
+    """
+
+    def labelled(rows: pa.RecordBatch, role: str, *baseline: np.ndarray) -> pa.RecordBatch:
+        mean, spread = baseline or (pa.nulls(len(rows), pa.float64()),) * 2
+        extra = {"role": pa.repeat(role, len(rows)), "baseline_mean": mean, "baseline_stddev": spread}
+        return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | extra)
+
+    recent, seen = [], 0
+    for batch in batches:
+        if seen < history:
+            yield labelled(batch[: history - seen], "head")
+        rows = pa.concat_batches([*recent, batch])
+        recent, seen = [rows[-history:]], seen + len(batch)
+        if len(rows) > history:
+            tags, values = rows["tag_id"].to_numpy(), rows["value"].to_numpy()
+            # Measured from one of them, equal readings have a deviation of exactly zero.
+            oldest = values[:-history]
+            before = sliding_window_view(values[:-1], history) - oldest[:, None]
+            mean, spread = oldest + before.mean(axis=1), before.std(axis=1, ddof=1)
+            judged = (tags[:-history] == tags[history:]) & (spread > 0)
+            hit = judged & (np.abs(values[history:] - mean) > deviations * spread)
+            yield labelled(rows[history:].filter(hit), "spike", mean[hit], spread[hit])
+    if seen > history:
+        yield labelled(recent[0][history - seen :], "tail")
+
+
 def clip_series(deviations: float, max_rounds: int, readings: pa.Table) -> pa.Table:
     """Repeatedly discard one tag's outliers, and describe the values that remain."""
     values = np.sort(readings["value"].to_numpy())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.decimals import is_decimal, to_bound, to_id
 from meterloom.functions.values import first_match, switch
+from meterloom.operators.joins import lookup, shuffled
 
 
 @dataclass(frozen=True)
@@ -163,7 +164,9 @@ def key_violations(typed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("occurrences"), F.min("row_no").alias("first_row_no"))
         .where(F.col("occurrences") > 1)
     )
-    return claims.join(repeated, key).select(*ROW_KEY, "key_name", "occurrences", "first_row_no")
+    return lookup(claims, repeated, key, spread_by="row_no").select(
+        *ROW_KEY, "key_name", "occurrences", "first_row_no"
+    )
 
 
 def reference_violations(typed: DataFrame) -> DataFrame:
@@ -172,10 +175,9 @@ def reference_violations(typed: DataFrame) -> DataFrame:
     own_id = switch("table_name", {name: table.id for name, table in MASTER_TABLES.items()})
     is_parent = F.col("column_name") == own_id
     key = ["path", "column_name", "id"]
-    return (
-        ids.where(~is_parent)
-        .join(ids.where(is_parent), key, "left_anti")
-        .select(*ROW_KEY, "column_name", F.col("id").alias("missing_id"))
+    missing = ids.groupBy(*key).agg(F.max(is_parent).alias("found")).where(~F.col("found"))
+    return lookup(ids, missing, key, spread_by="row_no", how="left_semi").select(
+        *ROW_KEY, "column_name", F.col("id").alias("missing_id")
     )
 
 
@@ -252,15 +254,16 @@ def tag_changes(typed: DataFrame, tags: DataFrame) -> DataFrame:
     change = first_match(
         {"added": F.col("old_active").isNull(), "changed": F.struct(*old) != F.struct(*new)}
     )
-    present = drafted.join(stored, "tag_code", "left").withColumn("change", change)
+    present = lookup(drafted, stored, "tag_code", spread_by="path", how="left")
     covered = typed.where(_is_table("tbl_locations")).select("path", "location_id").distinct()
     removed = (
-        covered.join(stored, "location_id")
-        .join(drafted, ["path", "tag_code"], "left_anti")
+        lookup(covered, stored, "location_id", spread_by="path")
+        .join(shuffled(drafted), ["path", "tag_code"], "left_anti")
         .withColumn("change", F.lit("removed"))
     )
     return (
-        present.where(F.col("change").isNotNull())
+        present.withColumn("change", change)
+        .where(F.col("change").isNotNull())
         .unionByName(removed, allowMissingColumns=True)
         .select("path", "tag_code", "change", *old, *new)
     )

@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.execution import materialize
 from meterloom.functions.time import HOUR, MINUTE, day_of, seconds, within
 from meterloom.functions.values import first_match
-from meterloom.model import HUMIDITY, POWER, TEMPERATURE, Dimensions, Period
-from meterloom.operators import ranking, sensors, series
+from meterloom.model import Period
+from meterloom.operators import kernels, ranking, series
 from meterloom.operators.deliveries import bounds_as_doubles
-from meterloom.operators.joins import lookup
-
-# Measure types that vary about a level, unlike a cumulative meter.
-LEVEL_MEASURES = (TEMPERATURE, HUMIDITY, POWER)
+from meterloom.operators.joins import lookup, shuffled
 
 
 def audit(measurements: DataFrame, tags: DataFrame) -> DataFrame:
@@ -50,32 +48,18 @@ def audit(measurements: DataFrame, tags: DataFrame) -> DataFrame:
 
 def gaps(measurements: DataFrame, factor: int = 3, shortest: timedelta = MINUTE) -> DataFrame:
     """Pauses longer than both `shortest` and `factor` times the tag's median interval."""
-
-    def previous(window: WindowSpec) -> dict[str, Column]:
-        return {"previous": F.lag("timestamp").over(window)}
-
-    # Only a long pause needs to remember when it began, which keeps this table small.
-    pause = F.col("timestamp") - F.col("previous")
-    pauses = materialize(
-        series.looking_back(measurements.select("tag_id", "timestamp"), 1, previous)
-        .where(F.col("previous").isNotNull())
-        .select(
-            "tag_id",
-            pause.alias("pause"),
-            F.when(pause > F.lit(shortest), F.col("previous")).alias("gap_start"),
-        )
-    )
+    pauses, pause = series.pauses(measurements), F.col("pause")
     usual = materialize(
         ranking.middle_values(pauses, ["tag_id"], "pause").select("tag_id", "lower_median")
     )
     return (
-        lookup(pauses.dropna(subset="gap_start"), usual, "tag_id", spread_by="gap_start")
-        .where(F.col("pause") > F.col("lower_median") * factor)
+        lookup(pauses.where(pause > F.lit(shortest)), usual, "tag_id", spread_by="timestamp")
+        .where(pause > F.col("lower_median") * factor)
         .select(
             "tag_id",
-            "gap_start",
-            (F.col("gap_start") + F.col("pause")).alias("gap_end"),
-            seconds(F.col("pause")).alias("gap_seconds"),
+            (F.col("timestamp") - pause).alias("gap_start"),
+            F.col("timestamp").alias("gap_end"),
+            seconds(pause).alias("gap_seconds"),
             seconds(F.col("lower_median")).alias("usual_seconds"),
         )
     )
@@ -99,20 +83,16 @@ def completeness(measurements: DataFrame, tags: DataFrame, days: Period) -> Data
     hours = F.col("hours_covered")
     status = first_match({"complete": hours == 24, "missing": hours == 0}).otherwise("partial")
     return (
-        expected.join(reported, ["tag_id", "reading_date"], "left")
+        expected.join(shuffled(reported), ["tag_id", "reading_date"], "left")
         .fillna(0, ["reading_count", "hours_covered"])
         .withColumn("status", status)
     )
 
 
 def stuck_runs(
-    measurements: DataFrame,
-    dimensions: Dimensions,
-    min_readings: int = 6,
-    min_duration: timedelta = 3 * HOUR,
+    readings: DataFrame, min_readings: int = 6, min_duration: timedelta = 3 * HOUR
 ) -> DataFrame:
     """Stretches in which a sensor kept reporting exactly the same value, pauses or not."""
-    readings = sensors.finite_readings(measurements, dimensions, *LEVEL_MEASURES)
     lasting = (F.col("sample_count") >= min_readings) & (
         F.col("ended") >= F.col("started") + F.lit(min_duration)
     )
@@ -121,27 +101,26 @@ def stuck_runs(
     )
 
 
-def spikes(
-    measurements: DataFrame, dimensions: Dimensions, history: int = 48, deviations: float = 4.0
-) -> DataFrame:
-    """Readings far from the mean of the `history` readings before them.
+def spikes(readings: DataFrame, history: int = 48, deviations: float = 4.0) -> DataFrame:
+    """Finite `readings` that lie far from the mean of their tag's `history` readings before them.
 
     A reading with a shorter history, or with one that never varied, is not judged.
+
+    Spark's sliding window frames start afresh at every row, which is several times slower than
+    NumPy here. The readings are range-partitioned, so a busy tag spans many tasks. Each task
+    passes on its first and last `history` rows, and a second, tiny pass judges the first ones.
     """
+    schema = (
+        "tag_id bigint, timestamp timestamp_ntz, value double, role string, "
+        "baseline_mean double, baseline_stddev double"
+    )
 
-    def baseline(window: WindowSpec) -> dict[str, Column]:
-        before = window.rowsBetween(-history, -1)
-        return {
-            "baseline_mean": F.avg("value").over(before),
-            "baseline_stddev": F.stddev_samp("value").over(before),
-            "oldest": F.lag("value", history).over(window),
-        }
+    def judged(partitioned: DataFrame) -> DataFrame:
+        in_order = partitioned.sortWithinPartitions("tag_id", "timestamp")
+        return in_order.mapInArrow(partial(kernels.find_spikes, history, deviations), schema)
 
-    readings = sensors.finite_readings(measurements, dimensions, *LEVEL_MEASURES)
-    spread = F.col("baseline_stddev")
-    return (
-        series.looking_back(readings.select("tag_id", "timestamp", "value"), history, baseline)
-        .where(F.col("oldest").isNotNull() & (spread > 0))
-        .where(F.abs(F.col("value") - F.col("baseline_mean")) > deviations * spread)
-        .drop("oldest")
-    )
+    columns, role = ("tag_id", "timestamp", "value"), F.col("role")
+    first = materialize(judged(readings.select(*columns).repartitionByRange("tag_id", "timestamp")))
+    second = judged(first.where(role != "spike").select(*columns).repartition("tag_id"))
+    in_heads = second.join(first.where(role == "head"), ["tag_id", "timestamp"], "left_semi")
+    return first.unionByName(in_heads).where(role == "spike").drop("role")

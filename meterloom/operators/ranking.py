@@ -41,7 +41,7 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Order, weight: Co
     block = Window.partitionBy(*keys, "_block").orderBy(*order)
     so_far = F.sum(weight).over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
-        blocks.join(offsets, [*keys, "_block"])
+        blocks.join(offsets.hint("shuffle_hash"), [*keys, "_block"])
         .withColumn("running_total", F.col("_offset") + so_far)
         .select(*rows.columns, "running_total", "group_total")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.time import day_of
 from meterloom.functions.values import first_match
 from meterloom.model import COUNTER_30MIN
+from meterloom.operators.joins import shuffled
 
 SERIES_KEY = ["rollup_name", "time_bucket", "building_id", "location_id", "series_id"]
 
@@ -76,7 +77,7 @@ def recounted(before: DataFrame, after: DataFrame) -> DataFrame:
 
     return (
         figures(after, "after")
-        .join(figures(before, "before"), SERIES_KEY, "left")
+        .join(shuffled(figures(before, "before")), SERIES_KEY, "left")
         .fillna(0, ["count_before"])
         .where(F.col("count_before") != F.col("count_after"))
         .select(*SERIES_KEY, "value_before", "value_after", "count_before", "count_after")
@@ -89,6 +90,7 @@ def counter_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     figures = ("last_value", "last_timestamp", "monthly_reset")
     value, time, flag = (F.col(f"old.{name}") != F.col(name) for name in figures)
     change = first_match({"new": F.col("old").isNull(), "reading": value | time, "flag": flag})
-    return after.join(before.select(*key, F.struct(*figures).alias("old")), key, "left").select(
+    old = before.select(*key, F.struct(*figures).alias("old"))
+    return after.join(shuffled(old), key, "left").select(
         *key, *figures, change.otherwise("none").alias("change")
     )

@@ -160,3 +160,11 @@ def dashboard(statistics_rows: DataFrame, counter_rows: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("sample_count"),
     )
     return means.unionByName(closings)
+
+
+def dashboard_from_readings(
+    measurements: DataFrame, dimensions: Dimensions, as_of: date
+) -> DataFrame:
+    """The `dashboard` without stored rollups."""
+    inputs = (measurements, dimensions, as_of)
+    return dashboard(statistics_rollups(*inputs), placed_closings(*inputs))

@@ -8,13 +8,13 @@ of the slices.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterloom.execution import input_bytes
+from meterloom.execution import input_bytes, materialize
 from meterloom.functions.time import DAY, HOUR, MINUTE, bucket
 
 # All widths divide a day, so no slice crosses midnight.
@@ -35,23 +35,25 @@ def sliced(readings: DataFrame) -> tuple[DataFrame, WindowSpec]:
     return rows, Window.partitionBy("tag_id", "slice_start").orderBy("timestamp")
 
 
-def looking_back(
-    readings: DataFrame, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]
-) -> DataFrame:
-    """Add window `columns` over each tag's series that look at most `reach` readings back."""
+def pauses(readings: DataFrame) -> DataFrame:
+    """Tag and timestamp of every reading but a tag's first, with the `pause` that led up to it."""
     rows, in_slice = sliced(readings)
-    size = F.count("*").over(
-        in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def pause(window: WindowSpec) -> Column:
+        return F.col("timestamp") - F.lag("timestamp").over(window)
+
+    is_last = F.lead("timestamp").over(in_slice).isNull()
+    steps = materialize(
+        rows.select("tag_id", "timestamp", pause(in_slice).alias("pause"), is_last.alias("is_last"))
+    )
+    is_first = F.col("pause").isNull()
+    between_slices = (
+        steps.where(is_first | F.col("is_last"))
+        .withColumn("bridge", pause(Window.partitionBy("tag_id").orderBy("timestamp")))
+        .where(is_first)
+        .select("tag_id", "timestamp", F.col("bridge").alias("pause"))
     )
-    rows = rows.withColumns({"_place": F.row_number().over(in_slice), "_size": size})
-    at_head = F.col("_place") <= reach
-    at_tail = F.col("_place") > F.col("_size") - reach
-
-    bodies = rows.where(F.col("_size") > reach).withColumns(columns(in_slice)).where(~at_head)
-    # All that a slice's head can see lies in that head or in the tails of earlier slices.
-    over_ends = Window.partitionBy("tag_id").orderBy("timestamp")
-    heads = rows.where(at_head | at_tail).withColumns(columns(over_ends)).where(at_head)
-    return bodies.unionByName(heads).drop("slice_start", "_place", "_size")
+    return steps.drop("is_last").unionByName(between_slices).dropna(subset="pause")
 
 
 def _number_runs(rows: DataFrame, continues: Column, window: WindowSpec) -> DataFrame:

@@ -12,7 +12,6 @@ from meterloom.model import COUNTER_30MIN, HUMIDITY, TEMP_5MIN, TEMPERATURE, Per
 from meterloom.operators import browse, rollups, sensors
 from meterloom.operators.browse import PAGE_ROWS, Filters
 from meterloom.plans.common import AS_OF
-from meterloom.plans.rollups import bi_dashboard
 from meterloom.sources.exports import read_dimensions, read_export, read_telemetry
 
 AIR_SENSORS = MappingProxyType({"measure_type_name": (TEMPERATURE, HUMIDITY, "CO2")})
@@ -39,7 +38,13 @@ def dashboard_page(
     limit: int = PAGE_ROWS,
 ) -> DataFrame:
     """As many of the newest dashboard rows as the dashboard tool shows."""
-    return browse.dashboard_page(bi_dashboard(spark, folder, as_of=as_of), period, filters, limit)
+    measurements, dimensions = read_telemetry(spark, folder)
+
+    def dashboard_since(day: date | None) -> DataFrame:
+        readings = measurements.where(within("timestamp", Period(day)))
+        return rollups.dashboard_from_readings(readings, dimensions, as_of)
+
+    return browse.dashboard_page(dashboard_since, period, filters, limit)
 
 
 def tag_history(

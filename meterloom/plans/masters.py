@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterloom.execution import spread
 from meterloom.jobs.masters import load_workbooks, review_workbooks, site_dimensions
 from meterloom.operators import masters
 from meterloom.operators.joins import lookup
@@ -15,7 +16,7 @@ from meterloom.sources.exports import read_export
 
 
 def _draft_texts(spark: SparkSession, folder: str) -> DataFrame:
-    return masters.field_texts(read_export(spark, folder, "master_rows"))
+    return masters.field_texts(spread(read_export(spark, folder, "master_rows"), *masters.ROW_KEY))
 
 
 def scan_named_tables(spark: SparkSession, folder: str, *, report: str | None = None) -> DataFrame:

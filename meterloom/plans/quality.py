@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.functions.time import DAY, HOUR
-from meterloom.model import Period
-from meterloom.operators import inventory, quality
+from meterloom.model import LEVEL_MEASURES, Period
+from meterloom.operators import inventory, quality, sensors
 from meterloom.plans.common import AS_OF
 from meterloom.sources.exports import read_export, read_telemetry
 
@@ -17,6 +17,10 @@ def _measurements(spark: SparkSession, folder: str) -> DataFrame:
     return read_export(spark, folder, "measurements")
 
 
+def _levels(spark: SparkSession, folder: str) -> DataFrame:
+    return sensors.finite_readings(*read_telemetry(spark, folder), *LEVEL_MEASURES)
+
+
 def audit_stored_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Where readings and master have grown apart: unknown tags, silent tags, exceeded bounds."""
     return quality.audit(_measurements(spark, folder), read_export(spark, folder, "tags"))
@@ -39,14 +43,14 @@ def stuck_sensors(
     spark: SparkSession, folder: str, *, min_readings: int = 6, min_duration: timedelta = 3 * HOUR
 ) -> DataFrame:
     """Spells in which a sensor repeated one value for too long to be believed."""
-    return quality.stuck_runs(*read_telemetry(spark, folder), min_readings, min_duration)
+    return quality.stuck_runs(_levels(spark, folder), min_readings, min_duration)
 
 
 def rolling_spikes(
     spark: SparkSession, folder: str, *, history: int = 48, deviations: float = 4.0
 ) -> DataFrame:
     """Readings that break sharply with what their sensor reported just before."""
-    return quality.spikes(*read_telemetry(spark, folder), history, deviations)
+    return quality.spikes(_levels(spark, folder), history, deviations)
 
 
 def approx_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,9 +18,15 @@ from meterloom.sources.exports import read_export
 from meterloom.store import Store, tables, views
 
 
-def _refreshed_store(spark: SparkSession, folder: str, as_of: date, location: str | None) -> Store:
+def _refreshed_store(
+    spark: SparkSession,
+    folder: str,
+    as_of: date,
+    location: str | None,
+    update: refresh.RollupUpdate = refresh.update_rollups,
+) -> Store:
     store = store_with_history(spark, folder, location)
-    refresh.refresh_rollups(store, as_of, full=True)
+    refresh.refresh_rollups(store, as_of, full=True, update=update)
     return store
 
 
@@ -40,8 +46,9 @@ def late_data_stats(
     spark: SparkSession, folder: str, *, as_of: date = AS_OF, location: str | None = None
 ) -> DataFrame:
     """The four stored statistics rollups after late readings have updated the days they touch."""
-    store = _refreshed_store(spark, folder, as_of, location)
-    load_readings(store, read_export(spark, folder, "incoming_readings"), as_of)
+    store = _refreshed_store(spark, folder, as_of, location, refresh.update_statistics)
+    load_readings(store, read_export(spark, folder, "incoming_readings"))
+    refresh.refresh_rollups(store, as_of, update=refresh.update_statistics)
     updated = views.statistics_rollups(store.latest())
     return updated.select("rollup_name", "time_bucket", *TAG_PARENTS, *STATISTICS)
 
@@ -50,9 +57,10 @@ def late_data_counter(
     spark: SparkSession, folder: str, *, as_of: date = AS_OF, location: str | None = None
 ) -> DataFrame:
     """The stored energy rollup after late readings, with how each of its rows changed."""
-    store = _refreshed_store(spark, folder, as_of, location)
+    store = _refreshed_store(spark, folder, as_of, location, refresh.update_counter)
     before = store.read(tables.COUNTER)
-    load_readings(store, read_export(spark, folder, "incoming_readings"), as_of)
+    load_readings(store, read_export(spark, folder, "incoming_readings"))
+    refresh.refresh_rollups(store, as_of, update=refresh.update_counter)
     return rollup_changes.counter_changes(before, store.read(tables.COUNTER))
 
 

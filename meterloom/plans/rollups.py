@@ -53,9 +53,6 @@ def bucket_stats(
 
 def bi_dashboard(spark: SparkSession, folder: str, *, as_of: date = AS_OF) -> DataFrame:
     """All five rollups in the one shape that dashboards read, also registered as a SQL view."""
-    telemetry = read_telemetry(spark, folder)
-    stacked = rollups.dashboard(
-        rollups.statistics_rollups(*telemetry, as_of), rollups.counter_rollup(*telemetry, as_of)
-    )
+    stacked = rollups.dashboard_from_readings(*read_telemetry(spark, folder), as_of)
     stacked.createOrReplaceTempView(DASHBOARD_VIEW)
     return spark.table(DASHBOARD_VIEW)

@@ -28,7 +28,7 @@ def closings_sql(readings: str) -> str:
             coalesce(lag(value) OVER (PARTITION BY tag_id ORDER BY timestamp) > value, false)
                 AS monthly_reset
         FROM (
-            SELECT *, {floored("timestamp", 1800)} AS half_hour_bucket FROM {readings}
+            FROM (SELECT *, {floored("timestamp", 1800)} AS half_hour_bucket FROM {readings})
             QUALIFY timestamp = max(timestamp) OVER (PARTITION BY tag_id, half_hour_bucket))"""
 
 

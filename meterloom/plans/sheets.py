@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterloom.execution import materialize
+from meterloom.execution import materialize, spread
 from meterloom.functions.cells import to_utc
 from meterloom.model import SheetLayout
 from meterloom.operators import deliveries
@@ -19,7 +19,7 @@ CELL = ("path", "row_no", "col_no")
 
 
 def _sheets(spark: SparkSession, folder: str, layout: SheetLayout) -> Sheets:
-    return Sheets(read_export(spark, folder, "sheet_rows"), layout)
+    return Sheets(spread(read_export(spark, folder, "sheet_rows"), "path", "row_no"), layout)
 
 
 def resolve_tag_headers(
