@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import sys
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date, timedelta
@@ -47,6 +48,7 @@ def load_master(store: Store, options: argparse.Namespace) -> int:
 
 def load(store: Store, options: argparse.Namespace) -> int:
     """Load the logger files that are waiting in a folder, and refresh the rollups."""
+    _require_tags(store)
     load_folder(store, _loader_settings(options), reload=options.reload)
     counts = (F.sum(name).alias(name) for name in ("readings_accepted", "readings_rejected"))
     _show(store.read(tables.LEDGER).groupBy("status").agg(F.count("*").alias("files"), *counts))
@@ -55,6 +57,7 @@ def load(store: Store, options: argparse.Namespace) -> int:
 
 def watch(store: Store, options: argparse.Namespace) -> int:
     """Load the waiting logger files, then each new one, until stopped."""
+    _require_tags(store)
     sink = StoreSink(store, options.checkpoint, timedelta(seconds=options.poll_seconds))
     run_until_signalled(watch_folder(sink, _loader_settings(options)))
     return 0
@@ -84,6 +87,12 @@ def obsolete(store: Store, options: argparse.Namespace) -> int:
     return 0
 
 
+def _require_tags(store: Store) -> None:
+    """Without tags every file would be recorded as processed, and none of its readings stored."""
+    if store.read(tables.TAGS).isEmpty():
+        raise ValueError(f"the store at {store.root.location} has no tags; run load-master first")
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(PAGE_ROWS, truncate=False)
 
@@ -127,8 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     add[watch]("--poll-seconds", type=float, default=5.0)
     add[refresh]("--full", action="store_true", help="also recompute days that have not changed")
     add[sql]("query")
-    add[sql]("--output", help="write the whole result to this new folder instead of printing a page")
-    add[obsolete]("--keep", type=int, default=100, help="number of releases that must stay readable")
+    add[sql]("--output", help="new folder for the whole result (default: print a page)")
+    add[obsolete]("--keep", type=int, default=100, help="releases that must stay readable")
     return parser
 
 
@@ -137,4 +146,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or (
         SparkSession.builder.appName("meterloom").config("spark.ui.enabled", "false").getOrCreate()
     )
-    return options.command(Store(spark, options.store), options)
+    store = Store(spark, options.store)
+    try:
+        if options.command is not init and store.latest().number == 0:
+            raise FileNotFoundError(f"there is no store at {store.root.location}; run init first")
+        return options.command(store, options)
+    except (OSError, ValueError) as error:
+        print(f"meterloom: {error}", file=sys.stderr)
+        return 2

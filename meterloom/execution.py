@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from meterloom.filesystem import Folder
+from meterloom.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # With less input than this per core, Spark's file splits may leave most cores without work.
 SPREAD_BELOW_BYTES = 16 * 1024**2
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that every executor can reach, removed when the application ends."""
@@ -27,7 +31,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="meterloom-"))
         shared = context.getCheckpointDir()
-    return Folder(spark, shared).make_temporary(f"meterloom-{label}")
+    folder = TemporaryFolder(spark, shared, f"meterloom-{label}")
+    _made_in_scope.get([]).append(folder)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, for jobs that never end."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -69,5 +88,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     All of them have ended, one way or the other, by the time the first failure is raised.
     """
     with ThreadPoolExecutor(len(actions) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        in_same_job_group = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in in_same_job_group]
     return [future.result() for future in running]

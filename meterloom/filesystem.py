@@ -52,7 +52,7 @@ class Folder:
             context.rename(pending, self._resolve(name), no_options)
         except Py4JJavaError as error:
             if self.exists(name):
-                raise FileExistsError(self.path(name)) from error
+                raise FileExistsError(f"{self.path(name)} was written by someone else") from error
             raise
 
     def move(self, name: str, new_name: str) -> None:
@@ -61,14 +61,6 @@ class Folder:
         if not self._fs.rename(self._resolve(name), target):
             raise OSError(f"cannot move {self.path(name)} to {self.path(new_name)}")
 
-    def make_temporary(self, label: str) -> str:
-        """Create a subfolder with a new name that lasts until the application ends."""
-        name = f"{label}-{uuid4().hex}"
-        created = self._resolve(name)
-        self._fs.mkdirs(created)
-        self._fs.deleteOnExit(created)
-        return self.path(name)
-
     def _resolve(self, name: str):
         return self._hadoop.Path(self.path(name))
 
@@ -77,3 +69,18 @@ class Folder:
 
     def _name(self, status) -> str:
         return status.getPath().toString().removeprefix(f"{self.location}/")
+
+
+class TemporaryFolder(Folder):
+    """A folder that is created here, under a new name, and lasts until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        self._created = self._hadoop.Path(self.location)
+        self._fs.mkdirs(self._created)
+        self._fs.deleteOnExit(self._created)
+
+    def discard(self) -> None:
+        """Remove the folder before the application ends."""
+        self._fs.delete(self._created, True)
+        self._fs.cancelDeleteOnExit(self._created)

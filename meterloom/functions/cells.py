@@ -56,6 +56,14 @@ def is_false(cell: Column) -> Column:
     return cell["kind"].eqNullSafe("bool") & cell["text"].eqNullSafe("false")
 
 
+def loose_code(code: Column | str) -> Column:
+    """A tag code without white space, in upper case and with full-width characters as ASCII."""
+    ascii_range = range(ord("!"), ord("~") + 1)
+    wide = "".join(chr(point + ord("！") - ord("!")) for point in ascii_range)
+    narrowed = F.translate(code, wide, "".join(map(chr, ascii_range)))
+    return F.upper(F.regexp_replace(narrowed, r"\p{IsWhite_Space}", ""))
+
+
 def cell_date(cell: Column) -> Column:
     """The date, in the years 1 to 9999, of a serial number or of a text that starts with a date."""
     serial = cell["text"].try_cast("double").try_cast("int")

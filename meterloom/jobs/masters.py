@@ -94,5 +94,5 @@ def activate_site(store: Store, site: str, as_of: date) -> None:
     """`reload_dimensions` from the master of the site whose readings this store holds."""
     dimensions = site_dimensions(store.latest(), site)
     if dimensions.tags.isEmpty():
-        raise LookupError(f"site {site!r} has no accepted master with tags")
+        raise ValueError(f"site {site!r} has no accepted master with tags")
     reload_dimensions(store, dimensions, as_of)

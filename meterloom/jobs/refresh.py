@@ -56,7 +56,9 @@ def refresh_rollups(
         update(draft, as_of)
 
 
-def _clear_outdated_days(draft: Draft, name: str, targets: Sequence[Table], as_of: date) -> set[date]:
+def _clear_outdated_days(
+    draft: Draft, name: str, targets: Sequence[Table], as_of: date
+) -> set[date]:
     """Drop the days of `targets` that are no longer right, and return the days to compute.
 
     Every bucket lies within one day, so a day stays right until its measurements are rewritten, it

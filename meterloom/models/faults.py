@@ -25,17 +25,20 @@ from meterloom.model import HUMIDITY, POWER, TEMPERATURE, Dimensions
 from meterloom.operators import ranking, sensors
 
 PEERS = {"t": TEMPERATURE, "h": HUMIDITY, "p": POWER}
-SYMPTOMS = ("offset", "spike", "stuck")
+SYMPTOMS = ("offset", "spike", "stuck", "drift")
+DAY_KEY = ("tag_id", "reading_date", "location_id", "measure_type_name")
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
-# Departures beyond this many deviations are not learned from.
+# Changes beyond this many deviations are not learned from.
 ORDINARY = 4.0
 # Shrinks the weights of peers that have little history, in hours of evidence.
 RIDGE = 10.0
 # The least day-to-day spread assumed for each symptom. It keeps a very steady sensor from scoring
-# high on a trifle. Offsets and spikes are in hourly deviations, being stuck is in hours.
-LEAST_SPREAD = {"offset": 0.5, "spike": 1.5, "stuck": 0.75}
+# high on a trifle. Being stuck is measured in hours, the others in hourly deviations.
+LEAST_SPREAD = {"offset": 0.5, "spike": 1.0, "stuck": 0.75, "drift": 0.3}
+# A level is the median of this many days, so that one odd day is no drift.
+LEVEL_DAYS = 9
 SUSPECT_SCORE = 4.0
 
 
@@ -43,12 +46,13 @@ def fault_scores(measurements: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One row per sensor and day, with `fault_rank` 1 for the likeliest fault of all.
 
     Each of `SYMPTOMS` has a score in robust deviations above the sensor's usual day: `offset` for a
-    level that its peers do not share, `spike` for single wild readings, `stuck` for hours without
-    any change. `fault_score` is the greatest of them and `symptom` names it, or is "none" below
-    `SUSPECT_SCORE`.
+    day's level that its peers do not share, `spike` for single wild readings, `stuck` for hours
+    without any change, `drift` for a lasting move away from its first days and from its peers.
+    `fault_score` is the greatest of them. `symptom` names it, or is "none" below `SUSPECT_SCORE`.
     """
     departures = materialize(_departures(_hourly(measurements, dimensions)))
-    scored = materialize(_score_days(_with_expectation(_with_peers(departures))))
+    days = _describe_days(_with_expectation(_with_peers(departures)))
+    scored = materialize(_score(_with_drift(days)))
     order = [F.desc("fault_score"), "tag_id", "reading_date"]
     return ranking.with_position(scored, [], order).withColumnRenamed("position", "fault_rank")
 
@@ -58,7 +62,9 @@ def _hourly(measurements: DataFrame, dimensions: Dimensions) -> DataFrame:
     hourly = (
         sensors.finite_readings(measurements, dimensions, *PEERS.values())
         .groupBy("tag_id", "location_id", "measure_type_id", hour)
-        .agg(F.avg("value").alias("mean"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(
+            F.avg("value").alias("mean"), F.min("value").alias("low"), F.max("value").alias("high")
+        )
     )
     return sensors.with_measure_type(hourly, dimensions, "hour_start")
 
@@ -114,16 +120,23 @@ def _determinant(rows: list[list[str]]) -> str:
 
 
 def _with_expectation(peered: DataFrame) -> DataFrame:
-    """Add the `expected` departure: a ridge regression on the peers, solved by Cramer's rule."""
+    """Add the `expected` departure: a ridge regression on the peers, solved by Cramer's rule.
+
+    It is fitted to changes over a day. Fitted to levels, it would explain a slow drift away.
+    """
     tag = Window.partitionBy("tag_id")
-    ordinary = ~F.col("frozen") & (F.greatest(*map(F.abs, [*PEERS, "mean"])) <= ORDINARY)
+    changes = {
+        f"d_{name}": F.col(name) - F.lag(name, 24).over(tag.orderBy("hour_start"))
+        for name in (*PEERS, "mean")
+    }
+    ordinary = ~F.col("frozen") & (F.greatest(*map(F.abs, changes)) <= ORDINARY)
 
     def moment(x: str, y: str) -> str:
         return "_".join(sorted((x, y)))
 
     pairs = [*combinations_with_replacement(PEERS, 2), *((p, "mean") for p in PEERS)]
     moments = {
-        moment(x, y): F.sum(F.expr(f"if(ordinary, {x} * {y}, 0)")).over(tag) + RIDGE * (x == y)
+        moment(x, y): F.sum(F.expr(f"if(ordinary, d_{x} * d_{y}, 0)")).over(tag) + RIDGE * (x == y)
         for x, y in pairs
     }
 
@@ -134,34 +147,63 @@ def _with_expectation(peered: DataFrame) -> DataFrame:
 
     weighted = " + ".join(f"{p} * {system(p)}" for p in PEERS)
     return (
-        peered.withColumn("ordinary", ordinary)
+        peered.withColumns(changes)
+        .withColumn("ordinary", ordinary)
         .withColumns(moments)
         .select(*peered.columns, F.expr(f"({weighted}) / {system(None)}").alias("expected"))
     )
 
 
-def _score_days(hours: DataFrame) -> DataFrame:
+def _describe_days(hours: DataFrame) -> DataFrame:
     def unexplained(name: str) -> Column:
         # Peers can excuse a departure but never cause one, so a broken sensor accuses no other.
         lower, upper = F.least("expected", F.lit(0.0)), F.greatest("expected", F.lit(0.0))
         return F.greatest(lower - F.col(name), F.col(name) - upper, F.lit(0.0))
 
-    key = ("tag_id", "reading_date", "location_id", "measure_type_name")
     offset = F.median(unexplained("mean"))
-    days = (
+    return (
         hours.withColumn("reading_date", day_of("hour_start"))
-        .groupBy(*key)
+        .groupBy(*DAY_KEY)
         .agg(
             F.count("*").alias("hour_count"),
             offset.alias("offset"),
             (F.max(F.greatest(unexplained("low"), unexplained("high"))) - offset).alias("spike"),
             F.count_if("frozen").alias("stuck"),
+            F.median("mean").alias("level"),
+            F.median(F.col("mean") - F.col("expected")).alias("gap"),
         )
     )
+
+
+def _with_drift(days: DataFrame) -> DataFrame:
+    """Add how far a sensor's `level` and its `gap` to its peers have both moved, the same way.
+
+    The gap alone would also blame the sound neighbours of a drifting sensor, and the level alone
+    would blame the seasons. `gap_step` is the gap's change since the day before.
+    """
+    tag = Window.partitionBy("tag_id")
+    in_order = tag.orderBy("reading_date")
+    around = in_order.rowsBetween(-(LEVEL_DAYS // 2), LEVEL_DAYS // 2)
+
+    def moved(name: str) -> Column:
+        at_first = F.median(F.when(F.col("day_no") <= LEVEL_DAYS, F.col(name))).over(tag)
+        return F.percentile(name, 0.5).over(around) - at_first
+
+    same_way = F.col("level") * F.col("gap") > 0
+    return (
+        days.withColumn("day_no", F.row_number().over(in_order))
+        .withColumn("gap_step", F.col("gap") - F.lag("gap").over(in_order))
+        .withColumns({name: moved(name) for name in ("level", "gap")})
+        .withColumn("drift", F.when(same_way, F.least(F.abs("level"), F.abs("gap"))).otherwise(0.0))
+    )
+
+
+def _score(days: DataFrame) -> DataFrame:
     tag = Window.partitionBy("tag_id")
+    above_usual = {s: F.col(s) - F.median(s).over(tag) for s in SYMPTOMS if s != "drift"}
 
     def score(name: str) -> Column:
-        spread = F.median(F.abs(name)).over(tag) * MAD_TO_SIGMA
+        spread = F.median(F.abs("gap_step" if name == "drift" else name)).over(tag) * MAD_TO_SIGMA
         excess = F.col(name) / F.greatest(spread, F.lit(LEAST_SPREAD[name]))
         return F.round(F.greatest(excess, F.lit(0.0)), 6).alias(f"{name}_score")
 
@@ -170,8 +212,8 @@ def _score_days(hours: DataFrame) -> DataFrame:
         {"none": worst < SUSPECT_SCORE} | {s: F.col(f"{s}_score") == worst for s in SYMPTOMS}
     )
     return (
-        days.withColumns({name: F.col(name) - F.median(name).over(tag) for name in SYMPTOMS})
-        .select(*key, "hour_count", *map(score, SYMPTOMS))
+        days.withColumns(above_usual)
+        .select(*DAY_KEY, "hour_count", *map(score, SYMPTOMS))
         .withColumn("fault_score", F.greatest(*(f"{name}_score" for name in SYMPTOMS)))
         .withColumn("symptom", symptom)
     )

@@ -69,10 +69,10 @@ def forecast(
     hours: int = HOURS_PER_WEEK,
     min_training_hours: int = 2 * HOURS_PER_WEEK,
 ) -> DataFrame:
-    """Forecast each power tag's hourly mean from the whole hour `start` on, from earlier hours only.
+    """Forecast each power tag's hourly mean from the whole hour `start` on, using no later reading.
 
     A forecast is the median load of its hour on like days (weekdays or weekends), moved towards the
-    median of its own weekday as evidence for that builds up. Medians ignore spikes and stuck spells.
+    median of its own weekday as evidence for that builds up. Medians shrug off sensor faults.
     `actual` is what was measured, if anything, and `baseline` the tag's plain training mean.
     """
     known = measurements.where(within("timestamp", Period(end=start + hours * HOUR)))

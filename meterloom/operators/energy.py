@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.time import (
@@ -17,7 +17,7 @@ from meterloom.functions.time import (
     month_of,
     seconds,
 )
-from meterloom.functions.values import switch
+from meterloom.functions.values import first_match, switch
 from meterloom.model import POWER, Dimensions, lookback_start
 from meterloom.operators import ranking, rollups, sensors, series
 
@@ -42,7 +42,37 @@ def consumption_steps(closings: DataFrame) -> DataFrame:
     )
 
 
-def _meter_totals(steps: DataFrame, *keys) -> DataFrame:
+def reset_causes(closings: DataFrame) -> DataFrame:
+    """Each fall of a meter's closing reading, with the readings around it and its likely `cause`.
+
+    "dip": the next closing is back where the meter was, so it never restarted, and
+    `consumption_steps` counts `value_before` once too often. "month_start": the first closing of a
+    month. "unconfirmed": nothing has followed yet. "replaced": any other lasting fall.
+    """
+    history = rollups.meter_history()
+    cause = first_match(
+        {
+            "dip": F.col("value_next") >= F.col("value_before"),
+            "month_start": month_of("bucket_before") < month_of("half_hour_bucket"),
+            "unconfirmed": F.col("value_next").isNull(),
+        }
+    )
+    return (
+        closings.select(
+            "tag_id",
+            "half_hour_bucket",
+            "building_id",
+            F.lag("half_hour_bucket").over(history).alias("bucket_before"),
+            F.lag("last_value").over(history).alias("value_before"),
+            F.col("last_value").alias("value"),
+            F.lead("last_value").over(history).alias("value_next"),
+        )
+        .where(F.col("value_before") > F.col("value"))
+        .withColumn("cause", cause.otherwise("replaced"))
+    )
+
+
+def _meter_totals(steps: DataFrame, *keys: Column | str) -> DataFrame:
     """Steps summed per meter first, so that counting the meters of a group is a plain count."""
     return (
         steps.where(F.col("consumption").isNotNull())

@@ -31,8 +31,10 @@ def find_spikes(
 
     def labelled(rows: pa.RecordBatch, role: str, *baseline: np.ndarray) -> pa.RecordBatch:
         mean, spread = baseline or (pa.nulls(len(rows), pa.float64()),) * 2
-        extra = {"role": pa.repeat(role, len(rows)), "baseline_mean": mean, "baseline_stddev": spread}
-        return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | extra)
+        return pa.record_batch(
+            [*rows.columns, pa.repeat(role, len(rows)), mean, spread],
+            [*rows.column_names, "role", "baseline_mean", "baseline_stddev"],
+        )
 
     recent, seen = [], 0
     for batch in batches:

@@ -6,15 +6,18 @@ masters are handled at once; `path` tells them apart, and each is judged on its
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterloom.execution import materialize
 from meterloom.functions.decimals import is_decimal, to_bound, to_id
 from meterloom.functions.values import first_match, switch
+from meterloom.operators import ranking
 from meterloom.operators.joins import lookup, shuffled
 
 
@@ -79,7 +82,7 @@ def _has_field(field: str) -> Column:
     return F.col("table_name").isin([n for n, t in MASTER_TABLES.items() if field in t.fields])
 
 
-def _text_under(matches) -> Column:
+def _text_under(matches: Callable[[Column], Column]) -> Column:
     """Text of the one cell whose header `matches`. It is null if none does, or several."""
     found = F.filter("cells", lambda cell: matches(cell["header"]))
     return F.when(F.size(found) == 1, F.get(found, 0)["text"])
@@ -238,6 +241,36 @@ def superseding(new_verdicts: DataFrame, earlier_verdicts: DataFrame) -> DataFra
     )
 
 
+def tag_versions(typed: DataFrame, judged: DataFrame) -> DataFrame:
+    """When each tag code had which settings, according to its site's accepted workbooks.
+
+    `judged` are the `verdicts`. A version begins with a workbook and lasts until the first later
+    one that changes the tag or leaves it out; `valid_until` is null while there is none.
+    """
+    accepted = judged.where(F.col("verdict") == "accepted").select("site", "modified", "path")
+    revisions = materialize(ranking.with_position(accepted, ["site"], ["modified", "path"]))
+    successors = revisions.select(
+        "site", (F.col("position") - 1).alias("last"), F.col("modified").alias("valid_until")
+    )
+    version = ("site", "tag_code", "tag_id", *PARENT_IDS, *BOUNDS, "is_active")
+    # Within an unbroken series of revisions, a revision's number and its count rise together.
+    count = F.row_number().over(Window.partitionBy(*version).orderBy("position"))
+    tags = typed.where(_is_table("tbl_tags")).withColumnRenamed("name", "tag_code")
+    spells = (
+        lookup(tags, revisions, "path", spread_by="row_no")
+        .withColumn("spell", F.col("position") - count)
+        .groupBy(*version, "spell")
+        .agg(
+            F.min_by("path", "position").alias("source_path"),
+            F.min("modified").alias("valid_from"),
+            F.max("position").alias("last"),
+        )
+    )
+    return lookup(spells, successors, ["site", "last"], spread_by="tag_code", how="left").select(
+        *version, "source_path", "valid_from", "valid_until"
+    )
+
+
 def tag_changes(typed: DataFrame, tags: DataFrame) -> DataFrame:
     """Per draft and tag code, what loading the draft would add, change or remove.
 

@@ -26,7 +26,8 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Order, weight: Co
     ranged = rows.repartitionByRange(*keys, *order)
     blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
 
-    group = Window.partitionBy(*keys or [F.lit(0)])
+    # These windows see one row per block of a group, not the group's rows.
+    group = Window.partitionBy(*keys)
     earlier = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         blocks.groupBy(*keys, "_block")
@@ -87,5 +88,5 @@ def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 def first_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first `limit` rows, numbered by `position`. Each task keeps only its own first ones."""
     page = rows.orderBy(*order).limit(limit)
-    position = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
-    return page.select(position.alias("position"), "*")
+    # A sorted limit comes out as one ordered partition, whose row ids count up from 0.
+    return page.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")

@@ -29,6 +29,11 @@ def energy_monthly_hierarchy(spark: SparkSession, folder: str, *, as_of: date =
     return energy.monthly_hierarchy(_steps(spark, folder, as_of))
 
 
+def counter_reset_causes(spark: SparkSession, folder: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Tell monthly resets from new meters, and from glitches that inflate the consumption."""
+    return energy.reset_causes(rollups.placed_closings(*read_telemetry(spark, folder), as_of))
+
+
 def peak_demand_monthly(spark: SparkSession, folder: str, *, peaks: int = 3) -> DataFrame:
     """The half hours in which each building drew most in each month; tariffs charge for these."""
     return energy.monthly_peaks(*read_telemetry(spark, folder), peaks)

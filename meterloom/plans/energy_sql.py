@@ -34,6 +34,18 @@ ENERGY_MONTHLY_HIERARCHY = f"""
     FROM {_STEPS} WHERE elapsed_minutes IS NOT NULL
     GROUP BY month_start, ROLLUP (building_id, floor, location_id)"""
 
+COUNTER_RESET_CAUSES = f"""
+    WITH closings AS MATERIALIZED ({counter_sql()})
+    SELECT c.tag_id, c.half_hour_bucket, c.building_id, b.half_hour_bucket AS bucket_before,
+        b.last_value AS value_before, c.last_value AS value, n.last_value AS value_next,
+        CASE WHEN n.last_value >= b.last_value THEN 'dip'
+            WHEN b.half_hour_bucket < date_trunc('month', c.half_hour_bucket) THEN 'month_start'
+            WHEN n.tag_id IS NULL THEN 'unconfirmed' ELSE 'replaced' END AS cause
+    FROM closings c
+    ASOF JOIN closings b ON b.tag_id = c.tag_id AND c.half_hour_bucket > b.half_hour_bucket
+    ASOF LEFT JOIN closings n ON n.tag_id = c.tag_id AND c.half_hour_bucket < n.half_hour_bucket
+    WHERE c.monthly_reset"""
+
 PEAK_DEMAND_MONTHLY = f"""
     SELECT building_id, date_trunc('month', bucket)::DATE AS month_start,
         row_number() OVER (
@@ -72,9 +84,9 @@ METER_POWER_RECONCILIATION = f"""
     USING (location_id, reading_date)"""
 
 WEEKLY_LOAD_PROFILE = f"""
-    SELECT building_id, isodow(bucket)::INTEGER AS iso_weekday, hour(bucket)::INTEGER AS hour_of_day,
-        count(*) AS hour_count, avg(demand) AS mean_load, min(demand) AS min_load,
-        max(demand) AS max_load
+    SELECT building_id, isodow(bucket)::INTEGER AS iso_weekday,
+        hour(bucket)::INTEGER AS hour_of_day, count(*) AS hour_count, avg(demand) AS mean_load,
+        min(demand) AS min_load, max(demand) AS max_load
     FROM {_building_loads(3600)} GROUP BY ALL"""
 
 LOAD_DURATION_CURVE = f"""

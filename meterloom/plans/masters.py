@@ -58,6 +58,12 @@ def master_workbook_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return review.verdicts.select("path", "site", "verdict", *masters.VIOLATION_COUNTS, "tag_rows")
 
 
+def master_tag_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tag's settings over time, to find the bounds and place that an old reading had."""
+    review = review_workbooks(read_export(spark, folder, "master_files"))
+    return masters.tag_versions(review.rows, review.verdicts)
+
+
 def load_master_workbooks(
     spark: SparkSession, folder: str, *, load_time: datetime = RUN_TIME, location: str | None = None
 ) -> DataFrame:

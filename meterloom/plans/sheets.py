@@ -30,7 +30,9 @@ def resolve_tag_headers(
     return headers.select("path", "col_no", "tag_code", "known", "tag_id", "min_value", "max_value")
 
 
-def sheet_timestamps(spark: SparkSession, folder: str, *, layout: SheetLayout = LAYOUT) -> DataFrame:
+def sheet_timestamps(
+    spark: SparkSession, folder: str, *, layout: SheetLayout = LAYOUT
+) -> DataFrame:
     """Each data row's time, and what it would be in UTC if the logger ran on Tokyo time."""
     from_tokyo = to_utc("timestamp", TOKYO_OFFSET).alias("utc_from_tokyo")
     rows = _sheets(spark, folder, layout).data_rows()
@@ -71,3 +73,10 @@ def ingest_summary(spark: SparkSession, folder: str, *, layout: SheetLayout = LA
 def unknown_tags(spark: SparkSession, folder: str, *, layout: SheetLayout = LAYOUT) -> DataFrame:
     """Codes that loggers send but the master lacks, with the amount of data lost under each."""
     return _sheets(spark, folder, layout).unknown_codes(read_export(spark, folder, "tags"))
+
+
+def mistyped_tag_codes(
+    spark: SparkSession, folder: str, *, layout: SheetLayout = LAYOUT
+) -> DataFrame:
+    """Unknown codes that are a known one misspelled, so that the logger can be corrected."""
+    return _sheets(spark, folder, layout).mistyped_codes(read_export(spark, folder, "tags"))

@@ -111,3 +111,15 @@ UNKNOWN_TAGS = f"""{_STEPS}
         count(DISTINCT (path, col_no)) AS column_count, count(row_no) AS ignored_cells,
         min(h.modified) AS first_seen, max(h.modified) AS last_seen
     FROM headers h LEFT JOIN numbers USING (path, col_no) WHERE NOT known GROUP BY tag_code"""
+
+_LOOSE_CODE = r"""upper(array_to_string(list_transform(
+    string_split(regexp_replace(tag_code, '[\s\pZ]', '', 'g'), ''),
+    lambda c: if(c BETWEEN '！' AND '～', chr(unicode(c) - 65248), c)), '')) AS loose"""
+
+MISTYPED_TAG_CODES = f"""
+    SELECT u.tag_code, file_count, ignored_cells, count(*) AS candidates,
+        if(count(*) = 1, min(tag_id), NULL) AS suggested_tag_id,
+        if(count(*) = 1, min(t.tag_code), NULL) AS suggested_code
+    FROM (SELECT *, {_LOOSE_CODE} FROM ({UNKNOWN_TAGS})) u
+    JOIN (SELECT *, {_LOOSE_CODE} FROM tags) t USING (loose)
+    GROUP BY ALL"""

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.execution import scratch_folder
+from meterloom.jobs.clustered import export_clustered, read_clustered_measurements
 from meterloom.jobs.readings import load_readings
-from meterloom.jobs.refresh import refresh_rollups
 from meterloom.jobs.setup import bulk_load, create_store
 from meterloom.model import STORABLE, Period
 from meterloom.operators import deliveries, inventory
@@ -21,8 +21,8 @@ from meterloom.store import Release, tables, views
 
 def _row_counts(release: Release, name: str) -> DataFrame:
     """The number of rows, as the column `name`, in each table, rollup and view of a release."""
-    objects = [(t.name, "table", release.read(t)) for t in (*tables.DIMENSIONS, tables.MEASUREMENTS)]
-    objects += [(t.name, "rollup", release.read(t)) for t in tables.ROLLUPS]
+    kinds = {"table": (*tables.DIMENSIONS, tables.MEASUREMENTS), "rollup": tables.ROLLUPS}
+    objects = [(t.name, kind, release.read(t)) for kind, group in kinds.items() for t in group]
     objects += [(views.DASHBOARD_VIEW, "view", views.register_dashboard(release))]
     counts = (
         rows.agg(F.lit(title), F.lit(kind), F.count("*")).toDF("object_name", "object_kind", name)
@@ -55,13 +55,13 @@ def write_partitioned(
 def write_clustered(
     spark: SparkSession, folder: str, *, as_of: date = AS_OF, location: str | None = None
 ) -> DataFrame:
-    """Store readings and rollups in the sort orders of `store.tables`, so that reads can skip.
+    """Write copies of the readings and rollups from which one tag or building is quick to read.
 
-    Returns what the stored readings hold for each tag and month.
+    Returns what the written readings hold for each tag and month.
     """
-    store = store_with_history(spark, folder, location)
-    refresh_rollups(store, as_of)
-    return inventory.tag_months(store.read(tables.MEASUREMENTS))
+    location = location or scratch_folder(spark, "clustered")
+    export_clustered(*read_telemetry(spark, folder), as_of, location)
+    return inventory.tag_months(read_clustered_measurements(spark, location))
 
 
 def scan_measurements(

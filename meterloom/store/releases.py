@@ -64,8 +64,9 @@ class Release:
 
     def read_period(self, table: Table, period: Period) -> DataFrame:
         """The rows whose time lies in `period`, from the days that it overlaps."""
-        first, end = _as_datetime(period.start or date.min), _as_datetime(period.end or datetime.max)
-        days = [day for day in self.days(table) if first.date() <= day and _as_datetime(day) < end]
+        first_day = _as_datetime(period.start or date.min).date()
+        end = _as_datetime(period.end or datetime.max)
+        days = [day for day in self.days(table) if first_day <= day and _as_datetime(day) < end]
         return self.read(table, days).where(within(table.time, period))
 
     def dimensions(self) -> Dimensions:
@@ -126,7 +127,7 @@ class Draft(Release):
         stored = self.read(table, days).withColumn("_new", F.lit(False))
         both = stored.unionByName(_conformed(table, rows).withColumn("_new", F.lit(True)))
         # The shuffle that lays out the files also brings rival rows together, so no join is needed.
-        rivals = Window.partitionBy(*_partitions(table), *table.order_columns)
+        rivals = Window.partitionBy(*_day(table), *table.order_columns)
         rank = F.row_number().over(rivals.orderBy(*map(F.desc, [*prefer, "_new"])))
         merged = _arranged(table, both).withColumn("_rank", rank).where("_rank = 1")
         self._replace_arranged(table, merged.drop("_new", "_rank"), days)
@@ -137,7 +138,10 @@ class Draft(Release):
 
     def _write(self, parent: str, table: Table, arranged: DataFrame, *outer: str) -> str:
         version = f"{parent}/{self.number:010d}-{uuid4().hex[:12]}"
-        partitions = [*outer, *_partitions(table)]
+        partitions = list(outer)
+        if table.time:
+            arranged = arranged.withColumn("month", month_of("day"))
+            partitions += ["month", "day"]
         ordered = arranged.sortWithinPartitions(*partitions, *table.sort_order())
         ordered.write.partitionBy(partitions).parquet(self._root.path(version))
         return version
@@ -218,8 +222,8 @@ def _as_datetime(moment: date) -> datetime:
     return moment if isinstance(moment, datetime) else datetime.combine(moment, time.min)
 
 
-def _partitions(table: Table) -> list[str]:
-    return ["month", "day"] if table.time else []
+def _day(table: Table) -> list[str]:
+    return ["day"] if table.time else []
 
 
 def _conformed(table: Table, rows: DataFrame, *extra: str) -> DataFrame:
@@ -232,5 +236,5 @@ def _conformed(table: Table, rows: DataFrame, *extra: str) -> DataFrame:
 def _arranged(table: Table, rows: DataFrame, *outer: str) -> DataFrame:
     """Rows shuffled into equal ranges of the table's layout, so a large day or tag is split."""
     if table.time:
-        rows = rows.withColumns({"month": month_of(table.time), "day": day_of(table.time)})
-    return rows.repartitionByRange(*outer, *_partitions(table), *table.sort_order())
+        rows = rows.withColumn("day", day_of(table.time))
+    return rows.repartitionByRange(*outer, *_day(table), *table.sort_order())

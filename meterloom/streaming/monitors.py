@@ -5,17 +5,18 @@ Each (timestamp, tag_id) comes once, in any order and however late. Tags come fr
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterloom.execution import materialize
 from meterloom.functions.time import DAY, HALF_HOUR, MINUTE, bucket, day_of, duration_text
-from meterloom.functions.values import switch
+from meterloom.functions.values import is_finite
 from meterloom.model import HUMIDITY, POWER, TEMPERATURE
 from meterloom.operators import climate, sensors, series
+from meterloom.operators.joins import lookup
 from meterloom.store import Draft, Release, tables
 from meterloom.store.releases import days_of
 from meterloom.streaming.sink import StoreSink
@@ -42,9 +43,8 @@ def keep_sessions(
             F.count("*").alias("sample_count"),
         )
         stored = draft.read(tables.DAILY_SESSIONS, days)
-        both = stored.unionByName(spans.select(*stored.columns))
-        merged = series.merge_spans(both.withColumn("day", day_of("started")), ["tag_id", "day"], gap)
-        draft.replace(tables.DAILY_SESSIONS, merged, days)
+        both = stored.union(spans.select(*stored.columns)).withColumn("day", day_of("started"))
+        draft.replace(tables.DAILY_SESSIONS, series.merge_spans(both, ["tag_id", "day"], gap), days)
 
     return sink.start(readings, apply)
 
@@ -54,7 +54,7 @@ def sessions(release: Release, gap: timedelta = SESSION_GAP) -> DataFrame:
     return series.merge_spans(release.read(tables.DAILY_SESSIONS), ["tag_id"], gap)
 
 
-def _demand_totals() -> list:
+def _demand_totals() -> list[Column]:
     return [
         F.sum("power_sum").alias("power_sum"),
         F.max("max_power").alias("max_power"),
@@ -117,13 +117,13 @@ def keep_warm_and_humid(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         dimensions = draft.dimensions()
-        of_feeds = [
-            sensors.finite_readings(batch.where(F.col("feed") == measure), dimensions, measure)
-            .withColumn("feed", F.lit(measure))
-            .where(F.col("value") >= switch("feed", {TEMPERATURE: warm, HUMIDITY: humid}))
-            for measure in (TEMPERATURE, HUMIDITY)
-        ]
-        arrived = materialize(of_feeds[0].unionByName(of_feeds[1]))
+        tags = sensors.active_tags(dimensions, TEMPERATURE, HUMIDITY)
+        readings = lookup(batch.where(is_finite()), tags, "tag_id", spread_by="timestamp")
+        arrived = materialize(
+            sensors.with_measure_type(readings, dimensions, "timestamp").where(
+                F.col("measure_type_name") == F.col("feed")
+            )
+        )
         days = _and_neighbours(draft.upsert(tables.CLIMATE_READINGS, arrived))
         warm_ones = draft.read(tables.CLIMATE_READINGS, days)
         humid_ones = draft.read(tables.CLIMATE_READINGS, _and_neighbours(days))
@@ -136,11 +136,15 @@ def keep_warm_and_humid(
 
     if tolerance > DAY:
         raise ValueError("the tolerance must not exceed a day")
-    feeds = temperature_feed.withColumn("feed", F.lit(TEMPERATURE)).unionByName(
-        humidity_feed.withColumn("feed", F.lit(HUMIDITY))
+    warm_feed, humid_feed = (
+        feed.where(F.col("value") >= limit).withColumn("feed", F.lit(measure))
+        for feed, measure, limit in (
+            (temperature_feed, TEMPERATURE, warm),
+            (humidity_feed, HUMIDITY, humid),
+        )
     )
-    return sink.start(feeds, apply)
+    return sink.start(warm_feed.unionByName(humid_feed), apply)
 
 
-def _and_neighbours(days: set) -> set:
+def _and_neighbours(days: set[date]) -> set[date]:
     return {day + shift for day in days for shift in (-DAY, timedelta(0), DAY)}

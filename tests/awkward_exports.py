@@ -115,7 +115,7 @@ NUMBERS = [
     None,
 ]
 CODES = [
-    *(("text", t) for t in ("T2", "T2", "T6", "T8", "T12", "t2", "T2 ", "0", "false")),
+    *(("text", t) for t in ("T2", "T2", "T6", "T8", "T12", "t2", "T2 ", "Ｔ６", "0", "false")),
     ("number", "0.0"),
     ("number", "7"),
     ("bool", "false"),
@@ -132,12 +132,15 @@ def _sheet_rows(chance: random.Random) -> list[tuple]:
         rows += [(*sheet, 36, [None, None, *header]), (*sheet, 39, [DATES[0], TIMES[0], *NUMBERS])]
         clocks = [(day, TIMES[1]) for day in DATES] + [(DATES[8], time) for time in TIMES]
         for row_no, clock in enumerate(clocks if n else [], start=40):
-            rows.append((*sheet, row_no, [*clock, *chance.choices(NUMBERS, k=chance.randrange(35))]))
+            values = chance.choices(NUMBERS, k=chance.randrange(35))
+            rows.append((*sheet, row_no, [*clock, *values]))
     return rows
 
 
-IDS = ["1", "1", "2", "2.0", " 3 ", "3.9", "-0.5", "2e0", "1e19", "9007199254740993", "x", "１", None]
-BOUNDS = ["0.1", "26", "1.0005", "-1.0005", "9999999.9994", "9999999.9995", "1e-9", "NaN", "inf", None]
+IDS = ["1", "1", "2", "2.0", " 3 ", "3.9", "-0.5", "2e0", "1e19", "9007199254740993"]
+IDS += ["x", "１", None]
+BOUNDS = ["0.1", "26", "1.0005", "-1.0005", "9999999.9994", "9999999.9995", "1e-9"]
+BOUNDS += ["NaN", "inf", None]
 TEXTS = {
     "building_name": ["Hall", "hall", "", None],
     "location_name": ["Room", "Room ", None],
@@ -158,7 +161,7 @@ def _master_rows(chance: random.Random) -> list[tuple]:
         return chosen + chance.choices([*chosen, None, (None, "1")], k=chance.randrange(2))
 
     tables = ("tbl_buildings", "tbl_locations", "tbl_measure_types", "tbl_tags", "tbl_other")
-    return [(f"draft {n}", t, row, cells()) for n in range(8) for t in tables for row in range(1, 9)]
+    return [(f"draft {n}", t, r, cells()) for n in range(8) for t in tables for r in range(1, 9)]
 
 
 def write(folder: Path) -> None:

@@ -66,7 +66,8 @@ def tag(
 ) -> tuple:
     """A row of `tags`, with the code T<id>."""
     limits = (bound and Decimal(bound) for bound in bounds)
-    return tag_id, building, location, MEASURE_IDS.get(measure, measure), f"T{tag_id}", *limits, active
+    measure_id = MEASURE_IDS.get(measure, measure)
+    return tag_id, building, location, measure_id, f"T{tag_id}", *limits, active
 
 
 def dimensions(spark: SparkSession, *tags: tuple) -> Dimensions:
@@ -124,7 +125,7 @@ _RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationship
 
 
 def _relationships(links: Iterable[tuple[str, str, str]]) -> str:
-    items = (f'<Relationship Id="{i}" Type="{_RELATIONS}/{k}" Target="{to}"/>' for i, k, to in links)
+    items = (f'<Relationship Id="{i}" Type="{_RELATIONS}/{k}" Target="{t}"/>' for i, k, t in links)
     return f"<Relationships>{''.join(items)}</Relationships>"
 
 
@@ -137,12 +138,14 @@ def workbook(
     formats: Sequence[int | str] = (0,),
     tables: Mapping[str, str] | None = None,
 ) -> bytes:
-    """An archive with the given `sheet_xml`s. Style n has `formats[n]`; tables lie on each sheet."""
+    """An archive of `sheet_xml`s. Style n has `formats[n]`; tables lie on each sheet."""
     tables = tables or {}
     listed = "".join(f'<sheet name="{name}" r:id="s{n}"/>' for n, name in enumerate(sheets))
     ids = [f if isinstance(f, int) else 170 + n for n, f in enumerate(formats)]
     custom = "".join(
-        f'<numFmt numFmtId="{i}" formatCode={quoteattr(f)}/>' for i, f in zip(ids, formats) if i != f
+        f'<numFmt numFmtId="{i}" formatCode={quoteattr(f)}/>'
+        for i, f in zip(ids, formats)
+        if i != f
     )
     styles = "".join(f'<xf numFmtId="{i}"/>' for i in ids)
     parts = {

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterloom import schemas
+from meterloom.functions.time import HOUR
 from meterloom.model import TEMPERATURE
 from meterloom.operators import correlation, quality, ranking, series
 from meterloom.operators.components import connected_components
@@ -129,7 +130,7 @@ def test_tiles_give_every_pair_once(spark, tags_per_block):
     points[12] = dict.fromkeys(hours, 21.1) | {500: 90.0}
     points[13] = dict(zip(hours[:47], signals[0]))
     points[14] = dict(zip(hours, 1e-4 * chance.random(120))) | {500: 1e7}
-    timed = {i: [(START + timedelta(hours=int(h)), v) for h, v in p.items()] for i, p in points.items()}
+    timed = {i: [(START + int(h) * HOUR, v) for h, v in p.items()] for i, p in points.items()}
     inputs = as_readings(spark, timed), dimensions(spark, *(tag(i, TEMPERATURE) for i in points))
 
     expected = []
@@ -137,7 +138,8 @@ def test_tiles_give_every_pair_once(spark, tags_per_block):
         x, y = np.array([(points[a][h], points[b][h]) for h in points[a].keys() & points[b]]).T
         if len(x) >= 48:
             varies = min(np.ptp(x), np.ptp(y)) >= 1e-6
-            expected.append((a, b, len(x), pytest.approx(np.corrcoef(x, y)[0, 1]) if varies else None))
+            pearson = pytest.approx(np.corrcoef(x, y)[0, 1]) if varies else None
+            expected.append((a, b, len(x), pearson))
     pairs = correlation.correlations(*inputs, tags_per_block=tags_per_block)
     assert tuples(pairs.drop("building_id")) == expected
 

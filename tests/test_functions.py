@@ -77,7 +77,7 @@ def test_numbers(spark):
     check(spark, cells.cell_number, CELL, cases)
 
 
-_PIECES = ["0", "7", "９", "_", ".", "e", "E", "+", "-", " ", "\t", "\xa0", "inf", "inity", "NaN", "d"]
+_PIECES = [*"07９_.eE+- \t\xa0d", "inf", "inity", "NaN"]
 _TEXTS = st.lists(st.sampled_from(_PIECES), min_size=1, max_size=5).map("".join)
 
 

@@ -14,9 +14,11 @@ from meterloom.jobs import masters
 from meterloom.jobs.logger_files import LoaderSettings, load_files, load_folder
 from meterloom.jobs.setup import bulk_load
 from meterloom.model import TEMPERATURE, SheetLayout
+from meterloom.plans.masters import master_tag_versions
 from meterloom.store import Store, tables, views
 from meterloom.streaming.inbox import watch_folder
 from meterloom.streaming.sink import StoreSink
+from tests.awkward_exports import write_exports
 from tests.builders import (
     at,
     csv_file,
@@ -193,12 +195,35 @@ def test_only_a_newer_valid_master_replaces_a_site(spark, store):
     assert stored(store) == [(1, 1)]
 
 
+def test_tag_versions_follow_the_accepted_revisions(spark, tmp_path):
+    revisions = {
+        1: [[1, 1, "A", 0, 10], [2, 1, "B"]],
+        2: [[1, 1, "A", 0, 10]],
+        3: [[1, 9, "A", 0, 99]],
+        4: [[1, 1, "A", 0, 20], [2, 1, "B"]],
+        5: [[1, 1, "A", 0, 10], [2, 1, "B"]],
+    }
+    files = [(f"v{n}", "s", at(f"2026-02-0{n}"), master_workbook(r)) for n, r in revisions.items()]
+    write_exports(tmp_path, {"master_files": files})
+    versions = master_tag_versions(spark, str(tmp_path))
+    days = versions.selectExpr("tag_code", "day(valid_from)", "day(valid_until)", "max_value")
+    assert tuples(days) == [
+        ("A", 1, 4, 10),
+        ("A", 4, 5, 20),
+        ("A", 5, None, 10),
+        ("B", 1, 2, None),
+        ("B", 4, None, None),
+    ]
+
+
 def test_command_line_from_workbooks_to_dashboard(spark, tmp_path, inbox, capsys):
     location, master, day = str(tmp_path / "store"), tmp_path / "master", "--as-of=2026-03-02"
     master.mkdir()
     deliver(master, "v1.xlsx", master_workbook([[1, 2, "RH", 0, 100]]))
     deliver(inbox, "a.xlsx", one_reading("RH", 41.5))
+    assert main(["refresh", location]) == 2
     assert main(["init", location]) == 0
+    assert main(["load", location, str(inbox), day]) == 2
     assert main(["load-master", location, str(master), day]) == 0
     assert main(["load", location, str(inbox), day]) == 0
     capsys.readouterr()

@@ -97,8 +97,8 @@ def test_forecast_beats_the_mean_on_the_held_out_week(spark, exports):
     assert_same(result.drop_columns("forecast"), expected)
     rows = result.to_pandas()
     assert np.isfinite(rows.forecast).all()
-    model_error, mean_error = ((rows[c] - rows.actual).abs().sum() for c in ("forecast", "baseline"))
-    assert model_error <= 0.4 * mean_error
+    errors = rows[["forecast", "baseline"]].sub(rows.actual, axis=0).abs().sum()
+    assert errors.forecast <= 0.4 * errors.baseline
 
 
 def test_forecast_ignores_what_happens_later(spark, small_exports):
@@ -114,7 +114,8 @@ def test_forecast_covers_hours_never_seen_and_tags_long_silent(spark):
     mornings = [6 + hour % 24 if hour % 24 < 12 else None for hour in range(28 * 24)]
     readings = hourly(spark, {1: mornings, 2: mornings[:-24]})
     dims = dimensions(spark, tag(1, POWER), tag(2, POWER))
-    rows = tuples(power.forecast(readings, dims, at("2027-01-04")), "hour_start", "tag_id", "forecast")
+    week = power.forecast(readings, dims, at("2027-01-04"))
+    rows = tuples(week, "hour_start", "tag_id", "forecast")
     assert [row[1:] for row in rows] == [(1, value) for value in [*range(6, 18), *[11.5] * 12] * 7]
 
 
@@ -142,6 +143,18 @@ def test_planted_faults_rank_above_real_events(spark):
     assert sorted(suspects) == [(1, 5, "offset"), (3, 9, "stuck"), (4, 30, "spike")]
 
 
+def test_only_the_sensor_that_drifts_is_blamed(spark):
+    chance = np.random.default_rng(11)
+    days = np.arange(40 * 24) / 24
+    room = 22 + 0.1 * days + np.repeat(chance.normal(0, 1, 40), 24)
+    series = {i: room + chance.normal(0, 0.2, len(days)) for i in (1, 2, 3)}
+    series[2] += 0.4 * np.maximum(days - 20, 0)
+    dims = dimensions(spark, *(tag(i, TEMPERATURE) for i in series))
+    suspects = faults.fault_scores(hourly(spark, series), dims).where("symptom != 'none'")
+    assert set(tuples(suspects, "tag_id", "symptom")) == {(2, "drift")}
+    assert min(tuples(suspects, "reading_date"))[0] > (MONDAY + timedelta(days=20)).date()
+
+
 @pytest.mark.parametrize("data", ["exports", "awkward"])
 def test_percentiles_are_within_one_percent_in_rank(spark, request, data):
     folder = request.getfixturevalue(data)
@@ -162,7 +175,8 @@ def test_percentiles_are_within_one_percent_in_rank(spark, request, data):
 def test_reporting_tags_are_close_to_exact_counts(spark, request, data):
     folder = request.getfixturevalue(data)
     exact = duckdb_over(folder).sql("""
-        WITH seen AS (SELECT timestamp::DATE AS d, tag_id, count(*) AS n FROM measurements GROUP BY ALL)
+        WITH seen AS (
+            SELECT timestamp::DATE AS d, tag_id, count(*) AS n FROM measurements GROUP BY ALL)
         SELECT d, sum(n), count(*),
             (SELECT count(DISTINCT tag_id) FROM seen w WHERE w.d BETWEEN s.d - 6 AND s.d)
         FROM seen s GROUP BY d ORDER BY d""").fetchall()

@@ -25,7 +25,8 @@ READINGS = {
     2: {"00:00:40": 22},
     3: {"00:00:20": 99},
     99: {"00:00:30": 99},
-    4: {"00:10": 100, "00:29:59": 110, "00:30": 120, "01:40": 120, "02:05": 5, "02:35": 1, "02:50": 9},
+    4: {"00:10": 100, "00:29:59": 110, "00:30": 120, "01:40": 120}
+    | {"02:05": 5, "02:35": 1, "02:50": 9},
 }
 
 
@@ -96,7 +97,7 @@ def rewritten(before, after, table) -> set[str]:
 def test_a_late_reading_flips_a_flag_a_year_later(spark, metered):
     before = metered.latest()
     load_readings(metered, delivery(spark, "late", "2026-08-01", ("2025-01-01", 4, 25.0)), AS_OF)
-    flags = [flag for _, flag in tuples(metered.read(tables.COUNTER), "last_timestamp", "monthly_reset")]
+    flags = [row[-1] for row in tuples(metered.read(tables.COUNTER))]
     assert flags == [False, True, False, True, False]
     assert rewritten(before, metered.latest(), tables.COUNTER) == {"2025-01-01", "2026-01-01"}
     assert not rewritten(before, metered.latest(), tables.STATISTICS["temp_1min"])
@@ -114,7 +115,8 @@ def test_the_lookback_moves_both_ways(metered):
 
 def test_new_dimensions_leave_no_earlier_rows(spark, metered):
     reload_dimensions(metered, dimensions(spark, tag(3, TEMPERATURE, building=2)), AS_OF)
-    assert tuples(views.dashboard(metered.latest()), "building_name", "value") == [("Hall 2", 22)] * 2
+    dashboard = views.dashboard(metered.latest())
+    assert tuples(dashboard, "building_name", "value") == [("Hall 2", 22)] * 2
 
 
 def test_a_failed_refresh_publishes_nothing(metered, monkeypatch):

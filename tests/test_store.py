@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import math
-from datetime import date
+from datetime import date, datetime
 from itertools import pairwise, permutations
+from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from meterloom import execution
+from meterloom.jobs.clustered import export_clustered
 from meterloom.jobs.readings import load_readings
 from meterloom.jobs.refresh import refresh_rollups
 from meterloom.jobs.setup import bulk_load, create_store
 from meterloom.model import POWER, Period
+from meterloom.sources.exports import read_telemetry
 from meterloom.store import Store, tables, views
 from tests.builders import at, configured, delivery, dimensions, measurements, tag, tuples
 
@@ -73,6 +76,22 @@ def test_files_hold_separate_ranges_and_share_a_busy_tag(spark, store):
     assert all(earlier[-1] < later[0] for earlier, later in pairwise(sorted(files)))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_clustered_copies_are_sorted_across_their_files(spark, small_exports, tmp_path):
+    export_clustered(*read_telemetry(spark, small_exports), date(2026, 3, 2), str(tmp_path))
+    orders = {
+        "measurements/month=2026-02-01": lambda r: (r["tag_id"], datetime.max - r["timestamp"]),
+        "statistics/rollup_name=temp_5min": lambda r: (
+            (r["building_id"], r["floor"], datetime.max - r["time_bucket"])
+        ),
+        tables.COUNTER.name: lambda r: (datetime.max - r["half_hour_bucket"], r["building_id"]),
+    }
+    for folder, order in orders.items():
+        files = sorted((tmp_path / folder).glob("*.parquet"))
+        keys = [order(row) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        assert len(files) > 1 and keys == sorted(keys)
+
+
 def test_upsert_overwrites_by_key_and_spares_other_days(spark, filled):
     incoming = delivery(
         spark,
@@ -141,3 +160,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     with configured(spark, settings), configured(spark, {"spark.checkpoint.dir": str(tmp_path)}):
         rows = execution.materialize(spark.range(3))
     assert rows.count() == 3 and all(str(tmp_path) in file for file in rows.inputFiles())
+
+
+def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
+    def make() -> Path:
+        return Path(urlparse(execution.scratch_folder(spark, "test")).path)
+
+    outside = make()
+    with execution.scratch_scope():
+        inside = [make(), *execution.concurrently(spark, make, make)]
+        assert all(folder.exists() for folder in inside)
+    assert outside.exists() and not any(folder.exists() for folder in inside)
