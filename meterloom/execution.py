@@ -38,7 +38,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, for jobs that never end."""
+    """Remove the scratch folders made inside the block as soon as it ends."""
     made: list[TemporaryFolder] = []
     outer = _made_in_scope.set(made)
     try:
@@ -61,18 +61,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for `rows` is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def input_bytes(rows: DataFrame) -> int:
     """Total size of the sources behind `rows`. A source of unknown size counts as very large."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether all sources behind `rows` together, unfiltered, are within the broadcast limit."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= limit
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal a small input out to all cores ahead of work that is costly per byte, such as parsing.
 

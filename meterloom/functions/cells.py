@@ -64,7 +64,7 @@ def loose_code(code: Column | str) -> Column:
     return F.upper(F.regexp_replace(narrowed, r"\p{IsWhite_Space}", ""))
 
 
-def cell_date(cell: Column) -> Column:
+def cell_date(cell: Column, date_format: str = "") -> Column:
     """The date, in the years 1 to 9999, of a serial number or of a text that starts with a date."""
     serial = cell["text"].try_cast("double").try_cast("int")
     in_calendar = serial.between((date.min - SERIAL_EPOCH).days, (date.max - SERIAL_EPOCH).days)
@@ -78,6 +78,8 @@ def cell_date(cell: Column) -> Column:
         )
     # Spark's calendar has a year 0, which is spoiled here so that the cast refuses it.
     from_text = F.replace(rewritten, F.lit("0000-"), F.lit("?")).try_cast("date")
+    if date_format:
+        from_text = F.coalesce(F.try_to_date(F.trim(cell["text"]), date_format), from_text)
     return F.when(cell["kind"] == "number", from_serial).otherwise(from_text)
 
 
@@ -95,9 +97,9 @@ def cell_second_of_day(cell: Column) -> Column:
     return F.when(cell["kind"] == "number", from_fraction).otherwise(from_text)
 
 
-def cell_timestamp(date_cell: Column, time_cell: Column) -> Column:
+def cell_timestamp(date_cell: Column, time_cell: Column, date_format: str = "") -> Column:
     """The clock reading that two cells describe together."""
-    midnight = cell_date(date_cell).cast("timestamp_ntz")
+    midnight = cell_date(date_cell, date_format).cast("timestamp_ntz")
     return midnight + cell_second_of_day(time_cell) * F.lit(timedelta(seconds=1))
 
 

@@ -71,6 +71,8 @@ class SheetLayout:
     """Where a logger puts things in its sheets. Rows and columns count from 1.
 
     `clock_zone` is the zone of the logger's clock, as a region name or an offset such as "+09:00".
+    `date_format` is a Spark datetime pattern, such as "d.M.yyyy", that is tried on date texts
+    before the built-in forms.
     """
 
     header_row: int = 36
@@ -80,6 +82,7 @@ class SheetLayout:
     first_value_column: int = 4
     column_step: int = 2
     clock_zone: str = "UTC"
+    date_format: str = ""
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():

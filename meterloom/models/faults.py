@@ -59,14 +59,10 @@ def fault_scores(measurements: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def _hourly(measurements: DataFrame, dimensions: Dimensions) -> DataFrame:
     hour = bucket("timestamp", HOUR).alias("hour_start")
-    hourly = (
-        sensors.finite_readings(measurements, dimensions, *PEERS.values())
-        .groupBy("tag_id", "location_id", "measure_type_id", hour)
-        .agg(
-            F.avg("value").alias("mean"), F.min("value").alias("low"), F.max("value").alias("high")
-        )
+    readings = sensors.finite_readings(measurements, dimensions, *PEERS.values())
+    return readings.groupBy("tag_id", "location_id", "measure_type_name", hour).agg(
+        F.avg("value").alias("mean"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    return sensors.with_measure_type(hourly, dimensions, "hour_start")
 
 
 def _departures(hourly: DataFrame) -> DataFrame:

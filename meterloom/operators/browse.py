@@ -12,7 +12,6 @@ from meterloom.execution import materialize
 from meterloom.functions.time import instant, within
 from meterloom.model import Dimensions, Period
 from meterloom.operators import ranking, sensors
-from meterloom.operators.joins import lookup
 
 # The most rows that the dashboard tool shows.
 PAGE_ROWS = 5000
@@ -80,13 +79,9 @@ def find_tags(dimensions: Dimensions, filters: Filters | None = None) -> DataFra
 
     `building_mismatch` marks tags whose location lies in another building than their own.
     """
-    homes = dimensions.locations.select("location_id", F.col("building_id").alias("home_id"))
-    tags = lookup(dimensions.tags, homes, "location_id", spread_by="tag_id")
-    placed = sensors.with_place(tags, dimensions, "tag_id")
     shown = ("tag_id", "tag_code", *sensors.TAG_DESCRIPTION, "is_active")
-    described = sensors.with_measure_type(placed, dimensions, "tag_id").select(
-        *shown, (F.col("building_id") != F.col("home_id")).alias("building_mismatch")
-    )
+    mismatch = (F.col("building_id") != F.col("location_building_id")).alias("building_mismatch")
+    described = sensors.described_tags(dimensions).select(*shown, mismatch)
     numbered = ranking.with_position(
         matching(described, filters), ["building_id"], ["location_id", "measure_type_id", "tag_id"]
     )

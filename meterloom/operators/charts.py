@@ -86,11 +86,9 @@ def side_by_side(
         F.avg(F.when(F.col("measure_type_name") == measure, F.col("value"))).alias(column)
         for column, measure in WIDE_COLUMNS.items()
     )
-    wide = (
-        sensors.with_measure_type(readings, dimensions, "timestamp")
-        .groupBy(bucket("timestamp", width).alias(key[0]), *key[1:])
-        .agg(*means, F.count("*").alias("sample_count"))
+    wide = readings.groupBy(bucket("timestamp", width).alias(key[0]), *key[1:]).agg(
+        *means, F.count("*").alias("sample_count")
     )
-    return sensors.with_place(wide, dimensions, key[0]).select(
+    return sensors.with_names(wide, dimensions, key[0]).select(
         *key, "building_name", "location_name", "floor", *WIDE_COLUMNS, "sample_count"
     )

@@ -69,8 +69,7 @@ def with_latest_humidity(
     }
     is_recent = F.col("humidity_timestamp") + F.lit(max_age) >= F.col("timestamp")
     return (
-        sensors.with_measure_type(readings, dimensions, "timestamp")
-        .withColumns({"own_slice": bucket("timestamp", width), "is_humidity": is_humidity})
+        readings.withColumns({"own_slice": bucket("timestamp", width), "is_humidity": is_humidity})
         .withColumn("slice_start", F.explode(slices.otherwise(F.array("own_slice"))))
         .withColumns(latest)
         .where(~F.col("is_humidity"))

@@ -20,19 +20,20 @@ def lookup(
     spread_by: str,
     how: str = "inner",
 ) -> DataFrame:
-    """Join many `rows` to a smaller `table`. `how` is "inner" or one of the left joins.
+    """Join many `rows` to a `table` with a row or two per key. `how` is "inner" or a left join.
 
-    The table is broadcast only if it is within `spark.sql.autoBroadcastJoinThreshold`. Otherwise
-    the join is salted with `spread_by`, a column that varies within a busy key. The salt also stops
-    later steps from inheriting a partitioning by the bare key, which would send the busy key
-    through one task again and keep adaptive execution from splitting it further.
+    The table must not have many more rows than its sources, because it is broadcast only if those
+    are within `spark.sql.autoBroadcastJoinThreshold`. Otherwise the join is salted with
+    `spread_by`, a column that varies within a busy key. The salt also stops later steps from
+    inheriting a partitioning by the bare key, which would send the busy key through one task again
+    and keep adaptive execution from splitting it further.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
 
 
 def shuffled(rows: DataFrame) -> DataFrame:

@@ -290,7 +290,7 @@ def tag_changes(typed: DataFrame, tags: DataFrame) -> DataFrame:
     present = lookup(drafted, stored, "tag_code", spread_by="path", how="left")
     covered = typed.where(_is_table("tbl_locations")).select("path", "location_id").distinct()
     removed = (
-        lookup(covered, stored, "location_id", spread_by="path")
+        covered.join(shuffled(stored), "location_id")
         .join(shuffled(drafted), ["path", "tag_code"], "left_anti")
         .withColumn("change", F.lit("removed"))
     )

@@ -23,9 +23,8 @@ from meterloom.model import (
     lookback_start,
 )
 from meterloom.operators import sensors
-from meterloom.operators.joins import lookup
+from meterloom.operators.sensors import PLACE
 
-PLACE = ("building_id", "building_name", "location_id", "location_name", "floor")
 STATISTICS_COLUMNS = ("time_bucket", *PLACE, "measure_type_id", "measure_type_name", *STATISTICS)
 CLOSING_COLUMNS = ("half_hour_bucket", *PLACE, "tag_id", "last_value", "last_timestamp")
 
@@ -55,11 +54,10 @@ def pooled_statistics(
     """
     measures = sorted({rollup.measure for rollup in rollups})
     names = {m: F.lit([rollup.name for rollup in rollups if rollup.measure == m]) for m in measures}
-    rollups_of_type = sensors.measure_types_named(dimensions, *measures).select(
-        "measure_type_id", F.explode(switch("measure_type_name", names)).alias("rollup_name")
+    tags = sensors.active_tags(dimensions, *measures).withColumn(
+        "rollup_name", F.explode(switch("measure_type_name", names))
     )
-    readings = sensors.active_readings(measurements, dimensions, *measures)
-    assigned = lookup(readings, rollups_of_type, "measure_type_id", spread_by="timestamp")
+    assigned = sensors.readings_of(measurements, tags)
     return (
         _with_time_bucket(assigned, "rollup_name", {r.name: r.width for r in rollups})
         .groupBy("time_bucket", *sensors.TAG_PARENTS, "rollup_name")
@@ -75,8 +73,7 @@ def statistics_rollups(
 ) -> DataFrame:
     """The rows of several statistics rollups, told apart by `rollup_name`."""
     pooled = pooled_statistics(in_lookback(measurements, as_of), dimensions, rollups)
-    placed = sensors.with_place(pooled, dimensions, "time_bucket")
-    named = sensors.with_measure_type(placed, dimensions, "time_bucket")
+    named = sensors.with_names(pooled, dimensions, "time_bucket")
     return named.select("rollup_name", *STATISTICS_COLUMNS)
 
 
@@ -95,10 +92,8 @@ def statistics_at_widths(
     readings = sensors.active_readings(in_lookback(measurements, as_of), dimensions)
     repeated = readings.withColumn("width_seconds", F.explode(F.lit(list(by_seconds))))
     keys = ("width_seconds", "time_bucket", *sensors.TAG_PARENTS)
-    bucketed = _with_time_bucket(repeated, "width_seconds", by_seconds)
-    placed = sensors.with_place(bucketed.groupBy(*keys).agg(*statistics()), dimensions, keys[1])
-    named = sensors.with_measure_type(placed, dimensions, "time_bucket")
-    return named.select(*keys, "unit", *STATISTICS)
+    pooled = _with_time_bucket(repeated, keys[0], by_seconds).groupBy(*keys).agg(*statistics())
+    return sensors.with_names(pooled, dimensions, "time_bucket").select(*keys, "unit", *STATISTICS)
 
 
 def closing_readings(measurements: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -117,7 +112,7 @@ def closing_readings(measurements: DataFrame, dimensions: Dimensions) -> DataFra
 def placed_closings(measurements: DataFrame, dimensions: Dimensions, as_of: date) -> DataFrame:
     """Closing readings within the lookback, with the names of the meter's place."""
     closings = closing_readings(in_lookback(measurements, as_of), dimensions)
-    return sensors.with_place(closings, dimensions, "half_hour_bucket").select(*CLOSING_COLUMNS)
+    return sensors.with_names(closings, dimensions, "half_hour_bucket").select(*CLOSING_COLUMNS)
 
 
 def meter_history() -> WindowSpec:
@@ -136,7 +131,9 @@ def flag_resets(closings: DataFrame) -> DataFrame:
 
 def counter_rollup(measurements: DataFrame, dimensions: Dimensions, as_of: date) -> DataFrame:
     """The half-hourly closing reading of each cumulative energy meter, with resets flagged."""
-    return flag_resets(placed_closings(measurements, dimensions, as_of))
+    flagged = flag_resets(closing_readings(in_lookback(measurements, as_of), dimensions))
+    named = sensors.with_names(flagged, dimensions, "half_hour_bucket")
+    return named.select(*CLOSING_COLUMNS, "monthly_reset")
 
 
 def dashboard(statistics_rows: DataFrame, counter_rows: DataFrame) -> DataFrame:

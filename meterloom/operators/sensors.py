@@ -1,6 +1,7 @@
 """Connecting readings with the tags, places and measure types they belong to.
 
 A reading's building is always that of its tag, even where the tag's location lies in another one.
+Dimensions are joined with each other first, so that readings need one join however many are used.
 """
 
 from __future__ import annotations
@@ -15,35 +16,42 @@ from meterloom.operators.joins import lookup
 
 TAG_PARENTS = ("building_id", "location_id", "measure_type_id")
 
-TAG_DESCRIPTION = (
-    "building_id",
-    "building_name",
-    "location_id",
-    "location_name",
-    "floor",
-    "measure_type_id",
-    "measure_type_name",
-    "unit",
-)
+PLACE = ("building_id", "building_name", "location_id", "location_name", "floor")
+TAG_DESCRIPTION = (*PLACE, "measure_type_id", "measure_type_name", "unit")
 
 
-def measure_types_named(dimensions: Dimensions, *measures: str) -> DataFrame:
-    """Id, name and unit of the measure types with these names, or of all if none is given."""
+def _with_measure_type(tags: DataFrame, dimensions: Dimensions, *measures: str) -> DataFrame:
     types = dimensions.measure_types.select("measure_type_id", "measure_type_name", "unit")
-    return types.where(F.col("measure_type_name").isin(*measures)) if measures else types
+    if measures:
+        types = types.where(F.col("measure_type_name").isin(*measures))
+    return lookup(tags, types, "measure_type_id", spread_by="tag_id")
+
+
+def described_tags(dimensions: Dimensions) -> DataFrame:
+    """The tags whose three parents exist, with `TAG_DESCRIPTION` and `location_building_id`."""
+    locations = dimensions.locations.select(
+        "location_id", "location_name", "floor", F.col("building_id").alias("location_building_id")
+    )
+    buildings = dimensions.buildings.select("building_id", "building_name")
+    tags = _with_measure_type(dimensions.tags, dimensions)
+    located = lookup(tags, locations, "location_id", spread_by="tag_id")
+    return lookup(located, buildings, "building_id", spread_by="tag_id")
 
 
 def active_tags(dimensions: Dimensions, *measures: str) -> DataFrame:
-    """Id and parent ids of the active tags of the given measure types."""
-    types = measure_types_named(dimensions, *measures).select("measure_type_id")
-    tags = dimensions.tags.where("is_active").select("tag_id", *TAG_PARENTS)
-    return lookup(tags, types, "measure_type_id", spread_by="tag_id", how="left_semi")
+    """Ids and type name of the active tags of the given measure types, or of all types."""
+    tags = _with_measure_type(dimensions.tags.where("is_active"), dimensions, *measures)
+    return tags.select("tag_id", *TAG_PARENTS, "measure_type_name")
 
 
-def active_readings(measurements: DataFrame, dimensions: Dimensions, *measures: str) -> DataFrame:
-    """Readings of `active_tags`, with the tag's building, location and measure type ids."""
+def readings_of(measurements: DataFrame, tags: DataFrame) -> DataFrame:
+    """The readings of `tags`, with all columns of those."""
     readings = measurements.select("timestamp", "tag_id", "value")
-    return lookup(readings, active_tags(dimensions, *measures), "tag_id", spread_by="timestamp")
+    return lookup(readings, tags, "tag_id", spread_by="timestamp")
+
+
+def active_readings(measurements: DataFrame, dimensions: Dimensions, *measures: str) -> DataFrame:
+    return readings_of(measurements, active_tags(dimensions, *measures))
 
 
 def finite_readings(measurements: DataFrame, dimensions: Dimensions, *measures: str) -> DataFrame:
@@ -57,24 +65,18 @@ def hourly_means(readings: DataFrame, *keys: str) -> DataFrame:
     return readings.groupBy(*keys, hour).agg(F.avg("value").alias("value"))
 
 
-def with_place(rows: DataFrame, dimensions: Dimensions, spread_by: str) -> DataFrame:
-    """Add building name, location name and floor. Rows of unknown places are dropped."""
-    locations = dimensions.locations.select("location_id", "location_name", "floor")
-    buildings = dimensions.buildings.select("building_id", "building_name")
-    located = lookup(rows, locations, "location_id", spread_by=spread_by)
-    return lookup(located, buildings, "building_id", spread_by=spread_by)
+def with_names(rows: DataFrame, dimensions: Dimensions, spread_by: str) -> DataFrame:
+    """Add the names of the rows' `PLACE`, and of their measure type if they have one.
 
-
-def with_measure_type(rows: DataFrame, dimensions: Dimensions, spread_by: str) -> DataFrame:
-    """Add the measure type's name and unit. Rows of unknown types are dropped."""
-    return lookup(rows, measure_types_named(dimensions), "measure_type_id", spread_by=spread_by)
+    Rows whose building or location does not exist are dropped.
+    """
+    columns = TAG_DESCRIPTION if "measure_type_id" in rows.columns else PLACE
+    names = described_tags(dimensions).select(*columns).distinct()
+    return lookup(rows, names, [c for c in TAG_PARENTS if c in columns], spread_by=spread_by)
 
 
 def enrich(measurements: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Every reading of a fully described tag, active or not, with that description."""
-    tags = dimensions.tags.select("tag_id", "tag_code", "is_active", *TAG_PARENTS)
-    tagged = lookup(measurements, tags, "tag_id", spread_by="timestamp")
-    placed = with_place(tagged, dimensions, "timestamp")
-    return with_measure_type(placed, dimensions, "timestamp").select(
-        "timestamp", "tag_id", "value", "tag_code", "is_active", *TAG_DESCRIPTION
-    )
+    description = ("tag_code", "is_active", *TAG_DESCRIPTION)
+    enriched = readings_of(measurements, described_tags(dimensions))
+    return enriched.select("timestamp", "tag_id", "value", *description)

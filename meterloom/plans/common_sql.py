@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that the reference queries share. Each is a parenthesised subquery."""
+"""Pieces of DuckDB SQL that the statements of the plans share. Tables come in parentheses."""
 
 from __future__ import annotations
 

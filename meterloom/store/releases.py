@@ -18,6 +18,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterloom.execution import input_bytes
 from meterloom.filesystem import Folder
 from meterloom.functions.time import day_of, month_of, within
 from meterloom.model import Dimensions, Period
@@ -28,6 +29,10 @@ Days = Collection[date]
 RELEASE_FILES = "releases/*.json"
 WHOLE_TABLE = "all"
 
+# Adaptive execution would give a small write to one task, which creates its days' files in turn.
+SMALL_WRITE_BYTES = 64 * 1024**2
+SMALL_WRITE_TASKS = 8
+
 
 class Release:
     """The tables of a store as they were at one moment.
@@ -235,6 +240,9 @@ def _conformed(table: Table, rows: DataFrame, *extra: str) -> DataFrame:
 
 def _arranged(table: Table, rows: DataFrame, *outer: str) -> DataFrame:
     """Rows shuffled into equal ranges of the table's layout, so a large day or tag is split."""
+    order = (*outer, *_day(table), *table.sort_order())
     if table.time:
         rows = rows.withColumn("day", day_of(table.time))
-    return rows.repartitionByRange(*outer, *_day(table), *table.sort_order())
+        if input_bytes(rows) < SMALL_WRITE_BYTES:
+            return rows.repartitionByRange(SMALL_WRITE_TASKS, *order)
+    return rows.repartitionByRange(*order)

@@ -116,14 +116,9 @@ def keep_warm_and_humid(
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        dimensions = draft.dimensions()
-        tags = sensors.active_tags(dimensions, TEMPERATURE, HUMIDITY)
+        tags = sensors.active_tags(draft.dimensions(), TEMPERATURE, HUMIDITY)
         readings = lookup(batch.where(is_finite()), tags, "tag_id", spread_by="timestamp")
-        arrived = materialize(
-            sensors.with_measure_type(readings, dimensions, "timestamp").where(
-                F.col("measure_type_name") == F.col("feed")
-            )
-        )
+        arrived = materialize(readings.where(F.col("measure_type_name") == F.col("feed")))
         days = _and_neighbours(draft.upsert(tables.CLIMATE_READINGS, arrived))
         warm_ones = draft.read(tables.CLIMATE_READINGS, days)
         humid_ones = draft.read(tables.CLIMATE_READINGS, _and_neighbours(days))

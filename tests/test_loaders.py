@@ -84,9 +84,10 @@ def test_two_deliveries_of_one_path_keep_their_own_headers(spark, tagged):
     assert stored(tagged) == [(1, 1), (2, 2)]
 
 
-def test_another_layout_and_clock_zone(spark, tagged):
-    layout = SheetLayout(1, 2, 2, 1, 3, 1, "Asia/Tokyo")
-    content = csv_file({1: ["time", "date", "T1", "T2"], 2: ["8:00", "2026/3/2", 5, 6]})
+@pytest.mark.parametrize("day", ["2026/3/2", "2/3/2026"])
+def test_another_layout_clock_zone_and_date_format(spark, tagged, day):
+    layout = SheetLayout(1, 2, 2, 1, 3, 1, "Asia/Tokyo", "d/M/yyyy")
+    content = csv_file({1: ["time", "date", "T1", "T2"], 2: ["8:00", day, 5, 6]})
     files = listing(spark, ("a.csv", "2026-03-03", content))
     load_files(tagged, files, replace(SETTINGS, layout=layout))
     time = at("2026-03-01 23:00")

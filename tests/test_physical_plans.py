@@ -33,15 +33,18 @@ def physical(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def indent(line: str) -> int:
+    return len(line) - len(line.lstrip(" :+-"))
+
+
 def broadcast_inputs(plan: str) -> str:
     """The lines of the plan that lie below a broadcast."""
     below, depth = [], None
     for line in plan.splitlines():
-        indent = len(re.match(r"[ :+-]*", line).group())
-        if depth is not None and indent > depth:
+        if depth is not None and indent(line) > depth:
             below.append(line)
         else:
-            depth = indent if "BroadcastExchange" in line else None
+            depth = indent(line) if "BroadcastExchange" in line else None
     return "\n".join(below)
 
 
@@ -60,11 +63,23 @@ def test_nothing_is_broadcast_beyond_the_size_limit(spark, small_exports, plan):
 
 def test_a_statistics_rollup_is_one_pruned_scan_and_one_shuffle(spark, small_exports):
     text = physical(rollups.power_1min(spark, small_exports))
-    assert text.count("Exchange hashpartitioning") == 1 and "partial_avg" in text
+    shuffle = "Exchange hashpartitioning"
+    assert text.count(shuffle) - broadcast_inputs(text).count(shuffle) == 1
+    assert "partial_avg" in text
     assert text.count("GreaterThanOrEqual(timestamp,2024-03-02") == 1
     assert "tag_code" not in text
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_large_dimensions_cost_the_readings_two_more_shuffles(spark, small_exports):
+    ancestors = []
+    for line in physical(rollups.power_1min(spark, small_exports)).splitlines():
+        ancestors = [above for above in ancestors if indent(above) < indent(line)] + [line]
+        if "FileScan parquet [timestamp#" in line:
+            break
+    assert sum("Exchange" in line for line in ancestors) == 3
+
+
 def test_the_dashboard_needs_two_scans_and_no_window(spark, small_exports):
     text = physical(rollups.bi_dashboard(spark, small_exports))
     assert text.count("FileScan parquet [timestamp#") == 2 and "Window" not in text
