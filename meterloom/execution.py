@@ -7,12 +7,14 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from datetime import date
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.filesystem import TemporaryFolder
+from meterloom.functions.time import day_of
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -61,6 +63,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def days_of(rows: DataFrame, time_column: str) -> set[date]:
+    """The days on which `rows` lie. The calendar bounds how many there can be."""
+    return {day for (day,) in rows.select(day_of(time_column)).distinct().collect()}
+
+
 def input_bytes(rows: DataFrame) -> int:
     """Total size of the sources behind `rows`. A source of unknown size counts as very large."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

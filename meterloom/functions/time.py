@@ -59,7 +59,11 @@ def seconds(interval: Column) -> Column:
 
 
 def within(time: str, period: Period) -> Column:
-    """Whether `time` lies in the period, in a form that reaches the Parquet scan."""
+    """Whether `time` lies in the period.
+
+    Spark applies this at the scan but skips no Parquet row groups by `timestamp_ntz` statistics.
+    To read less, use the store's day partitions through `Release.read_period`.
+    """
     inside = F.lit(True)
     if period.start is not None:
         inside &= F.col(time) >= instant(period.start)

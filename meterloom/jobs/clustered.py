@@ -18,8 +18,9 @@ from meterloom.model import TEMP_1MIN, Dimensions
 from meterloom.operators import rollups
 from meterloom.store import Table, tables
 
-# A row group is the unit of skipping inside a file; Parquet's default is eight times this.
-ROW_GROUP_BYTES = 16 * 1024**2
+# Row groups and pages are the units of skipping inside a file. By default a page would hold many
+# times the readings that one tag has in a month.
+PARQUET_OPTIONS = {"parquet.block.size": 16 * 1024**2, "parquet.page.row.count.limit": 2000}
 
 
 def export_clustered(
@@ -35,8 +36,7 @@ def export_clustered(
     def write(rows: DataFrame, folder: str, like: Table, *partitions: str) -> None:
         order = [*partitions, *like.sort_order()]
         writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write
-        writer = writer.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*partitions)
-        writer.parquet(f"{location}/{folder}")
+        writer.options(**PARQUET_OPTIONS).partitionBy(*partitions).parquet(f"{location}/{folder}")
 
     by_month = measurements.withColumn("month", month_of("timestamp"))
     statistics = rollups.statistics_rollups(measurements, dimensions, as_of)

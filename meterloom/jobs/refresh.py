@@ -8,11 +8,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from meterloom.execution import concurrently, materialize
+from meterloom.execution import concurrently, days_of, materialize
 from meterloom.model import lookback_start
 from meterloom.operators import meter_days, rollups
 from meterloom.store import Draft, Store, Table, tables
-from meterloom.store.releases import days_of
 
 # The note that records which folders of dimensions and measurements each rollup was built from.
 BASIS_NOTE = "rollup_basis"

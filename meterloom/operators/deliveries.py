@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterloom.execution import days_of, fits_broadcast, materialize
 from meterloom.functions.time import day_of, within
 from meterloom.functions.values import first_match
 from meterloom.model import STORABLE, Period
@@ -76,7 +77,14 @@ def newest_per_tag(validated: DataFrame) -> DataFrame:
 
 def change_log(winning: DataFrame, measurements: DataFrame) -> DataFrame:
     """What merging `winners` into `measurements` would do to each key, and how late it comes."""
-    stored = measurements.select(*READING_KEY, F.col("value").alias("old_value"))
+    day = day_of("timestamp").alias("day")
+    stored = measurements.select(*READING_KEY, day, F.col("value").alias("old_value"))
+    # Only the history that deliveries touch is shuffled: their tags' days, or at least their days.
+    touched = materialize(winning.select("tag_id", day).distinct())
+    if fits_broadcast(touched):
+        stored = stored.join(F.broadcast(touched), ["tag_id", "day"], "left_semi")
+    else:
+        stored = stored.where(F.col("day").isin(days_of(touched, "day")))
     old, new = F.col("old_value"), F.col("value")
     action = first_match({"insert": old.isNull(), "unchanged": old == new}).otherwise("update")
     return winning.join(shuffled(stored), list(READING_KEY), "left").select(

@@ -18,7 +18,7 @@ from meterloom.execution import input_bytes, materialize
 from meterloom.functions.time import DAY, HOUR, MINUTE, bucket
 
 # All widths divide a day, so no slice crosses midnight.
-SLICE_WIDTHS = (DAY, 6 * HOUR, HOUR, 10 * MINUTE, MINUTE)
+SLICE_WIDTHS = (HOUR, 10 * MINUTE, MINUTE)
 SLICE_BYTES = 256 * 1024**2
 
 

@@ -18,7 +18,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterloom.execution import input_bytes
+from meterloom.execution import days_of, input_bytes
 from meterloom.filesystem import Folder
 from meterloom.functions.time import day_of, month_of, within
 from meterloom.model import Dimensions, Period
@@ -218,11 +218,6 @@ class Store:
         return json.loads(self.root.read_text(name))
 
 
-def days_of(rows: DataFrame, time_column: str) -> set[date]:
-    """The days on which `rows` lie. The calendar bounds how many there can be."""
-    return {row.day for row in rows.select(day_of(time_column).alias("day")).distinct().collect()}
-
-
 def _as_datetime(moment: date) -> datetime:
     return moment if isinstance(moment, datetime) else datetime.combine(moment, time.min)
 

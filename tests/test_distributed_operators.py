@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterloom import schemas
-from meterloom.functions.time import HOUR
+from meterloom.functions.time import DAY, HOUR
 from meterloom.model import TEMPERATURE
 from meterloom.operators import correlation, quality, ranking, series
 from meterloom.operators.components import connected_components
@@ -82,7 +82,7 @@ def as_readings(spark, by_tag):
     return frame(spark, schemas.MEASUREMENTS, rows)
 
 
-@pytest.mark.parametrize("width", series.SLICE_WIDTHS, ids=str)
+@pytest.mark.parametrize("width", (DAY, 6 * HOUR, *series.SLICE_WIDTHS), ids=str)
 def test_slices_do_not_show_in_runs_or_pauses(spark, uneven, monkeypatch, width):
     monkeypatch.setattr(series, "SLICE_WIDTHS", (width,))
     readings = as_readings(spark, uneven)

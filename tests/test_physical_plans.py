@@ -93,6 +93,19 @@ def test_a_filter_on_the_stored_dashboard_reads_one_rollup(spark, awkward):
     assert text.count("FileScan") == 1 and "Exchange" not in text
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(
+    ("table", "choice"), [("measurements", "tag_id = 45"), ("statistics", "building_id = 3")]
+)
+def test_a_clustered_read_skips_most_rows(spark, exports, tmp_path, table, choice):
+    storage.write_clustered(spark, exports, location=str(tmp_path))
+    everything = spark.read.parquet(str(tmp_path / table))
+    chosen = everything.where(choice)
+    assert chosen.collect()
+    scan = chosen._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < everything.count() / 2
+
+
 def test_slices_narrow_as_the_input_grows(spark):
-    widths = [series.slice_width(spark.range(10**power)) for power in (3, 10, 13)]
-    assert widths[0] > widths[1] > widths[2] == min(series.SLICE_WIDTHS)
+    widths = [series.slice_width(spark.range(10**power)) for power in range(3, 14)]
+    assert widths == sorted(widths, reverse=True) and set(widths) == set(series.SLICE_WIDTHS)
