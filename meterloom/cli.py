@@ -11,11 +11,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterloom.domain import STORABLE, Period, SheetLayout
 from meterloom.jobs import masters
 from meterloom.jobs.logger_files import LoaderSettings, load_folder, utc_now
 from meterloom.jobs.refresh import refresh_rollups
 from meterloom.jobs.setup import bulk_load, create_store
-from meterloom.model import STORABLE, Period, SheetLayout
 from meterloom.operators.browse import PAGE_ROWS
 from meterloom.sources import decoding, folders
 from meterloom.sources.exports import read_telemetry

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterloom.model import Period
+from meterloom.domain import Period
 
 MINUTE = timedelta(minutes=1)
 HALF_HOUR = timedelta(minutes=30)

@@ -12,9 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom import schemas
+from meterloom.domain import TEMP_1MIN, Dimensions
 from meterloom.execution import concurrently
 from meterloom.functions.time import month_of
-from meterloom.model import TEMP_1MIN, Dimensions
 from meterloom.operators import rollups
 from meterloom.store import Table, tables
 

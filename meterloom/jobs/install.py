@@ -6,9 +6,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from meterloom.domain import Dimensions
 from meterloom.jobs.logger_files import LoaderSettings, load_files
 from meterloom.jobs.setup import bulk_load, create_store
-from meterloom.model import Dimensions
 from meterloom.store import views
 
 

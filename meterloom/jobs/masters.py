@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterloom.domain import Dimensions
 from meterloom.execution import concurrently, materialize
 from meterloom.functions.time import instant
 from meterloom.jobs.refresh import update_rollups
 from meterloom.jobs.setup import write_dimensions
-from meterloom.model import Dimensions
 from meterloom.operators import masters
 from meterloom.operators.joins import lookup
 from meterloom.sources import decoding

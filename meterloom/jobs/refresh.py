@@ -8,8 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from meterloom.domain import lookback_start
 from meterloom.execution import concurrently, days_of, materialize
-from meterloom.model import lookback_start
 from meterloom.operators import meter_days, rollups
 from meterloom.store import Draft, Store, Table, tables
 

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterloom.domain import STORABLE, Dimensions, Period
 from meterloom.execution import concurrently
 from meterloom.functions.time import within
-from meterloom.model import STORABLE, Dimensions, Period
 from meterloom.operators.deliveries import SOURCE
 from meterloom.store import Draft, Store, tables, views
 

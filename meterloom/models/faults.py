@@ -18,10 +18,10 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterloom.domain import HUMIDITY, POWER, TEMPERATURE, Dimensions
 from meterloom.execution import materialize
 from meterloom.functions.time import HOUR, bucket, day_of, routine_slot
 from meterloom.functions.values import first_match
-from meterloom.model import HUMIDITY, POWER, TEMPERATURE, Dimensions
 from meterloom.operators import ranking, sensors
 
 PEERS = {"t": TEMPERATURE, "h": HUMIDITY, "p": POWER}

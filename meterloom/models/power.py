@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterloom.domain import POWER, TEMPERATURE, Dimensions, Period
 from meterloom.functions.time import HOUR, instant, iso_weekday, routine_slot, within
-from meterloom.model import POWER, TEMPERATURE, Dimensions, Period
 from meterloom.operators import sensors
 from meterloom.operators.kernels import FLAT_SPAN
 

@@ -8,9 +8,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterloom.domain import Dimensions, Period
 from meterloom.execution import materialize
 from meterloom.functions.time import instant, within
-from meterloom.model import Dimensions, Period
 from meterloom.operators import ranking, sensors
 
 # The most rows that the dashboard tool shows.

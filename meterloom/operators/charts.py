@@ -7,8 +7,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterloom.domain import HUMIDITY, POWER, TEMPERATURE, Dimensions
 from meterloom.functions.time import HALF_HOUR, HOUR, MINUTE, bucket, seconds
-from meterloom.model import HUMIDITY, POWER, TEMPERATURE, Dimensions
 from meterloom.operators import rollups, sensors
 
 WIDE_COLUMNS = {"temperature": TEMPERATURE, "humidity": HUMIDITY, "power": POWER}

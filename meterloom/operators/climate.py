@@ -7,10 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterloom.domain import HUMIDITY, TEMPERATURE, Dimensions
 from meterloom.execution import materialize
 from meterloom.functions.time import HALF_HOUR, HOUR, MINUTE, bucket, day_of
 from meterloom.functions.values import first_match
-from meterloom.model import HUMIDITY, TEMPERATURE, Dimensions
 from meterloom.operators import ranking, sensors, series
 from meterloom.operators.joins import lookup, shuffled
 

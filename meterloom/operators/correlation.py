@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from meterloom.domain import TEMPERATURE, Dimensions
 from meterloom.execution import materialize
-from meterloom.model import TEMPERATURE, Dimensions
 from meterloom.operators import kernels, sensors
 from meterloom.operators.components import connected_components
 from meterloom.operators.joins import lookup

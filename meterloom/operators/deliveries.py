@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterloom.domain import STORABLE, Period
 from meterloom.execution import days_of, fits_broadcast, materialize
 from meterloom.functions.time import day_of, within
 from meterloom.functions.values import first_match
-from meterloom.model import STORABLE, Period
 from meterloom.operators.joins import lookup, shuffled
 
 READING_KEY = ("timestamp", "tag_id")

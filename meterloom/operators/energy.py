@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterloom.domain import POWER, Dimensions, lookback_start
 from meterloom.functions.time import (
     DAY,
     HALF_HOUR,
@@ -18,7 +19,6 @@ from meterloom.functions.time import (
     seconds,
 )
 from meterloom.functions.values import first_match, switch
-from meterloom.model import POWER, Dimensions, lookback_start
 from meterloom.operators import ranking, rollups, sensors, series
 
 # How long a power reading is taken to hold when no other follows it.

@@ -7,9 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterloom.domain import STORABLE, Period
 from meterloom.functions.time import day_of, month_of
 from meterloom.functions.values import is_finite
-from meterloom.model import STORABLE, Period
 from meterloom.operators.joins import lookup
 
 # 2^14 registers per sketch give distinct counts a standard error of 0.8%.

@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterloom.domain import Period
 from meterloom.execution import materialize
 from meterloom.functions.time import HOUR, MINUTE, day_of, seconds, within
 from meterloom.functions.values import first_match
-from meterloom.model import Period
 from meterloom.operators import kernels, ranking, series
 from meterloom.operators.deliveries import bounds_as_doubles
 from meterloom.operators.joins import lookup, shuffled

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterloom.domain import COUNTER_30MIN
 from meterloom.functions.time import day_of
 from meterloom.functions.values import first_match
-from meterloom.model import COUNTER_30MIN
 from meterloom.operators.joins import shuffled
 
 SERIES_KEY = ["rollup_name", "time_bucket", "building_id", "location_id", "series_id"]

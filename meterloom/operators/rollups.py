@@ -12,9 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterloom.functions.time import bucket, within
-from meterloom.functions.values import STATISTICS, statistics, switch
-from meterloom.model import (
+from meterloom.domain import (
     COUNTER_30MIN,
     STATISTICS_ROLLUPS,
     Dimensions,
@@ -22,6 +20,8 @@ from meterloom.model import (
     Rollup,
     lookback_start,
 )
+from meterloom.functions.time import bucket, within
+from meterloom.functions.values import STATISTICS, statistics, switch
 from meterloom.operators import sensors
 from meterloom.operators.sensors import PLACE
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterloom.domain import Dimensions
 from meterloom.functions.time import HOUR, bucket
 from meterloom.functions.values import is_finite
-from meterloom.model import Dimensions
 from meterloom.operators.joins import lookup
 
 TAG_PARENTS = ("building_id", "location_id", "measure_type_id")

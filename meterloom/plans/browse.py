@@ -7,8 +7,8 @@ from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterloom.domain import COUNTER_30MIN, HUMIDITY, TEMP_5MIN, TEMPERATURE, Period, Rollup
 from meterloom.functions.time import DAY, HOUR, within
-from meterloom.model import COUNTER_30MIN, HUMIDITY, TEMP_5MIN, TEMPERATURE, Period, Rollup
 from meterloom.operators import browse, rollups, sensors
 from meterloom.operators.browse import PAGE_ROWS, Filters
 from meterloom.plans.common import AS_OF

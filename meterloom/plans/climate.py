@@ -6,8 +6,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterloom.domain import HUMID_5MIN, HUMIDITY, TEMP_5MIN, TEMPERATURE
 from meterloom.functions.time import HOUR
-from meterloom.model import HUMID_5MIN, HUMIDITY, TEMP_5MIN, TEMPERATURE
 from meterloom.operators import charts, climate, correlation, rollups, sensors
 from meterloom.plans.common import AS_OF
 from meterloom.sources.exports import read_export, read_telemetry

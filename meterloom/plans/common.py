@@ -8,10 +8,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from meterloom.domain import Period
 from meterloom.execution import materialize, scratch_folder
 from meterloom.jobs.logger_files import LoaderSettings
 from meterloom.jobs.setup import bulk_load
-from meterloom.model import Period
 from meterloom.sources import decoding
 from meterloom.sources.exports import read_dimensions, read_telemetry
 from meterloom.store import Store

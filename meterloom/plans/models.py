@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterloom.model import LEVEL_MEASURES, POWER
+from meterloom.domain import LEVEL_MEASURES, POWER
 from meterloom.models import baselines, faults, load_shapes, power
 from meterloom.operators import sensors
 from meterloom.sources.exports import read_telemetry

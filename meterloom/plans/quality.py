@@ -6,8 +6,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterloom.domain import LEVEL_MEASURES, Period
 from meterloom.functions.time import DAY, HOUR
-from meterloom.model import LEVEL_MEASURES, Period
 from meterloom.operators import inventory, quality, sensors
 from meterloom.plans.common import AS_OF
 from meterloom.sources.exports import read_export, read_telemetry

@@ -6,11 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterloom.domain import Dimensions
 from meterloom.functions.values import STATISTICS
 from meterloom.jobs import refresh
 from meterloom.jobs.masters import reload_dimensions
 from meterloom.jobs.readings import load_readings
-from meterloom.model import Dimensions
 from meterloom.operators import rollup_changes
 from meterloom.operators.sensors import TAG_PARENTS
 from meterloom.plans.common import AS_OF, store_with_history

@@ -7,8 +7,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterloom.domain import HUMID_5MIN, POWER_1MIN, TEMP_1MIN, TEMP_5MIN
 from meterloom.functions.time import DAY, HOUR
-from meterloom.model import HUMID_5MIN, POWER_1MIN, TEMP_1MIN, TEMP_5MIN
 from meterloom.operators import rollups
 from meterloom.plans.common import AS_OF
 from meterloom.sources.exports import read_telemetry

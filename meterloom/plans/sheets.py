@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterloom.domain import SheetLayout
 from meterloom.execution import materialize, spread
 from meterloom.functions.cells import to_utc
-from meterloom.model import SheetLayout
 from meterloom.operators import deliveries
 from meterloom.operators.sheets import Sheets
 from meterloom.plans.common import open_store

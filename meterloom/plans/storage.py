@@ -8,11 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterloom.domain import STORABLE, Period
 from meterloom.execution import scratch_folder
 from meterloom.jobs.clustered import export_clustered, read_clustered_measurements
 from meterloom.jobs.readings import load_readings
 from meterloom.jobs.setup import bulk_load, create_store
-from meterloom.model import STORABLE, Period
 from meterloom.operators import deliveries, inventory
 from meterloom.plans.common import AS_OF, open_store, store_with_history
 from meterloom.sources.exports import read_export, read_telemetry

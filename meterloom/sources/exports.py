@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom import schemas
-from meterloom.model import Dimensions
+from meterloom.domain import Dimensions
 
 SCHEMAS = {
     "buildings": schemas.BUILDINGS,

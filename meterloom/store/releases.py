@@ -18,10 +18,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterloom.domain import Dimensions, Period
 from meterloom.execution import days_of, input_bytes
 from meterloom.filesystem import Folder
 from meterloom.functions.time import day_of, month_of, within
-from meterloom.model import Dimensions, Period
 from meterloom.store.tables import DIMENSIONS, Table
 
 Days = Collection[date]

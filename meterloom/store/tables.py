@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterloom import schemas
-from meterloom.model import COUNTER_30MIN, STATISTICS_ROLLUPS
+from meterloom.domain import COUNTER_30MIN, STATISTICS_ROLLUPS
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.model import Period
+from meterloom.domain import Period
 from meterloom.operators import rollups
 from meterloom.store import tables
 from meterloom.store.releases import Release

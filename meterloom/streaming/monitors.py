@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterloom.domain import HUMIDITY, POWER, TEMPERATURE
 from meterloom.execution import days_of, materialize
 from meterloom.functions.time import DAY, HALF_HOUR, MINUTE, bucket, day_of, duration_text
 from meterloom.functions.values import is_finite
-from meterloom.model import HUMIDITY, POWER, TEMPERATURE
 from meterloom.operators import climate, sensors, series
 from meterloom.operators.joins import lookup
 from meterloom.store import Draft, Release, tables

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterloom.domain import POWER_1MIN, TEMP_1MIN, Rollup
 from meterloom.execution import concurrently
 from meterloom.functions.time import HOUR, bucket
 from meterloom.jobs.readings import merge_readings, set_rejected_aside, upsert_accepted
 from meterloom.jobs.refresh import replace_counter_days
-from meterloom.model import POWER_1MIN, TEMP_1MIN, Rollup
 from meterloom.operators import deliveries, rollups
 from meterloom.store import Draft, tables
 from meterloom.streaming.sink import StoreSink

@@ -13,7 +13,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from meterloom.model import ENERGY, HUMIDITY, POWER, TEMPERATURE
+from meterloom.domain import ENERGY, HUMIDITY, POWER, TEMPERATURE
 from meterloom.sources.exports import SCHEMAS
 from tests.builders import MEASURE_IDS, arrow_table, at, tag
 

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterloom import schemas
-from meterloom.model import ENERGY, HUMIDITY, POWER, TEMPERATURE, Dimensions
+from meterloom.domain import ENERGY, HUMIDITY, POWER, TEMPERATURE, Dimensions
 
 MEASURE_IDS = {TEMPERATURE: 1, HUMIDITY: 2, POWER: 3, ENERGY: 4}
 

@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterloom import schemas
+from meterloom.domain import TEMPERATURE
 from meterloom.functions.time import DAY, HOUR
-from meterloom.model import TEMPERATURE
 from meterloom.operators import correlation, quality, ranking, series
 from meterloom.operators.components import connected_components
 from meterloom.operators.joins import lookup

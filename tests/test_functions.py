@@ -11,9 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from meterloom.domain import SheetLayout, lookback_start
 from meterloom.functions import cells, decimals
 from meterloom.functions.time import bucket, instant
-from meterloom.model import SheetLayout, lookback_start
 from tests.builders import at, frame
 
 CELL = "struct<kind: string, text: string>"

@@ -10,10 +10,10 @@ import pytest
 
 from meterloom import schemas
 from meterloom.cli import main
+from meterloom.domain import TEMPERATURE, SheetLayout
 from meterloom.jobs import masters
 from meterloom.jobs.logger_files import LoaderSettings, load_files, load_folder
 from meterloom.jobs.setup import bulk_load
-from meterloom.model import TEMPERATURE, SheetLayout
 from meterloom.plans.masters import master_tag_versions
 from meterloom.store import Store, tables, views
 from meterloom.streaming.inbox import watch_folder

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterloom import schemas
+from meterloom.domain import HUMIDITY, POWER, TEMPERATURE
 from meterloom.functions.time import instant
-from meterloom.model import HUMIDITY, POWER, TEMPERATURE
 from meterloom.models import baselines, faults, load_shapes, power
 from meterloom.operators import inventory
 from meterloom.plans import models, quality

@@ -8,11 +8,11 @@ from datetime import date, timedelta
 
 import pytest
 
+from meterloom.domain import ENERGY, TEMP_1MIN, TEMP_5MIN, TEMPERATURE
 from meterloom.jobs.masters import reload_dimensions
 from meterloom.jobs.readings import load_readings
 from meterloom.jobs.refresh import refresh_rollups
 from meterloom.jobs.setup import bulk_load
-from meterloom.model import ENERGY, TEMP_1MIN, TEMP_5MIN, TEMPERATURE
 from meterloom.operators import meter_days, rollups
 from meterloom.store import tables, views
 from tests.builders import at, delivery, dimensions, measurements, tag, tuples

@@ -12,11 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterloom import execution
+from meterloom.domain import POWER, Period
 from meterloom.jobs.clustered import export_clustered
 from meterloom.jobs.readings import load_readings
 from meterloom.jobs.refresh import refresh_rollups
 from meterloom.jobs.setup import bulk_load, create_store
-from meterloom.model import POWER, Period
 from meterloom.sources.exports import read_telemetry
 from meterloom.store import Store, tables, views
 from tests.builders import at, configured, delivery, dimensions, measurements, tag, tuples
