@@ -127,8 +127,8 @@ def _parser() -> argparse.ArgumentParser:
         add[command]("--storable-from", default=STORABLE.start, help="first valid day", **day)
         add[command]("--storable-until", default=STORABLE.end, help="first invalid day", **day)
         for field in fields(SheetLayout):
-            flag = f"--{field.name.replace('_', '-')}"
-            add[command](flag, type=type(field.default), default=field.default, help="%(default)s")
+            flag, default = f"--{field.name.replace('_', '-')}", field.default
+            add[command](flag, type=type(default), default=default, help=f"default: {default!r}")
     for command in (load_master, load, watch, refresh):
         add[command]("--as-of", help="day that the rollups look back from (default: today)", **day)
     add[load]("--reload", action="store_true", help="also load files that the ledger has")

@@ -8,7 +8,9 @@ two apart in three steps, all on hourly figures, of which a tag has at most 24 a
    location. What they explain happened in the room.
 3. Describe each day by what is left, and compare it with the sensor's other days.
 
-Medians and clipping keep the faults themselves from shaping what counts as normal.
+Medians and clipping keep the faults themselves from shaping what counts as normal. A sensor that
+has been faulty for most of its history does look normal; the checks in `operators.quality` need no
+sound history.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from meterloom.execution import materialize
 from meterloom.functions.time import HOUR, bucket, day_of, routine_slot
 from meterloom.functions.values import first_match
 from meterloom.operators import ranking, sensors
+from meterloom.operators.kernels import FLAT_SPAN
 
 PEERS = {"t": TEMPERATURE, "h": HUMIDITY, "p": POWER}
 SYMPTOMS = ("offset", "spike", "stuck", "drift")
@@ -71,6 +74,7 @@ def _departures(hourly: DataFrame) -> DataFrame:
     last_two = tag.orderBy("hour_start").rowsBetween(-1, 0)
     unchanged = F.min("low").over(last_two) == F.max("high").over(last_two)
     miss = F.abs(F.col("mean") - F.col("routine"))
+    miss = F.when(miss < FLAT_SPAN, 0.0).otherwise(miss)
     # A sensor that mostly hits its routine exactly has no median miss; the mean one stands in.
     scale = F.coalesce(F.nullifzero(F.median(miss).over(tag)), F.avg(miss).over(tag)) * MAD_TO_SIGMA
 

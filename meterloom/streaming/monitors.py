@@ -141,4 +141,5 @@ def keep_warm_and_humid(
 
 
 def _and_neighbours(days: set[date]) -> set[date]:
-    return {day + shift for day in days for shift in (-DAY, timedelta(0), DAY)}
+    ordinals = {day.toordinal() + shift for day in days for shift in (-1, 0, 1)}
+    return {date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()}

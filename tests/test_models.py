@@ -143,6 +143,25 @@ def test_planted_faults_rank_above_real_events(spark):
     assert sorted(suspects) == [(1, 5, "offset"), (3, 9, "stuck"), (4, 30, "spike")]
 
 
+def test_rounding_errors_are_no_fault(spark):
+    # The mean of three equal readings can differ from them in the last digit.
+    rows = [(MONDAY + timedelta(hours=hour), 1, 0.1) for hour in range(240)]
+    rows += [(row[0] + timedelta(minutes=m), 1, 0.1) for row in rows[:24] for m in (20, 40)]
+    readings, dims = frame(spark, schemas.MEASUREMENTS, rows), dimensions(spark, tag(1, POWER))
+    assert set(tuples(faults.fault_scores(readings, dims), "symptom")) == {("none",)}
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_every_sensor_day_of_odd_data_gets_a_finite_score(spark, awkward):
+    days = duckdb_over(awkward).sql(f"""
+        SELECT DISTINCT tag_id, timestamp::DATE
+        FROM {finite_readings(TEMPERATURE, HUMIDITY, POWER)} ORDER BY ALL""")
+    scores = models.sensor_fault_scores(spark, awkward)
+    rows = tuples(scores, "tag_id", "reading_date", "fault_score")
+    assert [row[:2] for row in rows] == days.fetchall()
+    assert all(0 <= row[2] < math.inf for row in rows)
+
+
 def test_only_the_sensor_that_drifts_is_blamed(spark):
     chance = np.random.default_rng(11)
     days = np.arange(40 * 24) / 24
