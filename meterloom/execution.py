@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,14 +24,15 @@ _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that every executor can reach, removed when the application ends."""
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="meterloom-"))
-        shared = context.getCheckpointDir()
+    """A new, empty folder that every executor can reach, removed when the application ends.
+
+    It lies in the session's checkpoint folder or, if there is none, in its warehouse.
+    """
+    shared = (
+        spark.conf.get(CHECKPOINT_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     folder = TemporaryFolder(spark, shared, f"meterloom-{label}")
     _made_in_scope.get([]).append(folder)
     return folder.location
@@ -57,10 +57,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result survives the loss of executors. Unlike a checkpoint, it also has a true size and
     lets each reader skip the columns it does not need.
     """
-    spark = rows.sparkSession
+    return _through_folder(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, and remove the scratch tables it made on the way."""
     folder = scratch_folder(spark, "rows")
+    with scratch_scope():
+        return _through_folder(compute(), folder)
+
+
+def _through_folder(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def days_of(rows: DataFrame, time_column: str) -> set[date]:

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.execution import fits_broadcast
+from meterloom.execution import fits_broadcast, shuffle_partitions
 
 SALTS = 16
+ROWS_PER_SALT = 128
+SALTS_PER_TASK = 4
 
 
 def lookup(
@@ -36,6 +38,28 @@ def lookup(
     return salted.join(copies.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, on: str, *, size: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to `groups`, a stored table with one row per key and its row count in `size`.
+
+    If the groups are too many to broadcast, the heavy ones are salted with `spread_by`, each in
+    proportion to its size. At most one key per shuffle partition counts as heavy. That bounds their
+    broadcast, and no other key can exceed one task's share of the rows.
+    """
+    if fits_broadcast(groups):
+        return rows.join(F.broadcast(groups), on, how)
+    tasks = shuffle_partitions(rows.sparkSession)
+    needed = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(SALTS_PER_TASK * tasks))
+    largest = groups.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), on).limit(tasks)
+    heavy = F.broadcast(largest.select(on, needed.alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(heavy, on, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = groups.join(heavy, on, "left").withColumn("_salt", every_salt).drop("_salts")
+    return salted.join(copies.hint("shuffle_hash"), [on, "_salt"], how).drop("_salt", "_salts")
+
+
 def shuffled(rows: DataFrame) -> DataFrame:
     """Mark one side of a join in which both sides grow with the data, so that neither is broadcast.
 
