@@ -1,33 +1,24 @@
 """Each sensor's normal level and spread, found by repeatedly discarding outliers.
 
-Most series fit in a task, where all passes over them cost one shuffle. A longer series is never
-gathered: each of its passes is a distributed aggregate.
+No series is ever gathered in one task: every pass is an aggregate over the tags still changing.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.execution import materialize
-from meterloom.operators import kernels
-from meterloom.operators.joins import lookup
+from meterloom.operators.joins import join_groups
 
-MAX_READINGS_PER_TASK = 1_000_000
-
-BASELINE = (
-    "tag_id bigint, rounds int, kept_count bigint, discarded_count bigint, mean_value double, "
-    "stddev_value double, min_value double, max_value double"
-)
+# A value exactly on the limit stays, whichever way the order of additions rounds the deviation.
+ROUNDING_MARGIN = 1 + 1e-9
 
 
 def clipped_baselines(
-    readings: DataFrame,
-    deviations: float = 3.0,
-    max_rounds: int = 10,
-    max_readings_per_task: int = MAX_READINGS_PER_TASK,
+    readings: DataFrame, deviations: float = 3.0, max_rounds: int = 10
 ) -> DataFrame:
     """Per tag, what remains of its finite `readings` after sigma clipping.
 
@@ -36,18 +27,31 @@ def clipped_baselines(
     """
     if deviations < 1:
         raise ValueError("with less than one deviation, a pass could discard every reading")
-    values = readings.select("tag_id", "timestamp", "value")
-    long_tags = materialize(_describe(values).where(F.col("kept_count") > max_readings_per_task))
-    short = (
-        lookup(values, long_tags.select("tag_id"), "tag_id", spread_by="timestamp", how="left_anti")
-        .select("tag_id", "value")
-        .groupBy("tag_id")
-        .applyInArrow(lambda rows: kernels.clip_series(deviations, max_rounds, rows), BASELINE)
+
+    def is_outlier(column: str) -> Column:
+        distance = F.abs(F.col(column) - F.col("mean_value"))
+        varies = F.col("min_value") < F.col("max_value")
+        return varies & (distance > deviations * ROUNDING_MARGIN * F.col("stddev_value"))
+
+    values = materialize(readings.select("tag_id", "timestamp", "value"))
+    state = materialize(_describe(values).withColumn("total", F.col("kept_count")))
+    unsettled = is_outlier("min_value") | is_outlier("max_value")
+    # What remains of a tag is all that lies between its extremes.
+    stays = F.col("value").between(F.col("min_value"), F.col("max_value")) & ~is_outlier("value")
+    results, rounds = [], 0
+    while rounds < max_rounds and not state.where(unsettled).isEmpty():
+        results.append(state.where(~unsettled).withColumn("rounds", F.lit(rounds)))
+        changing = state.where(unsettled)
+        judged = join_groups(values, changing, "tag_id", size="total", spread_by="timestamp")
+        state, rounds = materialize(_describe(judged.where(stays), "total")), rounds + 1
+    results.append(state.withColumn("rounds", F.lit(rounds)))
+    return reduce(DataFrame.unionByName, results).select(
+        "tag_id",
+        "rounds",
+        "kept_count",
+        (F.col("total") - F.col("kept_count")).alias("discarded_count"),
+        *(f"{statistic}_value" for statistic in ("mean", "stddev", "min", "max")),
     )
-    if long_tags.isEmpty():
-        return short
-    long = _clip_distributed(values, long_tags, deviations, max_rounds)
-    return short.unionByName(long.select(*short.columns))
 
 
 def _describe(values: DataFrame, *carried: str) -> DataFrame:
@@ -58,32 +62,3 @@ def _describe(values: DataFrame, *carried: str) -> DataFrame:
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
-
-
-def _clip_distributed(
-    values: DataFrame, described: DataFrame, deviations: float, max_rounds: int
-) -> DataFrame:
-    """Clip the `described` tags. What remains of a tag is all that lies between its extremes."""
-
-    def is_outlier(column: str):
-        distance = F.abs(F.col(column) - F.col("mean_value"))
-        varies = F.col("min_value") < F.col("max_value")
-        return varies & (distance > deviations * F.col("stddev_value"))
-
-    own = lookup(
-        values, described.select("tag_id"), "tag_id", spread_by="timestamp", how="left_semi"
-    )
-    own = materialize(own)
-    state = described.withColumn("total", F.col("kept_count"))
-    unsettled = is_outlier("min_value") | is_outlier("max_value")
-    results, rounds = [], 0
-    while rounds < max_rounds and not state.where(unsettled).isEmpty():
-        results.append(state.where(~unsettled).withColumn("rounds", F.lit(rounds)))
-        remaining = lookup(own, state.where(unsettled), "tag_id", spread_by="timestamp").where(
-            F.col("value").between(F.col("min_value"), F.col("max_value")) & ~is_outlier("value")
-        )
-        state, rounds = materialize(_describe(remaining, "total")), rounds + 1
-    results.append(state.withColumn("rounds", F.lit(rounds)))
-    return reduce(DataFrame.unionByName, results).withColumn(
-        "discarded_count", F.col("total") - F.col("kept_count")
-    )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from meterloom.domain import HUMIDITY, POWER, TEMPERATURE, Dimensions
 from meterloom.execution import materialize
-from meterloom.functions.time import HOUR, bucket, day_of, routine_slot
+from meterloom.functions.time import DAY, HOUR, bucket, day_of, routine_slot
 from meterloom.functions.values import first_match
 from meterloom.operators import ranking, sensors
 from meterloom.operators.kernels import FLAT_SPAN
@@ -125,8 +125,10 @@ def _with_expectation(peered: DataFrame) -> DataFrame:
     It is fitted to changes over a day. Fitted to levels, it would explain a slow drift away.
     """
     tag = Window.partitionBy("tag_id")
+    same_hour = Window.partitionBy("tag_id", F.hour("hour_start")).orderBy("hour_start")
+    a_day_later = F.col("hour_start") - F.lag("hour_start").over(same_hour) == F.lit(DAY)
     changes = {
-        f"d_{name}": F.col(name) - F.lag(name, 24).over(tag.orderBy("hour_start"))
+        f"d_{name}": F.when(a_day_later, F.col(name) - F.lag(name).over(same_hour))
         for name in (*PEERS, "mean")
     }
     ordinary = ~F.col("frozen") & (F.greatest(*map(F.abs, changes)) <= ORDINARY)

@@ -1,13 +1,12 @@
 """Typical daily power curves, found by k-means.
 
 MLlib's k-means draws its first centres per partition, so its grouping can change with the layout of
-the input even under a fixed seed. Here the first centres come from rows chosen by a hash of their
-key. Every iteration after that is one aggregate over all rows.
+the input even under a fixed seed. Here each row's luck is a hash of its key. Choosing the first
+centres and every iteration after that are aggregates over all rows.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +15,10 @@ from meterloom.functions.time import day_of
 from meterloom.operators import sensors
 
 HOURS = 24
-SEED_ROWS = 4096
-SEED_TRIALS = 10
-SEED_ITERATIONS = 15
-MAX_ITERATIONS = 100
+CANDIDATES_PER_CENTRE = 8
 
-# The clustering stands once no more than this share of rows would change cluster.
-SETTLED_SHARE = 0.002
+# The error of every row while there is no centre yet.
+FAR = 1e100
 
 Centres = dict[int, list[float]]
 
@@ -44,26 +40,21 @@ def daily_shapes(readings: DataFrame) -> DataFrame:
 def cluster_shapes(shapes: DataFrame, clusters: int = 4) -> DataFrame:
     """Add each shape's `cluster` and its Euclidean `distance` from that cluster's mean."""
     shapes = materialize(shapes)
-    key = ("tag_id", "reading_date")
-    seed_rows = shapes.orderBy(F.xxhash64(*key), *key).select("shape").take(SEED_ROWS)
-    if not seed_rows:
+    if shapes.isEmpty():
         return shapes.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
-    centres = _first_centres(np.array([row.shape for row in seed_rows]), clusters)
-    means, _ = _iterate(shapes, centres, centres)
-    for _ in range(MAX_ITERATIONS):
-        next_means, moved_share = _iterate(shapes, centres, means)
-        if moved_share <= SETTLED_SHARE:
-            break
-        centres, means = means, next_means
+    # Centres that come up a second time mean that no row moves any more.
+    tried = [_first_centres(shapes, clusters)]
+    while (means := _means_around(shapes, tried[-1])) not in tried:
+        tried.append(means)
 
-    assigned = shapes.withColumn("cluster", _nearest(centres))
+    assigned = shapes.withColumn("cluster", _nearest(tried[-1]))
     own_mean = F.coalesce(*(F.when(F.col("cluster") == c, _array(m)) for c, m in means.items()))
     return assigned.withColumn("distance", F.sqrt(_squared_distance(own_mean)))
 
 
 def _array(centre: list[float]) -> Column:
-    return F.lit(np.array(centre))
+    return F.expr(f"array({', '.join(f'{value!r}D' for value in centre)})")
 
 
 def _squared_distance(centre: Column) -> Column:
@@ -79,40 +70,34 @@ def _nearest(centres: Centres) -> Column:
     return F.array_min(F.array(*candidates))["cluster"]
 
 
-def _iterate(shapes: DataFrame, earlier: Centres, centres: Centres) -> tuple[Centres, float]:
-    """The means of the clusters around `centres`, and the share of rows that moved since `earlier`.
-
-    Means are rounded so that the order of additions cannot steer later iterations.
-    """
-    rows = (
-        shapes.withColumn("cluster", _nearest(centres))
-        .groupBy("cluster")
-        .agg(
-            F.array(*(F.expr(f"round(avg(shape[{h}]), 12)") for h in range(HOURS))).alias("mean"),
-            F.count_if(F.col("cluster") != _nearest(earlier)).alias("moved"),
-            F.count("*").alias("size"),
-        )
-        .collect()
-    )
-    moved_share = sum(row.moved for row in rows) / sum(row.size for row in rows)
-    return {row.cluster: row.mean for row in rows}, moved_share
+def _means_around(shapes: DataFrame, centres: Centres) -> Centres:
+    """The clusters' means, rounded so that the order of additions cannot steer later iterations."""
+    mean = F.array(*(F.expr(f"round(avg(shape[{hour}]), 10)") for hour in range(HOURS)))
+    clustered = shapes.withColumn("cluster", _nearest(centres))
+    return dict(clustered.groupBy("cluster").agg(mean).collect())
 
 
-def _first_centres(points: np.ndarray, clusters: int) -> Centres:
-    """The best of several k-means++ runs (Arthur and Vassilvitskii, 2007) on the seed rows."""
+def _first_centres(shapes: DataFrame, clusters: int) -> Centres:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) over all rows.
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres[None]) ** 2).sum(axis=2)
-
-    def trial(seed: int) -> np.ndarray:
-        random = np.random.default_rng(seed)
-        centres = random.choice(points, 1)
-        while len(centres) < clusters and (weights := distances(centres).min(axis=1)).any():
-            centres = np.vstack([centres, random.choice(points, p=weights / weights.sum())])
-        for _ in range(SEED_ITERATIONS):
-            nearest = distances(centres).argmin(axis=1)
-            centres = np.array([points[nearest == c].mean(axis=0) for c in np.unique(nearest)])
-        return centres
+    Candidates for each centre are drawn in proportion to their squared distance from the centres
+    so far, and the farthest row is one of them. The one that leaves the least error is taken.
+    """
+    key = ("tag_id", "reading_date")
 
-    best = min(map(trial, range(SEED_TRIALS)), key=lambda c: distances(c).min(axis=1).sum())
-    return dict(enumerate(best.tolist()))
+    def drawn(seed: int) -> Column:
+        luck = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 12) + 0.5) / 2.0**52
+        return F.min_by("shape", F.struct(-F.log(luck) / F.col("error"), *key))
+
+    centres: list[list[float]] = []
+    while len(centres) < clusters:
+        errors = [_squared_distance(_array(centre)) for centre in centres]
+        rows = shapes.withColumn("error", F.array_min(F.array(F.lit(FAR), *errors)))
+        seeds = range(len(centres), clusters * CANDIDATES_PER_CENTRE, clusters)
+        farthest = F.max_by("shape", F.struct("error", *key))
+        candidates = rows.where("error > 0").agg(*map(drawn, seeds), farthest).first()
+        if candidates[0] is None:
+            break
+        left = (F.avg(F.least("error", _squared_distance(_array(c)))) for c in candidates)
+        centres.append(min(zip(rows.agg(*(F.round(e, 10) for e in left)).first(), candidates))[1])
+    return dict(enumerate(centres))

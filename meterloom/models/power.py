@@ -14,8 +14,6 @@ from meterloom.operators.kernels import FLAT_SPAN
 
 HOURS_PER_WEEK = 168
 
-# Forecasts follow this many weeks of history; older hours only fill what those leave open.
-RECENT_WEEKS = 8
 # How many weeks of its own a weekday needs to count as much as the pattern of all like days.
 WEEKDAY_PRIOR = 8
 
@@ -72,8 +70,9 @@ def forecast(
     """Forecast each power tag's hourly mean from the whole hour `start` on, using no later reading.
 
     A forecast is the median load of its hour on like days (weekdays or weekends), moved towards the
-    median of its own weekday as evidence for that builds up. Medians shrug off sensor faults.
-    `actual` is what was measured, if anything, and `baseline` the tag's plain training mean.
+    median of its own weekday as evidence for that builds up. All earlier hours count, and medians
+    shrug off sensor faults. `actual` is what was measured, if anything, and `baseline` the tag's
+    plain training mean.
     """
     known = measurements.where(within("timestamp", Period(end=start + hours * HOUR)))
     hourly = sensors.hourly_means(sensors.finite_readings(known, dimensions, POWER), "tag_id")
@@ -83,14 +82,13 @@ def forecast(
     )
 
     time, is_past = F.col("hour_start"), F.col("hour_start") < instant(start)
-    is_recent = time >= instant(start - RECENT_WEEKS * HOURS_PER_WEEK * HOUR)
-    past, recent = F.when(is_past, F.col("actual")), F.when(is_past & is_recent, F.col("actual"))
+    past = F.when(is_past, F.col("actual"))
     tag = Window.partitionBy("tag_id")
     like_days = Window.partitionBy("tag_id", "slot")
     same_weekday = Window.partitionBy("tag_id", "slot", "weekday")
-    usual = F.coalesce(F.median(recent).over(like_days), F.median(past).over(like_days), "baseline")
-    weeks = F.count(recent).over(same_weekday)
-    departure = F.zeroifnull(F.median(recent).over(same_weekday) - F.col("usual"))
+    usual = F.coalesce(F.median(past).over(like_days), "baseline")
+    weeks = F.count(past).over(same_weekday)
+    departure = F.zeroifnull(F.median(past).over(same_weekday) - F.col("usual"))
     # One shuffle brings a tag's hourly means together, 24 a day, and all the windows share it.
     return (
         hourly.unionByName(wanted, allowMissingColumns=True)

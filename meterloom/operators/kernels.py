@@ -55,33 +55,6 @@ def find_spikes(
         yield labelled(recent[0][history - seen :], "tail")
 
 
-def clip_series(deviations: float, max_rounds: int, readings: pa.Table) -> pa.Table:
-    """Repeatedly discard one tag's outliers, and describe the values that remain."""
-    values = np.sort(readings["value"].to_numpy())
-    rounds = 0
-    while True:
-        # Measured from a middle value, equal readings have a deviation of exactly zero.
-        middle = values[len(values) // 2]
-        mean = middle + np.mean(values - middle)
-        spread = np.std(values - middle, ddof=1) if len(values) > 1 else None
-        outlying = np.abs(values - mean) > deviations * (spread or np.inf)
-        if rounds == max_rounds or not outlying.any():
-            break
-        values, rounds = values[~outlying], rounds + 1
-    return pa.table(
-        {
-            "tag_id": readings["tag_id"][:1],
-            "rounds": pa.array([rounds], pa.int32()),
-            "kept_count": [len(values)],
-            "discarded_count": [readings.num_rows - len(values)],
-            "mean_value": [mean],
-            "stddev_value": pa.array([spread], pa.float64()),
-            "min_value": values[:1],
-            "max_value": values[-1:],
-        }
-    )
-
-
 def _series_matrix(tile: pa.Table) -> np.ndarray:
     """One row per tag and one column per hour that any of them has, with NaN for missing hours."""
     hours, column = np.unique(pc.list_flatten(tile["hours"]).to_numpy(), return_inverse=True)

@@ -36,18 +36,45 @@ def hourly(spark, series: dict[int, list[float]]):
     return frame(spark, schemas.MEASUREMENTS, rows)
 
 
-def test_clipping_is_the_same_in_a_task_and_across_tasks(spark):
+def test_clipping_stops_when_settled_or_after_ten_passes(spark):
     noise = np.random.default_rng(8).normal(20, 1, 300).tolist()
     endless = noise + [10.0**n for n in range(3, 17)]
     readings = hourly(spark, {1: [5], 2: [0.1] * 50, 3: [0.1] * 50 + [9], 4: noise, 5: endless})
-    in_task = baselines.clipped_baselines(readings)
-    assert_same(baselines.clipped_baselines(readings, max_readings_per_task=0), in_task)
-    assert_same(baselines.clipped_baselines(readings, max_readings_per_task=50), in_task)
-    found = tuples(in_task, "tag_id", "rounds", "discarded_count", "stddev_value")
+    clipped = baselines.clipped_baselines(readings)
+    found = tuples(clipped, "tag_id", "rounds", "discarded_count", "stddev_value")
     assert found[:3] == [(1, 0, 0, None), (2, 0, 0, 0), (3, 1, 1, 0)]
     assert found[4][:3] == (5, 10, 10)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_values_exactly_three_deviations_out_stay_in_any_order(spark):
+    chance = np.random.default_rng(4)
+    levels = [(50, 3), (20.1, 0.3), (5000.7, 0.03)] * 20
+    series = {
+        tag_id: chance.permutation([level] * 17 + [level - step, level + step])
+        for tag_id, (level, step) in enumerate(levels)
+    }
+    series[99] = [50] * 17 + [47, 53.001]
+    clipped = baselines.clipped_baselines(hourly(spark, series)).where("discarded_count > 0")
+    assert tuples(clipped, "tag_id", "rounds", "discarded_count") == [(99, 2, 2)]
+
+
+def test_a_rare_shape_among_many_gets_its_own_cluster(spark):
+    usual, night = "if(h BETWEEN 8 AND 17, 1.7, 0.5)", "if(h < 6, 3.4, 0.2)"
+    noise = "pmod(xxhash64(id, h), 1000) / 1e5"
+    shape = f"transform(sequence(0, 23), h -> if(id % 2000 = 7, {night}, {usual}) + {noise})"
+    shapes = spark.range(60_000).selectExpr("id tag_id", "0 reading_date", f"{shape} shape")
+    sizes = load_shapes.cluster_shapes(shapes, 2).groupBy("cluster").count()
+    assert tuples(sizes, "count") == [(30,), (59_970,)]
+
+
+def test_one_recent_reading_does_not_override_a_long_history(spark):
+    weeks = [10] * 22 * 168 + [None] * 9 * 168 + [500]
+    start = MONDAY + timedelta(weeks=32)
+    week = power.forecast(hourly(spark, {1: weeks}), dimensions(spark, tag(1, POWER)), start)
+    assert set(tuples(week, "forecast")) == {(10,)}
+
+
 def test_load_shapes_form_tight_stable_clusters(spark, exports):
     rows = tuples(models.load_shape_clusters(spark, exports))
     expected = duckdb_over(exports).sql(f"""
@@ -67,8 +94,7 @@ def test_load_shapes_form_tight_stable_clusters(spark, exports):
     assert [row[3] for row in again] == cluster.tolist()
 
 
-def test_clusters_learn_from_rows_beyond_the_seed_rows(spark, monkeypatch):
-    monkeypatch.setattr(load_shapes, "SEED_ROWS", 5)
+def test_clustering_goes_on_until_no_row_moves(spark):
     days = np.random.default_rng(9).uniform(1, 2, (60, 24))
     shapes = load_shapes.daily_shapes(hourly(spark, {1: days.ravel().tolist()}))
     rows = load_shapes.cluster_shapes(shapes).collect()
