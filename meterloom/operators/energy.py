@@ -18,7 +18,7 @@ from meterloom.functions.time import (
     month_of,
     seconds,
 )
-from meterloom.functions.values import first_match, switch
+from meterloom.functions.values import switch
 from meterloom.operators import ranking, rollups, sensors, series
 
 # How long a power reading is taken to hold when no other follows it.
@@ -42,33 +42,48 @@ def consumption_steps(closings: DataFrame) -> DataFrame:
     )
 
 
-def reset_causes(closings: DataFrame) -> DataFrame:
+def reset_causes(closings: DataFrame, long_outage: timedelta = DAY) -> DataFrame:
     """Each fall of a meter's closing reading, with the readings around it and its likely `cause`.
 
-    "dip": the next closing is back where the meter was, so it never restarted, and
-    `consumption_steps` counts `value_before` once too often. "month_start": the first closing of a
-    month. "unconfirmed": nothing has followed yet. "replaced": any other lasting fall.
+    "dip": however long it stays low, the meter then gets back to where it was with a jump of at
+    least half the fall. It never restarted, and `consumption_steps` counts its reading once too
+    often. "unconfirmed": the fall happened somewhere in a `long_outage`, or nothing has followed
+    it yet. "month_start": the first closing of a month. "replaced": any other lasting fall.
     """
     history = rollups.meter_history()
-    cause = first_match(
-        {
-            "dip": F.col("value_next") >= F.col("value_before"),
-            "month_start": month_of("bucket_before") < month_of("half_hour_bucket"),
-            "unconfirmed": F.col("value_next").isNull(),
-        }
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    stretch = Window.partitionBy("tag_id", "stretch")
+    time, value, before = map(F.col, ("half_hour_bucket", "value", "value_before"))
+    after_outage = time - F.col("bucket_before") > F.lit(long_outage)
+    steps = closings.select(
+        "tag_id",
+        time,
+        "building_id",
+        F.lag(time).over(history).alias("bucket_before"),
+        F.lag("last_value").over(history).alias("value_before"),
+        F.col("last_value").alias("value"),
+        F.lead("last_value").over(history).alias("value_next"),
+    )
+
+    # A low stretch begins with a fall, unless the meter has not risen since its last one.
+    was_falling = F.last(F.when(before != value, before > value), ignorenulls=True).over(earlier)
+    begins = (before > value) & ~F.coalesce(was_falling, F.lit(False))
+    level = F.min_by(before, time).over(stretch)
+    jumped = ~after_outage & (2 * (value - before) >= F.col("level") - F.col("bottom"))
+    cause = (
+        F.when(F.min_by(jumped, F.when(value >= F.col("level"), time)).over(stretch), "dip")
+        .when(after_outage, "unconfirmed")
+        .when(month_of("bucket_before") < month_of(time), "month_start")
+        .when(F.col("value_next").isNull(), "unconfirmed")
+        .otherwise("replaced")
     )
     return (
-        closings.select(
-            "tag_id",
-            "half_hour_bucket",
-            "building_id",
-            F.lag("half_hour_bucket").over(history).alias("bucket_before"),
-            F.lag("last_value").over(history).alias("value_before"),
-            F.col("last_value").alias("value"),
-            F.lead("last_value").over(history).alias("value_next"),
-        )
-        .where(F.col("value_before") > F.col("value"))
-        .withColumn("cause", cause.otherwise("replaced"))
+        steps.withColumn("begins", begins)
+        .withColumn("stretch", F.count_if("begins").over(so_far))
+        .withColumns({"level": level, "bottom": F.min(value).over(stretch)})
+        .select(*steps.columns, cause.alias("cause"))
+        .where(before > value)
     )
 
 

@@ -35,16 +35,29 @@ ENERGY_MONTHLY_HIERARCHY = f"""
     GROUP BY month_start, ROLLUP (building_id, floor, location_id)"""
 
 COUNTER_RESET_CAUSES = f"""
-    WITH closings AS MATERIALIZED ({counter_sql()})
-    SELECT c.tag_id, c.half_hour_bucket, c.building_id, b.half_hour_bucket AS bucket_before,
-        b.last_value AS value_before, c.last_value AS value, n.last_value AS value_next,
-        CASE WHEN n.last_value >= b.last_value THEN 'dip'
-            WHEN b.half_hour_bucket < date_trunc('month', c.half_hour_bucket) THEN 'month_start'
-            WHEN n.tag_id IS NULL THEN 'unconfirmed' ELSE 'replaced' END AS cause
-    FROM closings c
-    ASOF JOIN closings b ON b.tag_id = c.tag_id AND c.half_hour_bucket > b.half_hour_bucket
-    ASOF LEFT JOIN closings n ON n.tag_id = c.tag_id AND c.half_hour_bucket < n.half_hour_bucket
-    WHERE c.monthly_reset"""
+    WITH steps AS MATERIALIZED (
+        SELECT tag_id, half_hour_bucket, building_id, lag(half_hour_bucket) OVER w AS bucket_before,
+            lag(c.last_value) OVER w AS value_before, c.last_value AS value,
+            lead(c.last_value) OVER w AS value_next
+        FROM ({counter_sql()}) c WINDOW w AS (PARTITION BY tag_id ORDER BY half_hour_bucket)),
+    beginnings AS (
+        SELECT tag_id, half_hour_bucket AS began, value_before AS level
+        FROM steps WHERE value != value_before
+        QUALIFY value < value_before AND NOT lag(value < value_before, 1, false) OVER (
+            PARTITION BY tag_id ORDER BY half_hour_bucket)),
+    stretches AS MATERIALIZED (
+        SELECT s.*, began, level, min(value) OVER (PARTITION BY s.tag_id, began) AS bottom,
+            half_hour_bucket > bucket_before + INTERVAL 1 DAY AS after_outage
+        FROM steps s ASOF JOIN beginnings b ON s.tag_id = b.tag_id AND half_hour_bucket >= began),
+    recoveries AS (
+        SELECT DISTINCT ON (tag_id, began) tag_id, began,
+            NOT after_outage AND 2 * (value - value_before) >= level - bottom AS jumped
+        FROM stretches WHERE value >= level ORDER BY half_hour_bucket)
+    SELECT tag_id, half_hour_bucket, building_id, bucket_before, value_before, value, value_next,
+        CASE WHEN jumped THEN 'dip' WHEN after_outage THEN 'unconfirmed'
+            WHEN bucket_before < date_trunc('month', half_hour_bucket) THEN 'month_start'
+            WHEN value_next IS NULL THEN 'unconfirmed' ELSE 'replaced' END AS cause
+    FROM stretches LEFT JOIN recoveries USING (tag_id, began) WHERE value < value_before"""
 
 PEAK_DEMAND_MONTHLY = f"""
     SELECT building_id, date_trunc('month', bucket)::DATE AS month_start,
