@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterloom.domain import STORABLE, Period, SheetLayout
 from meterloom.jobs import masters
-from meterloom.jobs.logger_files import LoaderSettings, load_folder, utc_now
+from meterloom.jobs.logger_files import Archive, LoaderSettings, load_folder, utc_now
 from meterloom.jobs.refresh import refresh_rollups
 from meterloom.jobs.setup import bulk_load, create_store
 from meterloom.operators.browse import PAGE_ROWS
@@ -34,8 +34,9 @@ def init(store: Store, options: argparse.Namespace) -> int:
 
 def load_master(store: Store, options: argparse.Namespace) -> int:
     """Take the dimensions from the newest valid master workbook in a folder."""
-    listing = folders.list_folder(store.spark, options.folder)
-    workbooks = listing.where(decoding.route(folders.absolute(options.folder)) == "workbook")
+    folder = folders.absolute(store.spark, options.folder)
+    listing = folders.list_folder(store.spark, folder)
+    workbooks = listing.where(decoding.route(folder) == "workbook")
     files = folders.with_content(workbooks).withColumn("site", F.lit(options.site))
     verdicts = masters.load_workbooks(store, files, utc_now())
     newest_first = verdicts.orderBy(F.desc("modified"), F.desc("path"))
@@ -59,6 +60,7 @@ def watch(store: Store, options: argparse.Namespace) -> int:
     """Load the waiting logger files, then each new one, until stopped."""
     _require_tags(store)
     sink = StoreSink(store, options.checkpoint, timedelta(seconds=options.poll_seconds))
+    sink = replace(sink, reclaim_after=options.reclaim_after)
     run_until_signalled(watch_folder(sink, _loader_settings(options)))
     return 0
 
@@ -81,9 +83,9 @@ def sql(store: Store, options: argparse.Namespace) -> int:
 
 
 def obsolete(store: Store, options: argparse.Namespace) -> int:
-    """List the data folders that recent releases no longer use. Nothing is removed."""
-    for folder in store.obsolete_folders(options.keep):
-        print(folder)
+    """List the data files that readers have not been shown for a while. Nothing is removed."""
+    for file in store.obsolete_files(options.grace):
+        print(file)
     return 0
 
 
@@ -104,7 +106,8 @@ def _as_of(options: argparse.Namespace) -> date:
 def _loader_settings(options: argparse.Namespace) -> LoaderSettings:
     layout = SheetLayout(**{f.name: getattr(options, f.name) for f in fields(SheetLayout)})
     storable = Period(options.storable_from, options.storable_until)
-    return LoaderSettings(options.inbox, layout, storable, options.as_of)
+    archive = options.archive and Archive(*options.archive)
+    return LoaderSettings(options.inbox, layout, storable, options.as_of, archive=archive)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -119,11 +122,14 @@ def _parser() -> argparse.ArgumentParser:
         add[command] = subparser.add_argument
 
     day = {"type": date.fromisoformat, "metavar": "DATE"}
+    hours = {"type": lambda text: timedelta(hours=float(text)), "metavar": "HOURS"}
+    two_folders = {"nargs": 2, "metavar": ("PROCESSED", "ERROR")}
     add[init]("--exports", help="folder of Parquet exports to fill the store from")
     add[load_master]("folder", help="folder with revisions of the master workbook")
     add[load_master]("--site", default="main", help="the site that the workbooks describe")
     for command in (load, watch):
         add[command]("inbox", help="folder or URI that loggers deliver to")
+        add[command]("--archive", help="folders to move recorded files to", **two_folders)
         add[command]("--storable-from", default=STORABLE.start, help="first valid day", **day)
         add[command]("--storable-until", default=STORABLE.end, help="first invalid day", **day)
         for field in fields(SheetLayout):
@@ -134,10 +140,11 @@ def _parser() -> argparse.ArgumentParser:
     add[load]("--reload", action="store_true", help="also load files that the ledger has")
     add[watch]("--checkpoint", required=True, help="shared folder for the stream's progress")
     add[watch]("--poll-seconds", type=float, default=5.0)
+    add[watch]("--reclaim-after", help="remove this run's files once unused so long", **hours)
     add[refresh]("--full", action="store_true", help="also recompute days that have not changed")
     add[sql]("query")
     add[sql]("--output", help="new folder for the whole result (default: print a page)")
-    add[obsolete]("--keep", type=int, default=100, help="releases that must stay readable")
+    add[obsolete]("--grace", default="24", help="longer than any query or job runs", **hours)
     return parser
 
 

@@ -51,25 +51,26 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, into a table in the scratch folder, and read them from there.
 
     The result survives the loss of executors. Unlike a checkpoint, it also has a true size and
-    lets each reader skip the columns it does not need.
+    lets each reader skip the columns it does not need. With `spark`, it passes to that session.
     """
-    return _through_folder(rows, scratch_folder(rows.sparkSession, "rows"))
+    spark = spark or rows.sparkSession
+    return _through_folder(spark, rows, scratch_folder(spark, "rows"))
 
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """`materialize` what `compute` returns, and remove the scratch tables it made on the way."""
     folder = scratch_folder(spark, "rows")
     with scratch_scope():
-        return _through_folder(compute(), folder)
+        return _through_folder(spark, compute(), folder)
 
 
-def _through_folder(rows: DataFrame, folder: str) -> DataFrame:
+def _through_folder(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -87,10 +88,13 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all sources behind `rows` together, unfiltered, are within the broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= limit
+    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

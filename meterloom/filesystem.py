@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -30,10 +32,9 @@ class Folder:
         """Names that match `pattern`, in ascending order."""
         return [self._name(status) for status in self._statuses(pattern)]
 
-    def last(self, pattern: str) -> str | None:
-        """The greatest name that matches `pattern`, if any does."""
-        statuses = self._statuses(pattern)
-        return self._name(statuses[-1]) if statuses else None
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes in each file that matches `pattern`, by the last part of its name."""
+        return {status.getPath().getName(): status.getLen() for status in self._statuses(pattern)}
 
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._resolve(name))) as stream:
@@ -55,6 +56,9 @@ class Folder:
                 raise FileExistsError(f"{self.path(name)} was written by someone else") from error
             raise
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._hadoop.Path(self.location))
+
     def move(self, name: str, new_name: str) -> None:
         target = self._resolve(new_name)
         self._fs.mkdirs(target.getParent())
@@ -71,6 +75,40 @@ class Folder:
         return status.getPath().toString().removeprefix(f"{self.location}/")
 
 
+class NewFolder:
+    """A folder that this run fills. It can remove what it was filled with, and nothing else."""
+
+    def __init__(self, parent: Folder, name: str) -> None:
+        if parent.exists(name):
+            raise FileExistsError(parent.path(name))
+        self._parent, self._name = parent, name
+        self._files: list[str] = []
+        self.filled_at = datetime.now(UTC)
+
+    @contextmanager
+    def filling(self) -> Iterator[str]:
+        """Yield the location for Spark to write Parquet to, and note the files that result."""
+        try:
+            yield self._parent.path(self._name)
+        finally:
+            at_any_depth = ",".join(f"{'*=*/' * depth}part-*" for depth in range(4))
+            self._files = self._parent.glob(f"{self._name}/{{{at_any_depth},_SUCCESS}}")
+            self.filled_at = datetime.now(UTC)
+
+    def keep_only(self, needed: Callable[[str], bool]) -> bool:
+        """Remove the files that are not `needed`, and folders left empty. True if files remain."""
+        system, resolve = self._parent._fs, self._parent._resolve
+        for name in [file for file in self._files if not needed(file)]:
+            system.delete(resolve(name), False)
+            while name != self._name:
+                name = name.rpartition("/")[0]
+                if not system.exists(resolve(name)) or system.listStatus(resolve(name)):
+                    break
+                system.delete(resolve(name), False)
+        self._files = list(filter(needed, self._files))
+        return bool(self._files)
+
+
 class TemporaryFolder(Folder):
     """A folder that is created here, under a new name, and lasts until the application ends."""
 

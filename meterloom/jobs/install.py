@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame
 
 from meterloom.domain import Dimensions
 from meterloom.jobs.logger_files import LoaderSettings, load_files
-from meterloom.jobs.setup import bulk_load, create_store
-from meterloom.store import views
+from meterloom.jobs.setup import bulk_load
+from meterloom.store import Store, dashboard_view
 
 
 def install(
-    location: str, dimensions: Dimensions, files: DataFrame, settings: LoaderSettings
+    store: Store, dimensions: Dimensions, files: DataFrame, settings: LoaderSettings
 ) -> DataFrame:
-    """Set up a store, load dimensions and raw logger files, refresh, and return the dashboard."""
-    store = create_store(files.sparkSession, location)
+    """Fill a new store from dimensions and raw logger files, refresh, and return its view."""
     bulk_load(store, dimensions=dimensions)
     load_files(store, files, replace(settings, refresh=True))
-    return views.register_dashboard(store.latest())
+    return store.spark.table(dashboard_view.name_of(store.latest()))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterloom.domain import Dimensions
 from meterloom.execution import concurrently, materialize
 from meterloom.functions.time import instant
-from meterloom.jobs.refresh import update_rollups
+from meterloom.jobs.refresh import publish_beside_loaders, update_rollups
 from meterloom.jobs.setup import write_dimensions
 from meterloom.operators import masters
 from meterloom.operators.joins import lookup
@@ -85,9 +85,10 @@ def site_dimensions(release: Release, site: str | None = None) -> Dimensions:
 
 def reload_dimensions(store: Store, dimensions: Dimensions, as_of: date) -> None:
     """Replace the dimensions that readings are checked and rolled up by, and the rollups too."""
-    with store.publish() as draft:
+    update = partial(update_rollups, as_of=as_of)
+    with publish_beside_loaders(store, update, tables.DIMENSIONS) as draft:
         write_dimensions(draft, dimensions)
-        update_rollups(draft, as_of)
+        update(draft)
 
 
 def activate_site(store: Store, site: str, as_of: date) -> None:

@@ -1,39 +1,72 @@
-"""Computing the five stored rollups, in full or only where their inputs changed."""
+"""Computing the five stored rollups, in full or only where their inputs changed.
+
+An upsert lists the readings it changed in `CHANGED_READINGS`, and only their buckets are computed
+again. A day that changed in any other way, or that the rollups lack, is computed as a whole.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterloom.domain import lookback_start
+from meterloom.domain import COUNTER_30MIN, STATISTICS_ROLLUPS, Rollup, lookback_start
 from meterloom.execution import concurrently, days_of, materialize
-from meterloom.operators import meter_days, rollups
-from meterloom.store import Draft, Store, Table, tables
+from meterloom.functions.time import bucket
+from meterloom.operators import meter_days, rollups, sensors
+from meterloom.operators.joins import lookup, sized
+from meterloom.store import Change, Draft, Release, Store, Table, tables, views
 
-# The note that records which folders of dimensions and measurements each rollup was built from.
+# The note that records which folders of dimensions and measurements each rollup was built from,
+# and whether it has yet to take in `CHANGED_READINGS`.
 BASIS_NOTE = "rollup_basis"
+DERIVED_TABLES = (*tables.ROLLUPS, tables.METER_DAYS, tables.CHANGED_READINGS)
+
+CATCH_UP_ATTEMPTS = 2
 
 RollupUpdate = Callable[[Draft, date], None]
 
 
+def note_changed_readings(draft: Draft, before: dict, change: Change) -> None:
+    """Record an upsert for the next refresh. `before` are the measurements' earlier folders."""
+    after, noted = draft.folders(tables.MEASUREMENTS), set()
+    for basis in draft.notes.get(BASIS_NOTE, {}).values():
+        for day in map(str, change.days):
+            if day in before and basis["days"].get(day) == before[day]:
+                basis["days"][day], basis["behind"] = after[day], True
+                noted.add(day)
+    if noted:
+        draft.append(tables.CHANGED_READINGS, change.rows)
+
+
 def update_statistics(draft: Draft, as_of: date) -> None:
-    """Update the four statistics rollups, with one scan of the days that changed."""
-    targets = list(tables.STATISTICS.values())
-    days = _clear_outdated_days(draft, "statistics", targets, as_of)
-    readings = draft.read(tables.MEASUREMENTS, days)
-    rows = rollups.statistics_rollups(readings, draft.dimensions(), as_of)
-    draft.replace_each(targets, rows, "rollup_name", days)
+    """Update the four statistics rollups, which share each scan of the readings."""
+    targets, dimensions = list(tables.STATISTICS.values()), draft.dimensions()
+    days, changed = _clear_outdated(draft, "statistics", targets, as_of)
+    if days:
+        rows = rollups.statistics_rollups(draft.read(tables.MEASUREMENTS, days), dimensions, as_of)
+        draft.replace_each(targets, rows, "rollup_name", days)
+    if changed is not None:
+        readings = pooled_with(draft, changed, STATISTICS_ROLLUPS)
+        rows = materialize(rollups.statistics_rollups(readings, dimensions, as_of))
+        shares = {table: rows.where(F.col("rollup_name") == table.name) for table in targets}
+        concurrently(draft.spark, *(partial(draft.upsert, *share) for share in shares.items()))
 
 
 def update_counter(draft: Draft, as_of: date) -> None:
-    """Update the energy rollup on the days that changed, and reset flags that follow from them."""
-    days = _clear_outdated_days(draft, "counter", [tables.COUNTER, tables.METER_DAYS], as_of)
-    readings = draft.read(tables.MEASUREMENTS, days)
-    closings = rollups.placed_closings(readings, draft.dimensions(), as_of)
-    replace_counter_days(draft, tables.COUNTER, tables.METER_DAYS, closings, days)
+    """Update the energy rollup where readings changed, and reset flags that follow from them."""
+    targets = (tables.COUNTER, tables.METER_DAYS)
+    days, changed = _clear_outdated(draft, "counter", targets, as_of)
+    closings_of = partial(rollups.placed_closings, dimensions=draft.dimensions(), as_of=as_of)
+    if days or draft.folders(tables.COUNTER) != draft.base.folders(tables.COUNTER):
+        _write_counter(draft, *targets, closings_of(draft.read(tables.MEASUREMENTS, days)), days)
+    if changed is not None:
+        update_meters(draft, *targets, changed, closings_of)
 
 
 def update_rollups(draft: Draft, as_of: date) -> None:
@@ -47,50 +80,119 @@ def refresh_rollups(
 ) -> None:
     """Publish rollups that cover the two years before `as_of` and all that is dated later.
 
-    Unless `full` is set, days that are still right are kept; the result is the same.
+    Unless `full` is set, rows that are still right are kept; the result is the same.
     """
-    with store.publish() as draft:
+    with publish_beside_loaders(store, partial(update, as_of=as_of)) as draft:
         if full:
             draft.notes.pop(BASIS_NOTE, None)
         update(draft, as_of)
 
 
-def _clear_outdated_days(
+def publish_beside_loaders(
+    store: Store, update: Callable[[Draft], None], replaced: Sequence[Table] = ()
+) -> AbstractContextManager[Draft]:
+    """`Store.publish` for a long job that writes the rollups and the `replaced` tables.
+
+    If a loader publishes first, the job's work is kept, and `update` redoes the days that the
+    loader changed. If the loader keeps winning, those days are left to its next batch.
+    """
+    attempts = count()
+
+    def catch_up(draft: Draft, refused: Draft) -> None:
+        draft.adopt(refused, (*DERIVED_TABLES, *replaced), [BASIS_NOTE])
+        same_master = all(draft.folders(t) == refused.folders(t) for t in tables.DIMENSIONS)
+        if next(attempts) < CATCH_UP_ATTEMPTS or not same_master:
+            update(draft)
+
+    return store.publish(catch_up)
+
+
+def pooled_with(release: Release, changed: DataFrame, kept: Sequence[Rollup]) -> DataFrame:
+    """The stored readings that share a row of the `kept` rollups with a `changed` reading."""
+    span = bucket("timestamp", rollups.common_width(kept)).alias("span")
+    tags = sensors.active_tags(release.dimensions(), *{rollup.measure for rollup in kept})
+    pool = list(sensors.TAG_PARENTS)
+    touched = lookup(changed, tags, "tag_id", spread_by="timestamp").select(*pool, span).distinct()
+    wanted = materialize(touched.join(sized(tags), pool).select("tag_id", "span"))
+    readings = views.measurements_near(release, wanted, "span").select("*", span)
+    return readings.join(sized(wanted), ["tag_id", "span"], "left_semi").drop("span")
+
+
+def update_meters(
+    draft: Draft,
+    counter: Table,
+    summary: Table,
+    changed: DataFrame,
+    closings_of: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Update a counter table for just the meters and days that have `changed` readings."""
+    meters = sensors.active_tags(draft.dimensions(), COUNTER_30MIN.measure)
+    touched = materialize(lookup(changed, meters, "tag_id", spread_by="timestamp", how="left_semi"))
+    if days := days_of(touched, "timestamp"):
+        meters = sized(touched.select("tag_id").distinct())
+        readings = views.measurements_near(draft, touched, "timestamp")
+        closings = closings_of(readings.join(meters, "tag_id", "left_semi"))
+        _write_counter(draft, counter, summary, closings, days, meters)
+
+
+def _clear_outdated(
     draft: Draft, name: str, targets: Sequence[Table], as_of: date
-) -> set[date]:
-    """Drop the days of `targets` that are no longer right, and return the days to compute.
+) -> tuple[set[date], DataFrame | None]:
+    """Drop the days of `targets` that are no longer right. Returns the days to compute, and the
+    readings that changed on the other days, if any may have.
 
-    Every bucket lies within one day, so a day stays right until its measurements are rewritten, it
+    Every bucket lies within one day, so a day stays right until its measurements are replaced, it
     leaves the lookback, or the dimensions are replaced.
     """
     first_day = lookback_start(as_of).isoformat()
     dimensions = [draft.folders(table) for table in tables.DIMENSIONS]
     inputs = {day: at for day, at in draft.folders(tables.MEASUREMENTS).items() if day >= first_day}
     bases = draft.notes.setdefault(BASIS_NOTE, {})
-    built = bases[name]["days"] if bases.get(name, {}).get("dimensions") == dimensions else {}
-    bases[name] = {"dimensions": dimensions, "days": inputs}
-
+    basis = bases.get(name, {})
+    built = basis["days"] if basis.get("dimensions") == dimensions else {}
     right = {date.fromisoformat(day) for day, at in inputs.items() if built.get(day) == at}
+    changed = None
+    if right and basis.get("behind"):
+        changed = draft.read(tables.CHANGED_READINGS).where(F.to_date("timestamp").isin(right))
+
+    bases[name] = {"dimensions": dimensions, "days": inputs}
+    caught_up = not any(other.get("behind") for other in list(bases.values()))
+    if caught_up and (listed := draft.folders(tables.CHANGED_READINGS)):
+        draft.drop_days(tables.CHANGED_READINGS, listed)
     for table in targets:
         draft.drop_days(table, draft.days(table) - right)
-    return set(map(date.fromisoformat, inputs)) - right
+    return set(map(date.fromisoformat, inputs)) - right, changed
 
 
-def replace_counter_days(
-    draft: Draft, counter: Table, summary: Table, closings: DataFrame, days: set[date]
+def _write_counter(
+    draft: Draft,
+    counter: Table,
+    summary: Table,
+    closings: DataFrame,
+    days: set[date],
+    meters: DataFrame | None = None,
 ) -> None:
-    """Make `closings` the given days of a counter table, and keep all its reset flags right.
+    """Make `closings` the given days of all meters, or of `meters`, and keep every flag right.
 
-    A later day is rewritten only if the first flag of some meter flips on it. `summary` is the
-    table of the counter's meter days.
+    A later day is touched only if the first flag of some meter flips on it. `summary` is the table
+    of the counter's meter days.
     """
+
+    def read(table: Table, days: set[date]) -> DataFrame:
+        rows = draft.read(table, days)
+        return rows if meters is None else rows.join(meters, "tag_id", "left_semi")
+
+    def write(table: Table, rows: DataFrame, days: set[date]) -> None:
+        if meters is None:
+            draft.replace(table, rows, days)
+        else:
+            draft.upsert(table, rows)
+
     other_days = draft.days(counter) - days
     if other_days:
         closings = materialize(closings) if days else closings
-        flipped = days_of(
-            meter_days.outdated(closings, draft.read(summary, other_days)), counter.time
-        )
-        closings = closings.unionByName(draft.read(counter, flipped).drop("monthly_reset"))
+        flipped = days_of(meter_days.outdated(closings, read(summary, other_days)), counter.time)
+        closings = closings.unionByName(read(counter, flipped).drop("monthly_reset"))
         days, other_days = days | flipped, other_days - flipped
-    draft.replace(counter, meter_days.flag_among(closings, draft.read(summary, other_days)), days)
-    draft.replace(summary, meter_days.summarise(draft.read(counter, days)), days)
+    write(counter, meter_days.flag_among(closings, read(summary, other_days)), days)
+    write(summary, meter_days.summarise(read(counter, days)), days)

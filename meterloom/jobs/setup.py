@@ -11,18 +11,27 @@ from meterloom.domain import STORABLE, Dimensions, Period
 from meterloom.execution import concurrently
 from meterloom.functions.time import within
 from meterloom.operators.deliveries import SOURCE
-from meterloom.store import Draft, Store, tables, views
+from meterloom.store import Draft, Store, dashboard_view, tables
 
 
-def create_store(spark: SparkSession, location: str) -> Store:
-    """Drop whatever the store at `location` held and set it up anew, with all tables empty."""
+def create_store(spark: SparkSession, location: str, view: str = dashboard_view.NAME) -> Store:
+    """Drop whatever the store at `location` held and set it up anew, with all tables empty.
+
+    The catalog gets a `view` of the dashboard, which from then on follows every refresh.
+    """
     store = Store(spark, location)
     with store.publish() as draft:
-        draft.reset([*tables.DIMENSIONS, tables.MEASUREMENTS, *tables.ROLLUPS])
-    views.register_dashboard(store.latest())
+        start_over(draft, view)
+    dashboard_view.create(store.latest())
     return store
 
 
+def start_over(draft: Draft, view: str) -> None:
+    draft.reset(tables.CORE)
+    if view != dashboard_view.NAME:
+        draft.notes[dashboard_view.NAME_NOTE] = view
+
+
 def write_dimensions(draft: Draft, dimensions: Dimensions) -> None:
     writes = (partial(draft.replace, t, getattr(dimensions, t.name)) for t in tables.DIMENSIONS)
     concurrently(draft.spark, *writes)

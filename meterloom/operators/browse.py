@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,15 @@ def matching(rows: DataFrame, filters: Filters | None) -> DataFrame:
     return rows
 
 
+def narrowed(dimensions: Dimensions, filters: Filters | None) -> Dimensions:
+    """The dimensions without the tags whose rollup rows `filters` would discard anyway."""
+    on_tags = {c: allowed for c, allowed in (filters or {}).items() if c in sensors.TAG_DESCRIPTION}
+    if not on_tags:
+        return dimensions
+    tags = matching(sensors.described_tags(dimensions), on_tags)
+    return replace(dimensions, tags=tags.select(*dimensions.tags.columns))
+
+
 def dashboard_page(
     dashboard_since: Callable[[date | None], DataFrame],
     period: Period,

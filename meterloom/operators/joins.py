@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.execution import fits_broadcast, shuffle_partitions
+from meterloom.execution import broadcast_limit, fits_broadcast, shuffle_partitions
 
 SALTS = 16
 ROWS_PER_SALT = 128
 SALTS_PER_TASK = 4
+BITMAP_ROW_BYTES = 32
 
 
 def lookup(
@@ -60,6 +61,25 @@ def join_groups(
     return salted.join(copies.hint("shuffle_hash"), [on, "_salt"], how).drop("_salt", "_salts")
 
 
+def possibly_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All `rows` whose integer `key` is in `wanted`, and few others, without shuffling them.
+
+    The keys are folded into a bitmap of no more words than the broadcast limit allows.
+    """
+    words = broadcast_limit(rows.sparkSession) // BITMAP_ROW_BYTES
+    if words < 1:
+        return rows
+    word, bit = F.pmod(F.shiftright(key, 6), F.lit(words)), F.expr(f"shiftleft(1L, {key} & 63)")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def sized(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join to be broadcast if its sources are within the limit, else not."""
+    return F.broadcast(rows) if fits_broadcast(rows) else shuffled(rows)
+
+
 def shuffled(rows: DataFrame) -> DataFrame:
     """Mark one side of a join in which both sides grow with the data, so that neither is broadcast.
 

@@ -48,10 +48,9 @@ def audit(measurements: DataFrame, tags: DataFrame) -> DataFrame:
 
 def gaps(measurements: DataFrame, factor: int = 3, shortest: timedelta = MINUTE) -> DataFrame:
     """Pauses longer than both `shortest` and `factor` times the tag's median interval."""
-    pauses, pause = series.pauses(measurements), F.col("pause")
-    usual = materialize(
-        ranking.middle_values(pauses, ["tag_id"], "pause").select("tag_id", "lower_median")
-    )
+    (pauses, counts), pause = series.pauses(measurements), F.col("pause")
+    medians = ranking.middle_values(counts, ["tag_id"], "pause", copies="copies")
+    usual = materialize(medians.select("tag_id", "lower_median"))
     return (
         lookup(pauses.where(pause > F.lit(shortest)), usual, "tag_id", spread_by="timestamp")
         .where(pause > F.col("lower_median") * factor)

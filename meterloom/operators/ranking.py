@@ -54,13 +54,16 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return counted.withColumnRenamed("running_total", "position").drop("group_total")
 
 
-def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def value_ranks(
+    rows: DataFrame, keys: Sequence[str], value: str, copies: str | None = None
+) -> DataFrame:
     """One row per group and distinct `value`, with its place in the group's ascending order.
 
     The copies of the value take the positions `first_rank` to `last_rank` out of `group_size`.
+    A row stands for one copy, or for as many as its column `copies` says.
     """
-    copies = rows.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    return running_total(copies, keys, [value], F.col("_copies")).select(
+    counted = rows.groupBy(*keys, value).agg(F.sum(copies or F.lit(1)).alias("_copies"))
+    return running_total(counted, keys, [value], F.col("_copies")).select(
         *keys,
         value,
         (F.col("running_total") - F.col("_copies") + 1).alias("first_rank"),
@@ -74,11 +77,13 @@ def holds_rank(rank: Column) -> Column:
     return rank.between(F.col("first_rank"), F.col("last_rank"))
 
 
-def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def middle_values(
+    rows: DataFrame, keys: Sequence[str], value: str, copies: str | None = None
+) -> DataFrame:
     """Each group's exact `lower_median` and `upper_median`, and its `group_size`."""
     lower, upper = F.expr("(group_size + 1) div 2"), F.expr("group_size div 2 + 1")
     return (
-        value_ranks(rows, keys, value)
+        value_ranks(rows, keys, value, copies)
         .where(holds_rank(lower) | holds_rank(upper))
         .groupBy(*keys, "group_size")
         .agg(F.min(value).alias("lower_median"), F.max(value).alias("upper_median"))

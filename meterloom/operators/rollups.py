@@ -6,6 +6,7 @@ through it. Names are attached to the result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
@@ -34,6 +35,11 @@ def in_lookback(measurements: DataFrame, as_of: date) -> DataFrame:
     return measurements.where(within("timestamp", Period(lookback_start(as_of))))
 
 
+def common_width(rollups: Sequence[Rollup]) -> timedelta:
+    """The shortest span that is made of whole buckets of each rollup."""
+    return timedelta.resolution * math.lcm(*(r.width // timedelta.resolution for r in rollups))
+
+
 def _with_time_bucket(
     readings: DataFrame, selector: str, widths: Mapping[object, timedelta]
 ) -> DataFrame:

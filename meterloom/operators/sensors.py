@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.domain import Dimensions
+from meterloom.execution import fits_broadcast, materialize
 from meterloom.functions.time import HOUR, bucket
 from meterloom.functions.values import is_finite
-from meterloom.operators.joins import lookup
+from meterloom.operators.joins import lookup, possibly_in
 
 TAG_PARENTS = ("building_id", "location_id", "measure_type_id")
 
@@ -44,9 +45,24 @@ def active_tags(dimensions: Dimensions, *measures: str) -> DataFrame:
     return tags.select("tag_id", *TAG_PARENTS, "measure_type_name")
 
 
+def with_bounds(dimensions: Dimensions, measure: str, low: float, high: float) -> DataFrame:
+    """All tags, with new bounds for those of one measure type, active or not."""
+    types = dimensions.measure_types.select("measure_type_id", "measure_type_name")
+    chosen = F.col("measure_type_name") == measure
+    bounds = {"min_value": low, "max_value": high}
+    return (
+        lookup(dimensions.tags, types, "measure_type_id", spread_by="tag_id", how="left")
+        .withColumns({c: F.when(chosen, new).otherwise(F.col(c)) for c, new in bounds.items()})
+        .select(*dimensions.tags.columns)
+    )
+
+
 def readings_of(measurements: DataFrame, tags: DataFrame) -> DataFrame:
-    """The readings of `tags`, with all columns of those."""
+    """The readings of `tags`, with all columns of those. Other readings are not shuffled."""
     readings = measurements.select("timestamp", "tag_id", "value")
+    # Once they are written out, the wanted tags have a size of their own, which may well fit.
+    if not fits_broadcast(tags) and not fits_broadcast(tags := materialize(tags)):
+        readings = possibly_in(readings, tags, "tag_id")
     return lookup(readings, tags, "tag_id", spread_by="timestamp")
 
 

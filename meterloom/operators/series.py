@@ -15,12 +15,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterloom.execution import input_bytes, materialize
-from meterloom.functions.time import DAY, HOUR, MINUTE, bucket
+from meterloom.functions.time import DAY, HOUR, MINUTE, day_of
+from meterloom.operators.joins import join_groups
 
 # All widths divide a day, so no slice crosses midnight.
 SLICE_WIDTHS = (HOUR, 10 * MINUTE, MINUTE)
 SLICE_BYTES = 256 * 1024**2
 
+SLICE_READINGS = 1_000_000
+UNCOUNTED_BELOW_BYTES = 16 * 1024**2
+DAY_MICROSECONDS = DAY // timedelta.resolution
+
 
 def slice_width(readings: DataFrame) -> timedelta:
     """The widest slice that suits one task even if the input were one month of a single series."""
@@ -30,30 +35,61 @@ def slice_width(readings: DataFrame) -> timedelta:
 
 
 def sliced(readings: DataFrame) -> tuple[DataFrame, WindowSpec]:
-    """The readings with a `slice_start`, and the window over one tag's slice in time order."""
-    rows = readings.withColumn("slice_start", bucket("timestamp", slice_width(readings)))
-    return rows, Window.partitionBy("tag_id", "slice_start").orderBy("timestamp")
+    """The readings with a `slice_start`, and the window over one tag's slice in time order.
+
+    A slice is a day. Only a tag with more than `SLICE_READINGS` on some day has its days divided,
+    as finely as its busiest day needs. A small input can hold no such tag, and is not counted.
+    """
+    start = midnight = day_of("timestamp").cast("timestamp_ntz")
+    rows = readings
+    if input_bytes(readings) >= UNCOUNTED_BELOW_BYTES:
+        dense = materialize(
+            readings.groupBy("tag_id", midnight)
+            .count()
+            .groupBy("tag_id")
+            .agg(F.ceil(F.max("count") / SLICE_READINGS), F.sum("count"))
+            .toDF("tag_id", "_parts", "_n")
+            .where("_parts > 1")
+        )
+        rows = join_groups(readings, dense, "tag_id", size="_n", spread_by="timestamp", how="left")
+        width = F.ceil(DAY_MICROSECONDS / F.coalesce("_parts", F.lit(1)))
+        elapsed = F.timestamp_diff("MICROSECOND", midnight, "timestamp")
+        start = F.col("timestamp") - F.lit(timedelta.resolution) * (elapsed % width)
+    in_slice = Window.partitionBy("tag_id", "slice_start").orderBy("timestamp")
+    return rows.select(*readings.columns, start.alias("slice_start")), in_slice
 
 
-def pauses(readings: DataFrame) -> DataFrame:
-    """Tag and timestamp of every reading but a tag's first, with the `pause` that led up to it."""
-    rows, in_slice = sliced(readings)
+def pauses(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tag and timestamp of every reading but a tag's first, with the `pause` that led up to it;
+    and, far smaller, the `copies` of each pause that a tag has.
+
+    Only those counts and the ends of slices are stored on the way.
+    """
+    rows, in_slice = sliced(readings.select("tag_id", "timestamp"))
 
     def pause(window: WindowSpec) -> Column:
         return F.col("timestamp") - F.lag("timestamp").over(window)
 
-    is_last = F.lead("timestamp").over(in_slice).isNull()
-    steps = materialize(
-        rows.select("tag_id", "timestamp", pause(in_slice).alias("pause"), is_last.alias("is_last"))
+    steps, is_first = rows.withColumn("pause", pause(in_slice)), F.col("pause").isNull()
+    at_end = is_first | F.lead("timestamp").over(in_slice).isNull()
+    summary = materialize(
+        steps.select("tag_id", F.when(at_end, F.col("timestamp")).alias("timestamp"), "pause")
+        .groupBy("tag_id", "timestamp", "pause")
+        .agg(F.count("*").alias("copies"))
     )
-    is_first = F.col("pause").isNull()
     between_slices = (
-        steps.where(is_first | F.col("is_last"))
+        summary.dropna(subset="timestamp")
         .withColumn("bridge", pause(Window.partitionBy("tag_id").orderBy("timestamp")))
         .where(is_first)
-        .select("tag_id", "timestamp", F.col("bridge").alias("pause"))
+        .withColumn("pause", F.col("bridge"))
     )
-    return steps.drop("is_last").unionByName(between_slices).dropna(subset="pause")
+
+    def with_bridges(within_slices: DataFrame, *columns: str) -> DataFrame:
+        both = within_slices.select(*columns).union(between_slices.select(*columns))
+        return both.dropna(subset="pause")
+
+    each = with_bridges(steps, "tag_id", "timestamp", "pause")
+    return each, with_bridges(summary, "tag_id", "pause", "copies")
 
 
 def _number_runs(rows: DataFrame, continues: Column, window: WindowSpec) -> DataFrame:

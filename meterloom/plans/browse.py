@@ -1,4 +1,7 @@
-"""Looking things up: tags, histories, current values and parts of the rollups."""
+"""Looking things up: tags, histories, current values and parts of the rollups.
+
+A plan that is given a `store` reads that, as it is, instead of the exports.
+"""
 
 from __future__ import annotations
 
@@ -9,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.domain import COUNTER_30MIN, HUMIDITY, TEMP_5MIN, TEMPERATURE, Period, Rollup
 from meterloom.functions.time import DAY, HOUR, within
+from meterloom.jobs.refresh import refresh_rollups
+from meterloom.jobs.setup import bulk_load
 from meterloom.operators import browse, rollups, sensors
 from meterloom.operators.browse import PAGE_ROWS, Filters
-from meterloom.plans.common import AS_OF
+from meterloom.plans.common import AS_OF, open_store
 from meterloom.sources.exports import read_dimensions, read_export, read_telemetry
+from meterloom.store import Store, drill_down, tables, views
 
 AIR_SENSORS = MappingProxyType({"measure_type_name": (TEMPERATURE, HUMIDITY, "CO2")})
 FIRST_FLOOR = MappingProxyType({"floor": ("1F",)})
@@ -36,9 +42,18 @@ def dashboard_page(
     period: Period = Period(end=AS_OF),
     filters: Filters | None = None,
     limit: int = PAGE_ROWS,
+    store: Store | None = None,
 ) -> DataFrame:
     """As many of the newest dashboard rows as the dashboard tool shows."""
+    if store:
+        release = store.latest()
+
+        def stored_since(day: date | None) -> DataFrame:
+            return views.dashboard(release, Period(day or period.start, period.end))
+
+        return browse.dashboard_page(stored_since, period, filters, limit)
     measurements, dimensions = read_telemetry(spark, folder)
+    dimensions = browse.narrowed(dimensions, filters)
 
     def dashboard_since(day: date | None) -> DataFrame:
         readings = measurements.where(within("timestamp", Period(day)))
@@ -54,9 +69,14 @@ def tag_history(
     tag_code: str = "CH00000001",
     period: Period = Period(date(2026, 2, 1), date(2026, 3, 1)),
     limit: int = PAGE_ROWS,
+    store: Store | None = None,
 ) -> DataFrame:
     """A page of one sensor's raw readings, newest first."""
-    measurements, tags = (read_export(spark, folder, name) for name in ("measurements", "tags"))
+    if store:
+        release = store.latest()
+        measurements, tags = views.measurements(release, period), release.read(tables.TAGS)
+    else:
+        measurements, tags = (read_export(spark, folder, name) for name in ("measurements", "tags"))
     return browse.tag_history(measurements, tags, tag_code, period, limit)
 
 
@@ -68,9 +88,14 @@ def rollup_slice(
     as_of: date = AS_OF,
     period: Period = Period(AS_OF - 14 * DAY, AS_OF),
     filters: Filters = FIRST_FLOOR,
+    store: Store | None = None,
 ) -> DataFrame:
     """All rows of one rollup for a period and a choice of places or types, newest first."""
+    if store:
+        stored = store.latest().read_period(tables.BY_NAME[rollup.name], period)
+        return browse.rollup_slice(stored, period, filters)
     measurements, dimensions = read_telemetry(spark, folder)
+    dimensions = browse.narrowed(dimensions, filters)
     # Spark cannot turn a condition on buckets into one on timestamps that the scan could use.
     needed = Period(period.start, period.end and period.end + DAY)
     readings = measurements.where(within("timestamp", needed))
@@ -81,6 +106,23 @@ def rollup_slice(
     return browse.rollup_slice(rows, period, filters)
 
 
+def drill_down_peaks(
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: date = AS_OF,
+    period: Period = Period(AS_OF - 14 * DAY, AS_OF),
+    filters: Filters | None = None,
+    store: Store | None = None,
+) -> DataFrame:
+    """The raw readings around each floor's peaks of temperature, humidity and power."""
+    if not store:
+        store = open_store(spark, None)
+        bulk_load(store, *read_telemetry(spark, folder))
+        refresh_rollups(store, as_of)
+    return drill_down.readings_around_peaks(store.latest(), period, filters)
+
+
 def latest_readings(
     spark: SparkSession,
     folder: str,

@@ -1,7 +1,7 @@
 """DuckDB statements of the plans in `browse`."""
 
 from meterloom.plans import rollups_sql
-from meterloom.plans.common_sql import enriched
+from meterloom.plans.common_sql import enriched, floored, rollup_input
 
 ENRICH_MEASUREMENTS = f"SELECT * FROM {enriched()}"
 
@@ -50,3 +50,19 @@ LATEST_READINGS = """
     FROM tags
     LEFT JOIN (FROM measurements WHERE timestamp <= TIMESTAMP '2026-03-02') USING (tag_id)
     GROUP BY ALL"""
+
+DRILL_DOWN_PEAKS = f"""
+    WITH readings AS MATERIALIZED (
+        SELECT *, {floored("timestamp", "width")} AS time_bucket
+        FROM {rollup_input()} JOIN (VALUES
+            ('temp_5min', '温度', 300), ('humid_5min', '湿度', 300), ('power_1min', '電力', 60)
+        ) r(rollup_name, measure_type_name, width) USING (measure_type_name)),
+    peaks AS (
+        SELECT DISTINCT ON (rollup_name, building_id, floor) * FROM readings
+        WHERE time_bucket >= TIMESTAMP '2026-02-16' AND time_bucket < TIMESTAMP '2026-03-02'
+        ORDER BY value DESC, time_bucket DESC, location_id, measure_type_id)
+    SELECT p.rollup_name, building_id, p.floor, location_id, p.time_bucket, p.value AS peak_value,
+        r.tag_id, r.timestamp, r.value, r.time_bucket = p.time_bucket AS in_bucket
+    FROM peaks p JOIN readings r USING (building_id, location_id, measure_type_id)
+    WHERE r.timestamp >= p.time_bucket - INTERVAL 1 HOUR
+        AND r.timestamp < p.time_bucket + INTERVAL 1 HOUR"""

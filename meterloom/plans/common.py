@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from meterloom.domain import Period
 from meterloom.execution import materialize, scratch_folder
 from meterloom.jobs.logger_files import LoaderSettings
-from meterloom.jobs.setup import bulk_load
+from meterloom.jobs.setup import bulk_load, create_store
 from meterloom.sources import decoding
 from meterloom.sources.exports import read_dimensions, read_telemetry
 from meterloom.store import Store
@@ -31,6 +32,13 @@ def open_store(spark: SparkSession, location: str | None) -> Store:
     return Store(spark, location or scratch_folder(spark, "store"))
 
 
+def new_store(spark: SparkSession, location: str | None) -> Store:
+    """An empty store with its dashboard view. A passing one must not take the usual view's name."""
+    if location:
+        return create_store(spark, location)
+    return create_store(spark, scratch_folder(spark, "store"), f"bi_dashboard_{uuid4().hex[:12]}")
+
+
 def store_with_dimensions(spark: SparkSession, folder: str, location: str | None) -> Store:
     store = open_store(spark, location)
     bulk_load(store, dimensions=read_dimensions(spark, folder))

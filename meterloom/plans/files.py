@@ -9,13 +9,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.execution import concurrently, materialize, scratch_folder
+from meterloom.execution import concurrently, materialize
 from meterloom.jobs.install import install
-from meterloom.jobs.logger_files import DELIVERY_KEY, DeliveryLog, LoaderSettings, load_files
+from meterloom.jobs.logger_files import (
+    DELIVERY_KEY,
+    DeliveryLog,
+    LoaderSettings,
+    ledger_with_kept,
+    load_files,
+)
 from meterloom.plans.common import (
     INBOX,
     LOADER,
     RUN_TIME,
+    new_store,
     open_store,
     readable_rows,
     store_with_dimensions,
@@ -93,8 +100,8 @@ def files_to_dashboard(
     location: str | None = None,
 ) -> DataFrame:
     """Build a new installation from dimensions and raw files alone, and return its dashboard."""
-    location = location or scratch_folder(spark, "store")
-    return install(location, read_dimensions(spark, folder), _files(spark, folder), settings)
+    store = new_store(spark, location)
+    return install(store, read_dimensions(spark, folder), _files(spark, folder), settings)
 
 
 def watch_inbox(
@@ -124,14 +131,5 @@ def resume_inbox_after_stop(
     """
     store = store_with_dimensions(spark, folder, location)
     replay(_files(spark, folder), partial(watch_listing, settings=settings), store, "path")
-    kept = (
-        store.read(tables.MEASUREMENTS)
-        .groupBy(*(F.col(f"source_{column}").alias(column) for column in DELIVERY_KEY))
-        .agg(F.count("*").alias("readings_kept"))
-    )
-    return (
-        store.read(tables.LEDGER)
-        .join(kept, list(DELIVERY_KEY), "left")
-        .fillna(0, ["readings_kept"])
-        .select("path", "status", "readings_accepted", "readings_kept")
-    )
+    ledger = ledger_with_kept(store.latest())
+    return ledger.select("path", "status", "readings_accepted", "readings_kept")

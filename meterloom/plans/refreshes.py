@@ -45,7 +45,7 @@ def refresh_rollups(
 def late_data_stats(
     spark: SparkSession, folder: str, *, as_of: date = AS_OF, location: str | None = None
 ) -> DataFrame:
-    """The four stored statistics rollups after late readings have updated the days they touch."""
+    """The four stored statistics rollups after late readings have updated their buckets."""
     store = _refreshed_store(spark, folder, as_of, location, refresh.update_statistics)
     load_readings(store, read_export(spark, folder, "incoming_readings"))
     refresh.refresh_rollups(store, as_of, update=refresh.update_statistics)

@@ -12,7 +12,7 @@ from meterloom.functions.time import DAY, HOUR
 from meterloom.operators import rollups
 from meterloom.plans.common import AS_OF
 from meterloom.sources.exports import read_telemetry
-from meterloom.store.views import DASHBOARD_VIEW
+from meterloom.store import dashboard_view
 
 
 def temp_1min(spark: SparkSession, folder: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -54,5 +54,5 @@ def bucket_stats(
 def bi_dashboard(spark: SparkSession, folder: str, *, as_of: date = AS_OF) -> DataFrame:
     """All five rollups in the one shape that dashboards read, also registered as a SQL view."""
     stacked = rollups.dashboard_from_readings(*read_telemetry(spark, folder), as_of)
-    stacked.createOrReplaceTempView(DASHBOARD_VIEW)
-    return spark.table(DASHBOARD_VIEW)
+    stacked.createOrReplaceTempView(dashboard_view.NAME)
+    return spark.table(dashboard_view.NAME)

@@ -12,18 +12,18 @@ from meterloom.domain import STORABLE, Period
 from meterloom.execution import scratch_folder
 from meterloom.jobs.clustered import export_clustered, read_clustered_measurements
 from meterloom.jobs.readings import load_readings
-from meterloom.jobs.setup import bulk_load, create_store
+from meterloom.jobs.setup import bulk_load
 from meterloom.operators import deliveries, inventory
-from meterloom.plans.common import AS_OF, open_store, store_with_history
+from meterloom.plans.common import AS_OF, new_store, open_store, store_with_history
 from meterloom.sources.exports import read_export, read_telemetry
-from meterloom.store import Release, tables, views
+from meterloom.store import Release, dashboard_view, tables, views
 
 
 def _row_counts(release: Release, name: str) -> DataFrame:
     """The number of rows, as the column `name`, in each table, rollup and view of a release."""
     kinds = {"table": (*tables.DIMENSIONS, tables.MEASUREMENTS), "rollup": tables.ROLLUPS}
     objects = [(t.name, kind, release.read(t)) for kind, group in kinds.items() for t in group]
-    objects += [(views.DASHBOARD_VIEW, "view", views.register_dashboard(release))]
+    objects += [(dashboard_view.NAME, "view", release.spark.table(dashboard_view.name_of(release)))]
     counts = (
         rows.agg(F.lit(title), F.lit(kind), F.count("*")).toDF("object_name", "object_kind", name)
         for title, kind, rows in objects
@@ -36,7 +36,7 @@ def init_store(spark: SparkSession, folder: str, *, location: str | None = None)
 
     Rollups and dashboard stay empty until the first refresh.
     """
-    store = create_store(spark, location or scratch_folder(spark, "store"))
+    store = new_store(spark, location)
     empty = _row_counts(store.latest(), "rows_after_init")
     bulk_load(store, *read_telemetry(spark, folder))
     loaded = _row_counts(store.latest(), "rows_after_load")

@@ -3,16 +3,16 @@
 Spark's `binaryFile` source does not fit an inbox. It never shows empty files or names that start
 with "_" or ".", so they would be missing from the ledger, and as a stream it overlooks a file that
 is delivered again under its old name. Here only names and times are listed centrally; the bytes
-are fetched by the executors. Folders are paths or URIs that `pyarrow.fs` understands.
+are fetched by the executors. A folder is resolved as Hadoop does, and opened with `pyarrow.fs`.
 
 The module is sent to the executors with each task and must not import the rest of the package.
 """
 
 from __future__ import annotations
 
-import os
 import sys
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -27,60 +27,111 @@ LISTING = "path string, modified timestamp_ntz"
 
 # A file is left alone until it has not changed for this long, as it may still be being written.
 SETTLE_TIME = timedelta(seconds=2)
-MAX_FILES_PER_BATCH = 100_000
+MAX_FILES_PER_BATCH = 10_000
 TASKS_PER_CORE = 2
 
 Entry = tuple[str, datetime]
 
 
-def absolute(folder: str) -> str:
-    """The folder as it appears at the start of its files' paths."""
-    return folder.rstrip("/") if "://" in folder else os.path.abspath(folder)
+def absolute(spark: SparkSession, folder: str) -> str:
+    """The folder as it appears at the start of its files' paths. A local one has no scheme."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(folder))
+    system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system.makeQualified(path).toString().removeprefix("file:")
 
 
-def _entries(folder: str, settle_time: timedelta | None) -> list[Entry]:
-    """Path and UTC time of each file directly in `folder`, oldest first."""
+def _utc(info: fs.FileInfo) -> datetime:
+    return datetime(1970, 1, 1) + timedelta(microseconds=info.mtime_ns // 1000)
+
+
+def _settled_files(folder: str, settle_time: timedelta) -> list[tuple[str, datetime, int]]:
+    """Path, UTC time and size of each file directly in `folder`, oldest first."""
     system, base = fs.FileSystem.from_uri(folder)
     now = datetime.now(timezone.utc)
-    entries = [
-        (f"{folder}/{info.base_name}", info.mtime.replace(tzinfo=None))
+    files = [
+        (f"{folder}/{info.base_name}", _utc(info), info.size)
         for info in system.get_file_info(fs.FileSelector(base))
-        if info.is_file and (settle_time is None or abs(now - info.mtime) >= settle_time)
+        if info.is_file and abs(now - info.mtime) >= settle_time
     ]
-    return sorted(entries, key=lambda entry: entry[::-1])
+    return sorted(files, key=lambda file: (file[1], file[0]))
+
+
+def list_folder(
+    spark: SparkSession, folder: str, settle_time: timedelta = SETTLE_TIME
+) -> DataFrame:
+    """The files that have not changed within `settle_time`, with their `size_bytes`."""
+    fields = {"path": pa.string(), "modified": pa.timestamp("us"), "size_bytes": pa.int64()}
+    files = pa.array(_settled_files(absolute(spark, folder), settle_time), pa.struct(fields))
+    return spark.createDataFrame(pa.Table.from_struct_array(files), f"{LISTING}, size_bytes bigint")
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    schema = pa.schema([("path", pa.string()), ("modified", pa.timestamp("us"))])
-    entries = pa.array(_entries(absolute(folder), None), pa.struct(schema))
-    return spark.createDataFrame(pa.Table.from_struct_array(entries), LISTING)
+class _Folders(dict):
+    """The file system and inner path of each folder that a task has looked at."""
+
+    def __missing__(self, folder: str) -> tuple[fs.FileSystem, str]:
+        system, base = self[folder] = fs.FileSystem.from_uri(folder)
+        if system.get_file_info(base).type != fs.FileType.Directory:
+            raise FileNotFoundError(f"this executor cannot see the folder {folder}")
+        return system, base
+
+    def locate(self, path: str) -> tuple[fs.FileSystem, str]:
+        folder, _, name = path.rpartition("/")
+        system, base = self[folder]
+        return system, f"{base}/{name}"
 
 
 def _fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    systems: dict[str, tuple[fs.FileSystem, str]] = {}
+    folders = _Folders()
     for batch in batches:
         for index, path in enumerate(batch["path"].to_pylist()):
-            folder, _, name = path.rpartition("/")
-            if folder not in systems:
-                systems[folder] = fs.FileSystem.from_uri(folder)
-            system, base = systems[folder]
+            system, inner = folders.locate(path)
             try:
-                with system.open_input_file(f"{base}/{name}") as file:
-                    content = pa.array([file.read()], pa.binary())
-            except FileNotFoundError:
-                continue
-            yield batch.slice(index, 1).append_column("content", content)
+                with system.open_input_file(inner) as file:
+                    content, error = file.read(), None
+            except OSError as failure:
+                content, error = b"", f"the file cannot be opened: {failure}"
+            row = batch.slice(index, 1).append_column("content", pa.array([content], pa.binary()))
+            yield row.append_column("open_error", pa.array([error], pa.string()))
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    tasks = files.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE
+    return files.repartition(tasks, "path")
 
 
 def with_content(listing: DataFrame) -> DataFrame:
-    """Add each file's bytes. A file that was taken away since it was listed gives no row."""
-    tasks = listing.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE
-    spread = listing.select("path", "modified").repartition(tasks, "path")
-    return spread.mapInArrow(_fetch, f"{LISTING}, content binary")
+    """Add each file's bytes. One that is gone, locked or forbidden is empty, with `open_error`."""
+    files = _spread(listing.select("path", "modified"))
+    return files.mapInArrow(_fetch, f"{LISTING}, content binary, open_error string")
+
+
+def _move(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folders = _Folders()
+    for batch in batches:
+        for file in batch.to_pylist():
+            (system, source), (_, target) = map(folders.locate, (file["path"], file["target"]))
+            present, taken = system.get_file_info([source, target])
+            if present.is_file and _utc(present) == file["modified"] and not taken.is_file:
+                with suppress(PermissionError):
+                    system.move(source, target)
+        yield batch
+
+
+def move_files(moves: DataFrame) -> None:
+    """Move each `path` to its `target`, in an existing folder on the same file system.
+
+    Nothing is overwritten. A file also stays if it is locked or has changed since `modified`, so
+    a repeated task cannot take a newer delivery for the one it moved before.
+    """
+    moves = _spread(moves.select("path", "modified", "target"))
+    moves.mapInArrow(_move, moves.schema).write.format("noop").mode("append").save()
 
 
 class _Arrivals(SimpleDataSourceStreamReader):
-    """Offers each delivery once per run. After a restart all are offered again."""
+    """Offers each delivery once per run. After a restart, those still present are offered again.
+
+    An offset names the files of the batch that it ends, so a replayed batch holds the same ones.
+    """
 
     def __init__(self, options: dict[str, str]) -> None:
         self._folder = options["folder"]
@@ -89,16 +140,17 @@ class _Arrivals(SimpleDataSourceStreamReader):
         self._offered: set[Entry] = set()
 
     def initialOffset(self) -> dict:
-        return {"batch": 0}
+        return {"batch": 0, "files": []}
 
     def read(self, start: dict) -> tuple[Iterator[Entry], dict]:
-        present = _entries(self._folder, self._settle_time)
+        present = [file[:2] for file in _settled_files(self._folder, self._settle_time)]
         fresh = [entry for entry in present if entry not in self._offered][: self._max_files]
         self._offered = self._offered.intersection(present).union(fresh)
-        return iter(fresh), {"batch": start["batch"] + bool(fresh)}
+        files = [[path, modified.isoformat()] for path, modified in fresh]
+        return iter(fresh), {"batch": start["batch"] + 1, "files": files} if fresh else start
 
     def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[Entry]:
-        return iter(_entries(self._folder, self._settle_time))
+        return iter([(path, datetime.fromisoformat(time)) for path, time in end.get("files", [])])
 
 
 class FolderListing(DataSource):
@@ -125,7 +177,7 @@ def stream_listing(
     """
     spark.dataSource.register(FolderListing)
     return spark.readStream.format(FolderListing.name()).load(
-        folder=absolute(folder),
+        folder=absolute(spark, folder),
         settle_seconds=settle_time.total_seconds(),
         max_files=max_files_per_batch,
     )

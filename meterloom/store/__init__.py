@@ -1,6 +1,6 @@
 """The telemetry store: plain Parquet tables that are published together."""
 
-from meterloom.store.releases import Draft, Release, Store
+from meterloom.store.releases import Change, Draft, Release, Store
 from meterloom.store.tables import Table
 
-__all__ = ["Draft", "Release", "Store", "Table"]
+__all__ = ["Change", "Draft", "Release", "Store", "Table"]

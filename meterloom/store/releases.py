@@ -1,38 +1,58 @@
 """Publishing several Parquet tables at once.
 
-Spark writes every change to a new folder, `<table>/<version>/month=.../day=...`. A *release* is a
-small JSON file that says which folder holds each day of each table. Writing that file is the only
+Spark writes every change to a new folder, `<table>/<version>/month=.../day=...`, whose files each
+cover a range of the table's order. A *release* is a small JSON file that says which folders hold
+each day of each table, and which of their files have been superseded. Writing that file is the only
 step that readers can see, so a job that fails or is stopped changes nothing and can simply be run
-again. Nothing is overwritten or deleted, so a DataFrame stays valid while later jobs publish.
+again. Nothing is overwritten, so a DataFrame stays valid while later jobs publish.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date, datetime, time
+from copy import deepcopy
+from dataclasses import dataclass
+from datetime import UTC, date, datetime, time, timedelta
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.domain import Dimensions, Period
-from meterloom.execution import days_of, input_bytes
-from meterloom.filesystem import Folder
+from meterloom.execution import input_bytes, materialize
+from meterloom.filesystem import Folder, NewFolder
 from meterloom.functions.time import day_of, month_of, within
-from meterloom.store.tables import DIMENSIONS, Table
+from meterloom.operators.joins import sized
+from meterloom.store import dashboard_view
+from meterloom.store.tables import BY_NAME, DIMENSIONS, ROLLUPS, Table
 
 Days = Collection[date]
 
-RELEASE_FILES = "releases/*.json"
+# The folders of one day, each with the names of those of its files that no longer count.
+DayFolders = dict[str, list[str]]
+
+RELEASE_FILE = "releases/{:010d}.json"
+VERSIONS = f"{'[0-9]' * 10}-*"
 WHOLE_TABLE = "all"
 
 # Adaptive execution would give a small write to one task, which creates its days' files in turn.
 SMALL_WRITE_BYTES = 64 * 1024**2
 SMALL_WRITE_TASKS = 8
 
+# A change to a day also takes in that day's files below this size, so that they do not pile up.
+SMALL_FILE_BYTES = 4 * 1024**2
+
+
+@dataclass(frozen=True)
+class Change:
+    """The rows that an upsert added or altered, and the days on which they lie."""
+
+    rows: DataFrame
+    days: set[date]
+
 
 class Release:
     """The tables of a store as they were at one moment.
@@ -42,30 +62,39 @@ class Release:
 
     def __init__(self, spark: SparkSession, root: Folder, content: dict[str, Any]) -> None:
         self.spark = spark
+        self.root = root
         self.number: int = content["number"]
+        self.published = datetime.fromtimestamp(content.get("published", 0), UTC)
         self.notes: dict[str, Any] = content["notes"]
-        self._root = root
-        self._tables: dict[str, dict[str, str]] = content["tables"]
+        # A day that lies in one whole folder is stored as just that folder's name.
+        self._tables: dict[str, dict[str, DayFolders]] = {
+            name: {day: {at: []} if isinstance(at, str) else at for day, at in days.items()}
+            for name, days in content["tables"].items()
+        }
 
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
-    def folders(self, table: Table) -> dict[str, str]:
-        """The folder of each day, by ISO date. A day changes exactly when its folder does."""
+    def folders(self, table: Table) -> dict[str, DayFolders]:
+        """The folders of each day, by ISO date. A day can change only if they do."""
         return dict(self._tables.get(table.name, {}))
 
     def days(self, table: Table) -> set[date]:
         return {date.fromisoformat(day) for day in self.folders(table)}
 
-    def read(self, table: Table, days: Days | None = None) -> DataFrame:
-        """The table, or the given days of it. Other days are not even listed."""
+    def paths(self, table: Table, days: Days | None = None) -> list[str]:
+        """The folders and single files, below the store, that make up the table or those days."""
         folders = self.folders(table)
         wanted = folders.keys() if days is None else folders.keys() & set(map(str, days))
-        if not wanted:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        paths = (self._root.path(folders[day]) for day in sorted(wanted))
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        paths = []
+        for day in sorted(wanted):
+            for at, dropped in folders[day].items():
+                paths += [f"{at}/{name}" for name in self._files(at, dropped)] if dropped else [at]
+        return paths
+
+    def read(self, table: Table, days: Days | None = None) -> DataFrame:
+        """The table, or the given days of it. Other days are not even listed."""
+        return self._read_paths(table, self.paths(table, days))
 
     def read_period(self, table: Table, period: Period) -> DataFrame:
         """The rows whose time lies in `period`, from the days that it overlaps."""
@@ -77,18 +106,45 @@ class Release:
     def dimensions(self) -> Dimensions:
         return Dimensions(**{table.name: self.read(table) for table in DIMENSIONS})
 
+    def _files(self, folder: str, dropped: Collection[str]) -> dict[str, int]:
+        sizes = self.root.file_sizes(f"{folder}/part-*.parquet")
+        return {name: size for name, size in sizes.items() if name not in dropped}
+
+    def _read_paths(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema)
+            return self.spark.range(0).select(*nulls).limit(0)
+        return self.spark.read.schema(table.schema).parquet(*map(self.root.path, paths))
+
 
 class Draft(Release):
-    """The next release while a job prepares it. Its reads see its own writes.
+    """The release after `base` while a job prepares it. Its reads see its own writes.
 
     Different tables may be written from different threads.
     """
 
+    def __init__(self, base: Release, made: list[NewFolder]) -> None:
+        content = {"number": base.number + 1, "notes": base.notes, "tables": base._tables}
+        super().__init__(base.spark, base.root, deepcopy(content))
+        self.base = base
+        self._made = made
+        self._used: set[Table] = set()
+
+    def folders(self, table: Table) -> dict[str, DayFolders]:
+        self._used.add(table)
+        return super().folders(table)
+
     def reset(self, tables: Sequence[Table]) -> None:
         """Forget everything and start over with these tables, all empty."""
+        self._used.update(BY_NAME.values())
         self.notes.clear()
-        self._tables.clear()
-        self._tables.update({table.name: {} for table in tables})
+        self._tables = {table.name: {} for table in tables}
+
+    def adopt(self, other: Release, tables: Collection[Table], notes: Collection[str]) -> None:
+        """Take over these tables and notes as `other` has them. No data is copied."""
+        self._used.update(tables)
+        _copy_entries(other._tables, self._tables, [table.name for table in tables])
+        _copy_entries(other.notes, self.notes, notes)
 
     def drop_days(self, table: Table, days: Days) -> None:
         self._swap(table, days, {})
@@ -96,7 +152,7 @@ class Draft(Release):
     def replace(self, table: Table, rows: DataFrame, days: Days | None = None) -> None:
         """Make `rows` the whole table, or the whole of the given days."""
         if days is None or days:
-            self._replace_arranged(table, _arranged(table, _conformed(table, rows)), days)
+            self._swap(table, days, self._written(table, self._write(table.name, table, rows)))
 
     def replace_each(
         self, tables: Sequence[Table], rows: DataFrame, named_by: str, days: Days | None = None
@@ -106,124 +162,268 @@ class Draft(Release):
         The column `named_by` holds the name of the table that a row belongs to.
         """
         if days is None or days:
-            layout = tables[0]
-            arranged = _arranged(layout, _conformed(layout, rows, named_by), named_by)
-            version = self._write(f"by_{named_by}", layout, arranged, named_by)
+            version = self._write(f"by_{named_by}", tables[0], rows, named_by)
             for table in tables:
                 self._swap(table, days, self._written(table, f"{version}/{named_by}={table.name}"))
 
     def replace_groups(
         self, table: Table, rows: DataFrame, groups: DataFrame, days: Days | None = None
     ) -> None:
-        """Put `rows` in place of the stored rows that match `groups`, which lie within `days`."""
-        others = self.read(table, days).join(groups, groups.columns, "left_anti")
-        self.replace(table, others.unionByName(_conformed(table, rows)), days)
+        """Put `rows` in place of the stored rows that match `groups`, which lie within `days`.
 
-    def upsert(self, table: Table, rows: DataFrame, prefer: Sequence[str] = ()) -> Days | None:
-        """Merge `rows` into a table whose order columns are its key. Returns the days rewritten.
+        Only files that hold such a row are rewritten.
+        """
+        days = [WHOLE_TABLE] if days is None else days
+        if not days:
+            return
+        stale = set()
+        if any(size >= SMALL_FILE_BYTES for *_, size in self._list_files(table, days)):
+            stored = self._with_files(table, days)
+            stale = _day_files(stored.join(sized(groups), groups.columns, "left_semi"))
+        others = self._take_out(table, days, stale).join(sized(groups), groups.columns, "left_anti")
+        self.append(table, others.unionByName(_conformed(table, rows)))
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add `rows` in new files, without looking at what is stored."""
+        folders = self.folders(table)
+        for day, added in self._written(table, self._write(table.name, table, rows)).items():
+            folders[day] = folders.get(day, {}) | added
+        self._tables[table.name] = folders
+
+    def upsert(self, table: Table, rows: DataFrame, prefer: Sequence[str] = ()) -> Change:
+        """Merge `rows`, which must not repeat a key, into the table.
 
-        `rows` must not repeat a key. Where one is already stored, the row that is greater in the
-        `prefer` columns stays, null being least; on a tie it is the new row.
+        Where a key is already stored, the row that is greater in the `prefer` columns stays, null
+        being least; on a tie it is the new row. Only files that hold a superseded row are
+        rewritten, so a replay writes nothing.
         """
-        days = days_of(rows, table.time) if table.time else None
-        if not (self.folders(table) if days is None else days & self.days(table)):
-            self.replace(table, rows, days)
-            return days
-        stored = self.read(table, days).withColumn("_new", F.lit(False))
-        both = stored.unionByName(_conformed(table, rows).withColumn("_new", F.lit(True)))
-        # The shuffle that lays out the files also brings rival rows together, so no join is needed.
-        rivals = Window.partitionBy(*_day(table), *table.order_columns)
-        rank = F.row_number().over(rivals.orderBy(*map(F.desc, [*prefer, "_new"])))
-        merged = _arranged(table, both).withColumn("_rank", rank).where("_rank = 1")
-        self._replace_arranged(table, merged.drop("_new", "_rank"), days)
-        return days
-
-    def _replace_arranged(self, table: Table, arranged: DataFrame, days: Days | None) -> None:
-        self._swap(table, days, self._written(table, self._write(table.name, table, arranged)))
-
-    def _write(self, parent: str, table: Table, arranged: DataFrame, *outer: str) -> str:
+        rows = materialize(_conformed(table, rows)).withColumn("_day", _day_text(table))
+        leading = F.col(next(column for column in table.order_columns if column != table.time))
+        extents = rows.groupBy("_day").agg(F.min(leading), F.max(leading)).collect()
+        days, lows, highs = zip(*extents) if extents else ((), (), ())
+        key, stale = ["_day", *table.key_columns], set()
+        if self.folders(table).keys() & days:
+            # Files cover ranges of the leading column, so this skips most of a large day.
+            stored = self._with_files(table, days).where(leading.between(min(lows), max(highs)))
+            rivals = stored.join(sized(rows), key, "left_semi")
+            rivals = rivals.select(*key, "_file", F.struct(*table.schema.names).alias("_old"))
+            judged = rows.join(rivals.hint("shuffle_hash"), key, "left")
+            rows = materialize(judged.where(_wins(table, prefer)).drop("_old"))
+            stale = _day_files(rows)
+            days = {day for day, _ in stale}
+        if days:
+            others = self._take_out(table, days, stale).withColumn("_day", _day_text(table))
+            others = others.join(sized(rows), key, "left_anti")
+            self.append(table, others.unionByName(rows.select(*others.columns)))
+        changed_days = set(map(date.fromisoformat, days)) if table.time else set()
+        return Change(rows.select(*table.schema.names), changed_days)
+
+    def _with_files(self, table: Table, days: Collection) -> DataFrame:
+        file = F.col("_metadata.file_name").alias("_file")
+        return self.read(table, days).select("*", _day_text(table).alias("_day"), file)
+
+    def _list_files(self, table: Table, days: Collection) -> Iterator[tuple[str, str, str, int]]:
+        folders = self.folders(table)
+        for day in folders.keys() & set(map(str, days)):
+            for at, dropped in folders[day].items():
+                yield from ((day, at, *file) for file in self._files(at, dropped).items())
+
+    def _take_out(self, table: Table, days: Collection, stale: set[tuple[str, str]]) -> DataFrame:
+        """Drop the `stale` and the small files of these days, and return their rows."""
+        folders, taken, in_use = self.folders(table), [], set()
+        changed = {day: deepcopy(folders[day]) for day in folders.keys() & set(map(str, days))}
+        for day, at, name, size in self._list_files(table, days):
+            if size < SMALL_FILE_BYTES or (day, name) in stale:
+                changed[day][at].append(name)
+                taken.append(f"{at}/{name}")
+            else:
+                in_use.add(at)
+        left = {day: {at: all_[at] for at in in_use & all_.keys()} for day, all_ in changed.items()}
+        self._swap(table, days, {day: some for day, some in left.items() if some})
+        return self._read_paths(table, taken)
+
+    def _write(self, parent: str, table: Table, rows: DataFrame, *outer: str) -> str:
         version = f"{parent}/{self.number:010d}-{uuid4().hex[:12]}"
-        partitions = list(outer)
+        arranged, partitions = _arranged(table, _conformed(table, rows, *outer), *outer), [*outer]
         if table.time:
             arranged = arranged.withColumn("month", month_of("day"))
             partitions += ["month", "day"]
         ordered = arranged.sortWithinPartitions(*partitions, *table.sort_order())
-        ordered.write.partitionBy(partitions).parquet(self._root.path(version))
+        self._made.append(folder := NewFolder(self.root, version))
+        with folder.filling() as location:
+            ordered.write.partitionBy(partitions).parquet(location)
         return version
 
-    def _written(self, table: Table, version: str) -> dict[str, str]:
+    def _written(self, table: Table, version: str) -> dict[str, DayFolders]:
         if table.time is None:
-            return {WHOLE_TABLE: version}
-        folders = self._root.glob(f"{version}/month=*/day=*")
-        return {folder.rpartition("=")[2]: folder for folder in folders}
-
-    def _swap(self, table: Table, days: Days | None, written: dict[str, str]) -> None:
-        kept = {}
-        if days is not None:
-            replaced = set(map(str, days))
-            if stray := written.keys() - replaced:
-                raise ValueError(f"rows for {table.name} lie outside the days given: {stray}")
-            kept = {day: at for day, at in self.folders(table).items() if day not in replaced}
-        self._tables[table.name] = kept | written
+            return {WHOLE_TABLE: {version: []}}
+        folders = self.root.glob(f"{version}/month=*/day=*")
+        return {folder.rpartition("=")[2]: {folder: []} for folder in folders}
+
+    def _swap(self, table: Table, days: Collection | None, written: dict[str, DayFolders]) -> None:
+        stored = self.folders(table)
+        replaced = stored.keys() | written.keys() if days is None else set(map(str, days))
+        if stray := written.keys() - replaced:
+            raise ValueError(f"rows for {table.name} lie outside the days given: {stray}")
+        self._tables[table.name] = {day: stored[day] for day in stored.keys() - replaced} | written
+
+    def _commit(self) -> bool:
+        """Publish, if anything changed. False means that another job took this number."""
+        if (self._tables, self.notes) == (self.base._tables, self.base.notes):
+            return True
+        tables = {
+            name: {day: min(at) if list(at.values()) == [[]] else at for day, at in days.items()}
+            for name, days in self._tables.items()
+        }
+        content = {"number": self.number, "notes": self.notes, "tables": tables}
+        text = json.dumps(content | {"published": datetime.now(UTC).timestamp()}, sort_keys=True)
+        try:
+            self.root.create_text(RELEASE_FILE.format(self.number), text)
+        except FileExistsError:
+            return False
+        return True
+
+    def _repeat(self, refused: Draft) -> bool:
+        """Take over the changes of a refused draft, unless something it used has changed since."""
+        old, new = refused.base, self.base
+        notes = _differing(refused.notes, old.notes)
+        if notes & _differing(new.notes, old.notes):
+            return False
+        if any(old.folders(table) != new.folders(table) for table in refused._used):
+            return False
+        self.adopt(refused, refused._used, notes)
+        return True
 
 
 class Store:
-    """The tables under one folder. Any number of jobs may read; one at a time may write."""
+    """The tables under one folder. Any number of jobs may read and write."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.root = Folder(spark, location)
+        self._newest_seen = 0
+        self._made: list[NewFolder] = []
 
     def latest(self) -> Release:
-        return Release(self.spark, self.root, self._latest_content())
+        # Releases are numbered without gaps, so a few probes find the newest of any number.
+        number, step = self._newest_seen, 1
+        while step:
+            if self.root.exists(RELEASE_FILE.format(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        self._newest_seen = number
+        return self._release(number)
 
     def read(self, table: Table) -> DataFrame:
         return self.latest().read(table)
 
     @contextmanager
-    def publish(self) -> Iterator[Draft]:
+    def publish(self, on_conflict: Callable[[Draft, Draft], None] | None = None) -> Iterator[Draft]:
         """Yield a draft, and make it the next release unless the block raises.
 
-        Raises `FileExistsError` if another job published in the meantime.
+        Jobs that publish in the meantime matter only if they change a table that the draft read or
+        wrote. `on_conflict` is then given a fresh draft to fill from the refused one; without it,
+        `FileExistsError` is raised.
+        """
+        made: list[NewFolder] = []
+        try:
+            yield (draft := Draft(self.latest(), made))
+            while not draft._commit():
+                refused, draft = draft, Draft(self.latest(), made)
+                if not draft._repeat(refused):
+                    if on_conflict is None:
+                        raise FileExistsError("another job changed a table that this one used")
+                    on_conflict(draft, refused)
+        finally:
+            self._made += made
+        if any(draft.folders(table) != draft.base.folders(table) for table in ROLLUPS):
+            dashboard_view.follow(self.latest)
+
+    def data_files(self, table: Table) -> list[str]:
+        """Every data file of the table that is present, current or not."""
+        versions = f"{{{table.name}/{VERSIONS},by_*/{VERSIONS}/*={table.name}}}"
+        return self.root.glob(f"{versions}{'/month=*/day=*' if table.time else ''}/part-*.parquet")
+
+    def obsolete_files(self, grace: timedelta) -> list[str]:
+        """Data files that no reader has been shown within `grace`, for a retention job to clear.
+
+        `grace` must exceed the longest job, as the files of unfinished jobs are told by their age.
         """
-        content = self._latest_content()
-        content["number"] += 1
-        before = json.dumps(content, sort_keys=True)
-        yield Draft(self.spark, self.root, content)
-        if (after := json.dumps(content, sort_keys=True)) != before:
-            self.root.create_text(RELEASE_FILES.replace("*", f"{content['number']:010d}"), after)
+        releases = self._current_within(grace)
+        in_use, oldest = _paths_in_use(releases), releases[-1].number
+        files = (file for table in BY_NAME.values() for file in self.data_files(table))
+        old = (file for file in files if int(file.split("/")[1][:10]) <= oldest)
+        return [self.root.path(file) for file in old if not in_use(file)]
 
-    def obsolete_folders(self, keep_releases: int) -> list[str]:
-        """Data folders that the newest releases no longer use, for a retention job to clear.
+    def reclaim(self, grace: timedelta) -> None:
+        """Remove files that this `Store` object wrote and no reader was shown within `grace`.
 
-        Folders of a release that is still being prepared are not listed.
+        That covers replaced and dropped data and the output of failed jobs, but nothing of jobs
+        that are still running. Files of other runs are never removed; see `obsolete_files`.
         """
-        if keep_releases < 1:
-            raise ValueError("the newest release must be kept")
-        names = self.root.glob(RELEASE_FILES)[-keep_releases:]
-        kept = [json.loads(self.root.read_text(name)) for name in names]
-        newest = max((content["number"] for content in kept), default=0)
-        used = {at for content in kept for t in content["tables"].values() for at in t.values()}
-        obsolete = []
-        for version in self.root.glob(f"*/{'[0-9]' * 10}-*"):
-            if int(version.split("/")[1][:10]) <= newest:
-                days = self.root.glob(f"{version}/{{month=*,*/month=*}}/day=*")
-                obsolete += [self.root.path(at) for at in days or [version] if at not in used]
-        return obsolete
-
-    def _latest_content(self) -> dict[str, Any]:
-        name = self.root.last(RELEASE_FILES)
-        if name is None:
-            return {"number": 0, "tables": {}, "notes": {}}
-        return json.loads(self.root.read_text(name))
+        finished = [made for made in self._made if made.filled_at <= datetime.now(UTC) - grace]
+        in_use = _paths_in_use(self._current_within(grace))
+        for folder in finished:
+            if not folder.keep_only(in_use):
+                self._made.remove(folder)
+
+    def _current_within(self, grace: timedelta) -> list[Release]:
+        releases = [self.latest()]
+        while releases[-1].number and releases[-1].published > datetime.now(UTC) - grace:
+            releases.append(self._release(releases[-1].number - 1))
+        return releases
+
+    def _release(self, number: int) -> Release:
+        content = {"number": 0, "tables": {}, "notes": {}}
+        if number:
+            content = json.loads(self.root.read_text(RELEASE_FILE.format(number)))
+        return Release(self.spark, self.root, content)
+
+
+def _paths_in_use(releases: Sequence[Release]) -> Callable[[str], bool]:
+    """A test of whether any of the releases reads a file."""
+    dropped_by_all: dict[str, set[str]] = {}
+    for days in (days for release in releases for days in release._tables.values()):
+        for at, dropped in (entry for folders in days.values() for entry in folders.items()):
+            dropped_by_all[at] = dropped_by_all.get(at, set(dropped)).intersection(dropped)
+
+    def in_use(file: str) -> bool:
+        folder, _, name = file.rpartition("/")
+        return folder in dropped_by_all and name not in dropped_by_all[folder]
+
+    return in_use
+
+
+def _copy_entries(source: dict, target: dict, names: Collection[str]) -> None:
+    for name in names:
+        target.pop(name, None)
+    target.update(deepcopy({name: source[name] for name in names if name in source}))
+
+
+def _differing(one: dict, other: dict) -> set[str]:
+    return {name for name in one.keys() | other.keys() if one.get(name) != other.get(name)}
 
 
 def _as_datetime(moment: date) -> datetime:
     return moment if isinstance(moment, datetime) else datetime.combine(moment, time.min)
 
 
-def _day(table: Table) -> list[str]:
-    return ["day"] if table.time else []
+def _day_text(table: Table) -> Column:
+    return day_of(table.time).cast("string") if table.time else F.lit(WHOLE_TABLE)
+
+
+def _day_files(rows: DataFrame) -> set[tuple[str, str]]:
+    """The (day, file) pairs among `rows`: no more than Spark lists anyway to read those days."""
+    return set(map(tuple, rows.select("_day", "_file").distinct().collect()))
+
+
+def _wins(table: Table, prefer: Sequence[str]) -> Column:
+    """Whether a row is new, or differs from the stored row `_old` and is not outranked by it."""
+    replaces = F.struct(*table.schema.names) != F.col("_old")
+    if prefer:
+        replaces &= F.struct(*prefer) >= F.struct(*(f"_old.{column}" for column in prefer))
+    return F.col("_old").isNull() | replaces
 
 
 def _conformed(table: Table, rows: DataFrame, *extra: str) -> DataFrame:
@@ -235,9 +435,9 @@ def _conformed(table: Table, rows: DataFrame, *extra: str) -> DataFrame:
 
 def _arranged(table: Table, rows: DataFrame, *outer: str) -> DataFrame:
     """Rows shuffled into equal ranges of the table's layout, so a large day or tag is split."""
-    order = (*outer, *_day(table), *table.sort_order())
-    if table.time:
-        rows = rows.withColumn("day", day_of(table.time))
-        if input_bytes(rows) < SMALL_WRITE_BYTES:
-            return rows.repartitionByRange(SMALL_WRITE_TASKS, *order)
+    if not table.time:
+        return rows.repartitionByRange(*outer, *table.sort_order())
+    rows, order = rows.withColumn("day", day_of(table.time)), (*outer, "day", *table.sort_order())
+    if input_bytes(rows) < SMALL_WRITE_BYTES:
+        return rows.repartitionByRange(SMALL_WRITE_TASKS, *order)
     return rows.repartitionByRange(*order)

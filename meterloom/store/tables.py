@@ -17,15 +17,16 @@ from meterloom.domain import COUNTER_30MIN, STATISTICS_ROLLUPS
 class Table:
     """A Parquet table.
 
-    With a `time` column it is partitioned by that column's month and, within the month, by day, so
-    a late reading rewrites one day. `order` sorts the rows of a partition across its files, which
-    lets a selective read skip most of them.
+    With a `time` column it is partitioned by that column's month and, within the month, by day.
+    `order` sorts the rows of a partition across its files, which lets a selective read or an upsert
+    skip most of them. Within a day, `key` identifies a row; by default the order columns do.
     """
 
     name: str
     ddl: str
     order: tuple[str, ...]
     time: str | None = None
+    key: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -35,6 +36,10 @@ class Table:
     def order_columns(self) -> list[str]:
         return [term.removesuffix(" desc") for term in self.order]
 
+    @property
+    def key_columns(self) -> list[str]:
+        return list(self.key) or self.order_columns
+
     def sort_order(self) -> list[Column]:
         return [
             F.asc(column) if column == term else F.desc(column)
@@ -84,6 +89,9 @@ MEASUREMENTS = Table(
 )
 OUT_OF_RANGE = Table("out_of_range_measurements", schemas.MEASUREMENTS, ("tag_id", "timestamp"))
 
+# The keys that upserts changed since the rollups were last brought up to date.
+CHANGED_READINGS = Table("changed_readings", "timestamp timestamp_ntz, tag_id bigint", ("tag_id",))
+
 # Rollups.
 
 _PLACE = (
@@ -93,6 +101,7 @@ _PLACE = (
 _STATISTICS = (
     "avg_value double, min_value double, max_value double, sample_count bigint, stddev_value double"
 )
+_POOL_BUCKET = ("time_bucket", "building_id", "location_id", "measure_type_id")
 _CLOSING = "last_value double, last_timestamp timestamp_ntz, monthly_reset boolean"
 _METER_DAY = (
     "tag_id bigint, half_hour_bucket timestamp_ntz, opening_value double, opening_reset boolean, "
@@ -106,6 +115,7 @@ STATISTICS = {
         f"{_STATISTICS}",
         ("building_id", "floor", "time_bucket desc", "location_id"),
         time="time_bucket",
+        key=_POOL_BUCKET,
     )
     for rollup in STATISTICS_ROLLUPS
 }
@@ -117,6 +127,9 @@ COUNTER = Table(
 )
 ROLLUPS = (*STATISTICS.values(), COUNTER)
 
+# What a new store starts with.
+CORE = (*DIMENSIONS, MEASUREMENTS, *ROLLUPS)
+
 # One row per meter and day of COUNTER. It tells what lies before and after a changed day.
 METER_DAYS = Table("meter_days", _METER_DAY, ("tag_id",), time="half_hour_bucket")
 
@@ -158,6 +171,7 @@ LIVE_STATISTICS = Table(
     f"{_STATISTICS}",
     ("building_id", "location_id", "time_bucket desc"),
     time="time_bucket",
+    key=_POOL_BUCKET,
 )
 LIVE_COUNTER = Table(
     "live_counter",
@@ -192,7 +206,7 @@ DEMAND_PANES = Table(
 CLIMATE_READINGS = Table(
     "climate_readings",
     f"{schemas.MEASUREMENTS}, location_id bigint, feed string",
-    ("feed", "location_id", "timestamp", "tag_id"),
+    ("location_id", "feed", "timestamp", "tag_id"),
     time="timestamp",
 )
 CLIMATE_PAIRS = Table(
@@ -201,6 +215,7 @@ CLIMATE_PAIRS = Table(
     "humidity_timestamp timestamp_ntz, location_id bigint, temperature double, humidity double",
     ("location_id", "temperature_timestamp", "temperature_tag_id", "humidity_timestamp"),
     time="temperature_timestamp",
+    key=("temperature_tag_id", "temperature_timestamp", "humidity_tag_id", "humidity_timestamp"),
 )
 
 BY_NAME = {
@@ -212,6 +227,7 @@ BY_NAME = {
         MASTER_VIOLATIONS,
         MEASUREMENTS,
         OUT_OF_RANGE,
+        CHANGED_READINGS,
         *ROLLUPS,
         METER_DAYS,
         LEDGER,

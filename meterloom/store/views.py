@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.domain import Period
+from meterloom.execution import days_of
 from meterloom.operators import rollups
-from meterloom.store import tables
+from meterloom.store import dashboard_view, tables
 from meterloom.store.releases import Release
 
-DASHBOARD_VIEW = "bi_dashboard"
+# Wanted tags reach the scan as at most this many ranges of ids.
+TAG_RANGES = 32
 
 
 def measurements(release: Release, period: Period = Period()) -> DataFrame:
@@ -20,6 +22,19 @@ def measurements(release: Release, period: Period = Period()) -> DataFrame:
     return release.read_period(tables.MEASUREMENTS, period).select("timestamp", "tag_id", "value")
 
 
+def measurements_near(release: Release, wanted: DataFrame, time: str) -> DataFrame:
+    """Readings of the days in `wanted` that include all those of its tags.
+
+    Other days are not listed, and files that hold only other ranges of tags are skipped.
+    """
+    readings = release.read(tables.MEASUREMENTS, days_of(wanted, time))
+    low, high = wanted.agg(F.min("tag_id"), F.max("tag_id")).first()
+    width = ((high or 0) - (low or 0)) // (TAG_RANGES - 1) + 1
+    ranges = wanted.groupBy(F.expr(f"tag_id div {width}")).agg(F.min("tag_id"), F.max("tag_id"))
+    tests = [f"tag_id BETWEEN {first} AND {last}" for _, first, last in ranges.collect()]
+    return readings.where(" OR ".join(tests) or "false").select("timestamp", "tag_id", "value")
+
+
 def statistics_rollups(release: Release, period: Period = Period()) -> DataFrame:
     """The four statistics rollups, told apart by `rollup_name`. A filter on it skips tables."""
     labelled = (
@@ -34,14 +49,8 @@ def dashboard(release: Release, period: Period = Period()) -> DataFrame:
     return rollups.dashboard(statistics_rollups(release, period), counter)
 
 
-def register_dashboard(release: Release) -> DataFrame:
-    """Point the session's view `bi_dashboard` at the rollups of this release, and return it."""
-    dashboard(release).createOrReplaceTempView(DASHBOARD_VIEW)
-    return release.spark.table(DASHBOARD_VIEW)
-
-
 def register_all(release: Release) -> None:
-    """Make the dashboard and every table of this release a view of the session."""
+    """Make every table of this release a view of the session, and see to the dashboard view."""
     for name in release.table_names():
         release.read(tables.BY_NAME[name]).createOrReplaceTempView(name)
-    register_dashboard(release)
+    dashboard_view.create(release)

@@ -16,7 +16,7 @@ from meterloom.execution import days_of, materialize
 from meterloom.functions.time import DAY, HALF_HOUR, MINUTE, bucket, day_of, duration_text
 from meterloom.functions.values import is_finite
 from meterloom.operators import climate, sensors, series
-from meterloom.operators.joins import lookup
+from meterloom.operators.joins import lookup, sized
 from meterloom.store import Draft, Release, tables
 from meterloom.streaming.sink import StoreSink
 
@@ -67,17 +67,18 @@ def keep_demand(
     """Keep each power tag's totals per pane of length `slide`. `moving_demand` combines them."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        days = days_of(batch, "timestamp")
-        arrived = sensors.finite_readings(batch, draft.dimensions(), POWER).select(
+        pane = ["tag_id", "pane_start"]
+        readings = sensors.finite_readings(batch, draft.dimensions(), POWER).select(
             "tag_id",
             bucket("timestamp", slide).alias("pane_start"),
             F.col("value").alias("power_sum"),
             F.col("value").alias("max_power"),
             F.lit(1).alias("sample_count"),
         )
-        both = draft.read(tables.DEMAND_PANES, days).unionByName(arrived)
-        panes = both.groupBy("tag_id", "pane_start").agg(*_demand_totals())
-        draft.replace(tables.DEMAND_PANES, panes, days)
+        arrived = materialize(readings.groupBy(*pane).agg(*_demand_totals()))
+        stored = draft.read(tables.DEMAND_PANES, days_of(arrived, "pane_start"))
+        both = stored.join(sized(arrived), pane, "left_semi").unionByName(arrived)
+        draft.upsert(tables.DEMAND_PANES, both.groupBy(*pane).agg(*_demand_totals()))
 
     if DAY % slide:
         raise ValueError("the slide must divide a day")
@@ -117,16 +118,16 @@ def keep_warm_and_humid(
     def apply(draft: Draft, batch: DataFrame) -> None:
         tags = sensors.active_tags(draft.dimensions(), TEMPERATURE, HUMIDITY)
         readings = lookup(batch.where(is_finite()), tags, "tag_id", spread_by="timestamp")
-        arrived = materialize(readings.where(F.col("measure_type_name") == F.col("feed")))
-        days = _and_neighbours(draft.upsert(tables.CLIMATE_READINGS, arrived))
-        warm_ones = draft.read(tables.CLIMATE_READINGS, days)
-        humid_ones = draft.read(tables.CLIMATE_READINGS, _and_neighbours(days))
-        pairs = climate.simultaneous(
-            warm_ones.where(F.col("feed") == TEMPERATURE),
-            humid_ones.where(F.col("feed") == HUMIDITY),
-            tolerance,
-        )
-        draft.replace(tables.CLIMATE_PAIRS, pairs, days)
+        own = readings.where(F.col("measure_type_name") == F.col("feed"))
+        new = draft.upsert(tables.CLIMATE_READINGS, own)
+        stored = draft.base.read(tables.CLIMATE_READINGS, _and_neighbours(new.days))
+        old = _within_reach(stored, new.rows, tolerance)
+        is_warm = F.col("feed") == TEMPERATURE
+        new_humid = new.rows.where(~is_warm)
+        all_humid = old.where(~is_warm).unionByName(new_humid)
+        pairs = climate.simultaneous(new.rows.where(is_warm), all_humid, tolerance)
+        late_pairs = climate.simultaneous(old.where(is_warm), new_humid, tolerance)
+        draft.upsert(tables.CLIMATE_PAIRS, pairs.unionByName(late_pairs))
 
     if tolerance > DAY:
         raise ValueError("the tolerance must not exceed a day")
@@ -140,6 +141,15 @@ def keep_warm_and_humid(
     return sink.start(warm_feed.unionByName(humid_feed), apply)
 
 
+def _within_reach(stored: DataFrame, new: DataFrame, tolerance: timedelta) -> DataFrame:
+    """The stored readings at the places, and near the times, of the new ones."""
+    width = max(tolerance, MINUTE)
+    cell, step = bucket("timestamp", width).alias("cell"), F.lit(width)
+    around = F.explode(F.array(F.col("cell") - step, "cell", F.col("cell") + step)).alias("cell")
+    cells = new.select("location_id", cell).select("location_id", around).distinct()
+    return stored.select("*", cell).join(sized(cells), cells.columns, "left_semi").drop("cell")
+
+
 def _and_neighbours(days: set[date]) -> set[date]:
     ordinals = {day.toordinal() + shift for day in days for shift in (-1, 0, 1)}
     return {date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()}

@@ -7,6 +7,7 @@ from the sink's store.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from meterloom.domain import POWER_1MIN, TEMP_1MIN, Rollup
 from meterloom.execution import concurrently
 from meterloom.functions.time import HOUR, bucket
 from meterloom.jobs.readings import merge_readings, set_rejected_aside, upsert_accepted
-from meterloom.jobs.refresh import replace_counter_days
+from meterloom.jobs.refresh import pooled_with, update_meters
 from meterloom.operators import deliveries, rollups
 from meterloom.store import Draft, tables
 from meterloom.streaming.sink import StoreSink
@@ -36,15 +37,15 @@ def keep_statistics(
 ) -> StreamingQuery:
     """Keep `LIVE_STATISTICS` for rollups of different measure types.
 
-    A correction cannot be taken back out of a minimum, so the days that a batch touches are
+    A correction cannot be taken back out of a minimum, so the buckets that a batch changes are
     aggregated again from the winning readings.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        days = upsert_accepted(draft, _validated(draft, batch))
-        readings = draft.read(tables.MEASUREMENTS, days)
+        changed = upsert_accepted(draft, _validated(draft, batch)).rows
+        readings = pooled_with(draft, changed, kept)
         statistics = rollups.pooled_statistics(readings, draft.dimensions(), kept)
-        draft.replace(tables.LIVE_STATISTICS, statistics, days)
+        draft.upsert(tables.LIVE_STATISTICS, statistics)
 
     return sink.start(cells, apply)
 
@@ -53,11 +54,9 @@ def keep_counters(sink: StoreSink, cells: DataFrame) -> StreamingQuery:
     """Keep `LIVE_COUNTER`: the half-hourly closing readings and reset flags of energy meters."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        days = upsert_accepted(draft, _validated(draft, batch))
-        readings = draft.read(tables.MEASUREMENTS, days)
-        closings = rollups.closing_readings(readings, draft.dimensions())
-        closings = closings.drop("building_id", "location_id")
-        replace_counter_days(draft, tables.LIVE_COUNTER, tables.LIVE_METER_DAYS, closings, days)
+        changed = upsert_accepted(draft, _validated(draft, batch)).rows
+        closings_of = partial(rollups.closing_readings, dimensions=draft.dimensions())
+        update_meters(draft, tables.LIVE_COUNTER, tables.LIVE_METER_DAYS, changed, closings_of)
 
     return sink.start(cells, apply)
 
@@ -82,13 +81,16 @@ def keep_outcome_counts(sink: StoreSink, cells: DataFrame) -> StreamingQuery:
     def count(draft: Draft, validated: DataFrame) -> None:
         outcome = F.coalesce("reject_reason", F.lit("accepted")).alias("outcome")
         outcomes = validated.select(*deliveries.CELL_KEY, outcome).distinct()
-        days = draft.upsert(tables.CELL_OUTCOMES, outcomes)
+        change = draft.upsert(tables.CELL_OUTCOMES, outcomes)
+        hour = bucket("modified", HOUR).alias("delivery_hour")
+        hours = change.rows.select(hour).distinct()
         counts = (
-            draft.read(tables.CELL_OUTCOMES, days)
-            .groupBy(bucket("modified", HOUR).alias("delivery_hour"), "outcome")
+            draft.read(tables.CELL_OUTCOMES, change.days)
+            .groupBy(hour, "outcome")
             .agg(F.count("*").alias("cell_count"))
+            .join(hours, "delivery_hour", "left_semi")
         )
-        draft.replace(tables.OUTCOME_COUNTS, counts, days)
+        draft.replace_groups(tables.OUTCOME_COUNTS, counts, hours, change.days)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         validated = _validated(draft, batch)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from meterloom.operators import series, sheets
-from meterloom.store import Store
+from meterloom.store import Store, releases
 from tests import awkward_exports
 from tests.builders import configured
 
@@ -33,14 +33,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def samples(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_exports() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def exports() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +65,9 @@ def store(spark: SparkSession, tmp_path) -> Store:
 def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small inputs take the paths of large ones: no broadcasts, many slices and blocks."""
     monkeypatch.setattr(series, "SLICE_BYTES", 0)
+    monkeypatch.setattr(series, "UNCOUNTED_BELOW_BYTES", 0)
+    monkeypatch.setattr(series, "SLICE_READINGS", 2)
+    monkeypatch.setattr(releases, "SMALL_FILE_BYTES", 0)
     monkeypatch.setattr(sheets, "BLOCK_ROWS", 7)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

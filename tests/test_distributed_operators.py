@@ -91,7 +91,7 @@ def test_slices_do_not_show_in_runs_or_pauses(spark, uneven, monkeypatch, width)
     assert tuples(runs, "tag_id", "started", "ended", "sample_count") == [
         (i, run[0][0], run[-1][0], len(run)) for i, run in stretches if len(run) >= 4
     ]
-    assert tuples(series.pauses(readings)) == [
+    assert tuples(series.pauses(readings)[0]) == [
         (i, b[0], b[0] - a[0]) for i, points in uneven.items() for a, b in pairwise(points)
     ]
 

@@ -12,9 +12,16 @@ from meterloom import schemas
 from meterloom.cli import main
 from meterloom.domain import TEMPERATURE, SheetLayout
 from meterloom.jobs import masters
-from meterloom.jobs.logger_files import LoaderSettings, load_files, load_folder
+from meterloom.jobs.logger_files import (
+    Archive,
+    LoaderSettings,
+    load_files,
+    load_folder,
+    merge_listed,
+)
 from meterloom.jobs.setup import bulk_load
 from meterloom.plans.masters import master_tag_versions
+from meterloom.sources import folders
 from meterloom.store import Store, tables, views
 from meterloom.streaming.inbox import watch_folder
 from meterloom.streaming.sink import StoreSink
@@ -122,6 +129,45 @@ def test_a_folder_has_no_blind_spots(tagged, inbox):
     ]
 
 
+def test_a_file_that_cannot_be_opened_is_an_error_and_stops_no_other(spark, tagged, inbox):
+    for number, name in enumerate(("good.xlsx", "gone.xlsx", "blocked.xlsx"), 1):
+        deliver(inbox, name, one_reading(f"T{number}", number))
+    (inbox / "half-written.csv").write_bytes(b"date,ti")
+    listed = folders.list_folder(spark, str(inbox), timedelta(minutes=5))
+    (inbox / "gone.xlsx").unlink()
+    (inbox / "blocked.xlsx").unlink()
+    (inbox / "blocked.xlsx").mkdir()
+    with tagged.publish() as draft:
+        merge_listed(draft, listed, replace(SETTINGS, inbox=str(inbox)))
+    assert stored(tagged) == [(1, 1)]
+    assert tuples(tagged.read(tables.LEDGER), "status") == [("error",), ("error",), ("processed",)]
+    assert all("cannot be opened" in e for (e,) in tuples(tagged.read(tables.QUARANTINE), "error"))
+
+
+def test_a_replayed_batch_holds_the_same_files(inbox):
+    for hour in range(5):
+        deliver(inbox, f"{hour}.xlsx", b"", hour)
+    options = {"folder": str(inbox), "settle_seconds": "0", "max_files": "2"}
+    first, restarted = (folders.FolderListing(options).simpleStreamReader(None) for _ in range(2))
+    batch, end = first.read(start := first.initialOffset())
+    assert len(batch := list(batch)) == 2
+    assert list(restarted.readBetweenOffsets(start, end)) == batch
+
+
+def test_recorded_files_are_archived_even_after_a_crash(tagged, inbox, tmp_path):
+    settings = replace(SETTINGS, inbox=str(inbox), run_time=at("2026-03-06 09:30"))
+    deliver(inbox, "a.xlsx", content := one_reading("T1", 1))
+    load_folder(tagged, settings)
+    deliver(inbox, "junk.xlsx", b"made-up junk")
+    archive = Archive(str(tmp_path / "done"), str(tmp_path / "failed"))
+    later = replace(settings, archive=archive, run_time=at("2026-03-07"))
+    watch_folder(StoreSink(tagged, str(tmp_path / "progress")), later)
+    assert (tmp_path / "done" / "20260306_093000_a.xlsx").read_bytes() == content
+    assert (tmp_path / "failed" / "ERROR_20260307_000000_junk.xlsx").exists()
+    assert [path.name for path in inbox.iterdir()] == ["old.xlsx"]
+    assert tagged.read(tables.LEDGER).count() == 2
+
+
 def test_reloading_follows_a_new_master(spark, tagged, inbox):
     deliver(inbox, "a.xlsx", logger_workbook(["T1", "T9"], [["2026-03-02", "9:00", 101, 9]]))
     settings = replace(SETTINGS, inbox=str(inbox))

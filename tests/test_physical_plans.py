@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+from itertools import takewhile
 
 import pytest
 
 from meterloom.jobs.refresh import refresh_rollups
-from meterloom.operators import series
+from meterloom.jobs.setup import create_store
+from meterloom.operators import joins, series
 from meterloom.plans import browse, climate, energy, quality, rollups, sheets, storage
 from meterloom.plans.common import AS_OF, store_with_history
-from meterloom.store import views
+from tests.builders import configured
 
 ON_READINGS = [
     rollups.temp_1min,
@@ -85,10 +87,9 @@ def test_the_dashboard_needs_two_scans_and_no_window(spark, small_exports):
     assert text.count("FileScan parquet [timestamp#") == 2 and "Window" not in text
 
 
-def test_a_filter_on_the_stored_dashboard_reads_one_rollup(spark, awkward):
-    store = store_with_history(spark, awkward, None)
-    refresh_rollups(store, AS_OF)
-    views.register_dashboard(store.latest())
+def test_a_filter_on_the_stored_dashboard_reads_one_rollup(spark, awkward, tmp_path):
+    create_store(spark, str(tmp_path))
+    refresh_rollups(store_with_history(spark, awkward, str(tmp_path)), AS_OF)
     text = physical(spark.sql("SELECT * FROM bi_dashboard WHERE data_type = '湿度'"))
     assert text.count("FileScan") == 1 and "Exchange" not in text
 
@@ -109,3 +110,20 @@ def test_a_clustered_read_skips_most_rows(spark, exports, tmp_path, table, choic
 def test_slices_narrow_as_the_input_grows(spark):
     widths = [series.slice_width(spark.range(10**power)) for power in range(3, 14)]
     assert widths == sorted(widths, reverse=True) and set(widths) == set(series.SLICE_WIDTHS)
+
+
+def test_a_slice_filters_tags_before_it_aggregates(spark, small_exports, monkeypatch):
+    monkeypatch.setattr(browse.browse, "rollup_slice", lambda rows, *_: rows)
+    lines = physical(browse.rollup_slice(spark, small_exports)).splitlines()
+    top = next(n for n, line in enumerate(lines) if "partial_avg" in line)
+    below = takewhile(lambda line: indent(line) > indent(lines[top]), lines[top + 1 :])
+    assert any("EqualTo(floor,1F)" in line for line in below)
+
+
+def test_other_types_are_not_shuffled_when_tags_are_too_large_to_broadcast(spark, small_exports):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "640"}):
+        text = physical(rollups.humid_5min(spark, small_exports))
+        passing = joins.possibly_in(spark.range(-500, 500), spark.range(-90, 90, 7), "id")
+        assert passing.collect() == spark.range(-90, 90, 7).collect()
+    assert "ShuffledHashJoin" in text
+    assert "LeftSemi" in text.partition("FileScan parquet [timestamp#")[0].rpartition("Exchange")[2]

@@ -91,7 +91,8 @@ def metered(spark, store):
 
 
 def rewritten(before, after, table) -> set[str]:
-    return {day for day, _ in before.folders(table).items() ^ after.folders(table).items()}
+    old, new = before.folders(table), after.folders(table)
+    return {day for day in old | new if old.get(day) != new.get(day)}
 
 
 def test_a_late_reading_flips_a_flag_a_year_later(spark, metered):

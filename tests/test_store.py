@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import pairwise, permutations
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -141,18 +141,19 @@ def test_rows_outside_the_named_days_are_refused(filled):
         draft.replace(tables.MEASUREMENTS, draft.read(tables.MEASUREMENTS), [date(2026, 2, 1)])
 
 
-def test_obsolete_folders_are_those_no_kept_release_reads(spark, filled):
+def test_obsolete_files_are_those_no_recent_release_reads(spark, filled):
     as_of = date(2026, 3, 2)
     refresh_rollups(filled, as_of)
     earlier = filled.latest()
     load_readings(filled, delivery(spark, "a", "2026-03-01", ("2026-02-01", 1, 9.0)), as_of)
     replaced = (tables.MEASUREMENTS, tables.STATISTICS["power_1min"])
-    expected = {filled.root.path(earlier.folders(table)["2026-02-01"]) for table in replaced}
+    expected = {filled.root.path(*earlier.folders(table)["2026-02-01"]) for table in replaced}
     with filled.publish() as unfinished:
         unfinished.replace(tables.MEASUREMENTS, unfinished.read(tables.MEASUREMENTS))
-        assert {folder for folder in filled.obsolete_folders(1) if "day=" in folder} == expected
-        assert not [folder for folder in filled.obsolete_folders(2) if "day=" in folder]
-        assert not [folder for folder in filled.obsolete_folders(1) if "/tags/" in folder]
+        obsolete = filled.obsolete_files(timedelta(0))
+        assert {file.rpartition("/")[0] for file in obsolete if "day=" in file} == expected
+        assert not [file for file in obsolete if "/tags/" in file]
+        assert not filled.obsolete_files(timedelta(hours=1))
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
