@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterloom.execution import input_bytes, materialize
 from meterloom.functions.time import DAY, HOUR, MINUTE, day_of
-from meterloom.operators.joins import join_groups
+from meterloom.operators.joins import lookup
 
 # All widths divide a day, so no slice crosses midnight.
 SLICE_WIDTHS = (HOUR, 10 * MINUTE, MINUTE)
@@ -47,13 +47,12 @@ def sliced(readings: DataFrame) -> tuple[DataFrame, WindowSpec]:
             readings.groupBy("tag_id", midnight)
             .count()
             .groupBy("tag_id")
-            .agg(F.ceil(F.max("count") / SLICE_READINGS), F.sum("count"))
-            .toDF("tag_id", "_parts", "_n")
+            .agg(F.ceil(F.max("count") / SLICE_READINGS).alias("_parts"))
             .where("_parts > 1")
         )
-        rows = join_groups(readings, dense, "tag_id", size="_n", spread_by="timestamp", how="left")
+        rows = lookup(readings, dense, "tag_id", spread_by="timestamp", how="left")
         width = F.ceil(DAY_MICROSECONDS / F.coalesce("_parts", F.lit(1)))
-        elapsed = F.timestamp_diff("MICROSECOND", midnight, "timestamp")
+        elapsed = ((F.col("timestamp") - midnight).cast("decimal(11,6)") * 10**6).cast("bigint")
         start = F.col("timestamp") - F.lit(timedelta.resolution) * (elapsed % width)
     in_slice = Window.partitionBy("tag_id", "slice_start").orderBy("timestamp")
     return rows.select(*readings.columns, start.alias("slice_start")), in_slice

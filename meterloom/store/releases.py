@@ -152,7 +152,8 @@ class Draft(Release):
     def replace(self, table: Table, rows: DataFrame, days: Days | None = None) -> None:
         """Make `rows` the whole table, or the whole of the given days."""
         if days is None or days:
-            self._swap(table, days, self._written(table, self._write(table.name, table, rows)))
+            version = self._write(table.name, table, rows, None)
+            self._swap(table, days, self._written(table, version))
 
     def replace_each(
         self, tables: Sequence[Table], rows: DataFrame, named_by: str, days: Days | None = None
@@ -162,7 +163,7 @@ class Draft(Release):
         The column `named_by` holds the name of the table that a row belongs to.
         """
         if days is None or days:
-            version = self._write(f"by_{named_by}", tables[0], rows, named_by)
+            version = self._write(f"by_{named_by}", tables[0], rows, None, named_by)
             for table in tables:
                 self._swap(table, days, self._written(table, f"{version}/{named_by}={table.name}"))
 
@@ -181,12 +182,12 @@ class Draft(Release):
             stored = self._with_files(table, days)
             stale = _day_files(stored.join(sized(groups), groups.columns, "left_semi"))
         others = self._take_out(table, days, stale).join(sized(groups), groups.columns, "left_anti")
-        self.append(table, others.unionByName(_conformed(table, rows)))
+        self.append(table, others.unionByName(_conformed(table, rows)), days)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add `rows` in new files, without looking at what is stored."""
-        folders = self.folders(table)
-        for day, added in self._written(table, self._write(table.name, table, rows)).items():
+    def append(self, table: Table, rows: DataFrame, days: Collection | None = None) -> None:
+        """Add `rows`, which lie on `days`, in new files, without looking at what is stored."""
+        folders, version = self.folders(table), self._write(table.name, table, rows, days)
+        for day, added in self._written(table, version).items():
             folders[day] = folders.get(day, {}) | added
         self._tables[table.name] = folders
 
@@ -214,7 +215,7 @@ class Draft(Release):
         if days:
             others = self._take_out(table, days, stale).withColumn("_day", _day_text(table))
             others = others.join(sized(rows), key, "left_anti")
-            self.append(table, others.unionByName(rows.select(*others.columns)))
+            self.append(table, others.unionByName(rows.select(*others.columns)), days)
         changed_days = set(map(date.fromisoformat, days)) if table.time else set()
         return Change(rows.select(*table.schema.names), changed_days)
 
@@ -242,9 +243,13 @@ class Draft(Release):
         self._swap(table, days, {day: some for day, some in left.items() if some})
         return self._read_paths(table, taken)
 
-    def _write(self, parent: str, table: Table, rows: DataFrame, *outer: str) -> str:
+    def _write(
+        self, parent: str, table: Table, rows: DataFrame, days: Collection | None, *outer: str
+    ) -> str:
         version = f"{parent}/{self.number:010d}-{uuid4().hex[:12]}"
-        arranged, partitions = _arranged(table, _conformed(table, rows, *outer), *outer), [*outer]
+        small_tasks = min(len(days), SMALL_WRITE_TASKS) if days else SMALL_WRITE_TASKS
+        arranged = _arranged(table, _conformed(table, rows, *outer), small_tasks, *outer)
+        partitions = list(outer)
         if table.time:
             arranged = arranged.withColumn("month", month_of("day"))
             partitions += ["month", "day"]
@@ -433,11 +438,11 @@ def _conformed(table: Table, rows: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def _arranged(table: Table, rows: DataFrame, *outer: str) -> DataFrame:
+def _arranged(table: Table, rows: DataFrame, small_tasks: int, *outer: str) -> DataFrame:
     """Rows shuffled into equal ranges of the table's layout, so a large day or tag is split."""
     if not table.time:
         return rows.repartitionByRange(*outer, *table.sort_order())
     rows, order = rows.withColumn("day", day_of(table.time)), (*outer, "day", *table.sort_order())
     if input_bytes(rows) < SMALL_WRITE_BYTES:
-        return rows.repartitionByRange(SMALL_WRITE_TASKS, *order)
+        return rows.repartitionByRange(small_tasks, *order)
     return rows.repartitionByRange(*order)

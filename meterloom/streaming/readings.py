@@ -7,7 +7,6 @@ from the sink's store.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,8 +53,11 @@ def keep_counters(sink: StoreSink, cells: DataFrame) -> StreamingQuery:
     """Keep `LIVE_COUNTER`: the half-hourly closing readings and reset flags of energy meters."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
+        def closings_of(readings: DataFrame) -> DataFrame:
+            closings = rollups.closing_readings(readings, draft.dimensions())
+            return closings.drop("building_id", "location_id")
+
         changed = upsert_accepted(draft, _validated(draft, batch)).rows
-        closings_of = partial(rollups.closing_readings, dimensions=draft.dimensions())
         update_meters(draft, tables.LIVE_COUNTER, tables.LIVE_METER_DAYS, changed, closings_of)
 
     return sink.start(cells, apply)
