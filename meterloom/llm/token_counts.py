@@ -23,12 +23,14 @@ from meterloom.llm.corpus import ids_and_texts
 from meterloom.llm.sharing import broadcast
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-PRE_TOKEN = re.compile(r" *+[^ \n]+| +|\n")
+PRE_TOKEN = re.compile(r" *+(?:[^\W\d_]++(?:[^ \n.,][^ \n]*+)?|[^ \n]++)| +|\n")
 
 # An unknown character scores this far below the rarest piece, as in SentencePiece.
 UNKNOWN_PENALTY = 10.0
 CODE_POINTS = 0x110000
-TRIE_NODES = 650_000
+
+# A trie of this size takes about 250 MB.
+TRIE_NODES = 1_350_000
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,11 @@ class PrefixTrie(dict):
 
 
 def pre_tokens(text: str) -> list[str]:
-    """Words with the spaces before them, and line feeds. A text gets one leading space."""
+    """Words with the spaces before them, and line feeds. A text gets one leading space.
+
+    A full stop or comma after a word's letters begins a pre-token of its own, since SentencePiece
+    learns no pieces across that boundary.
+    """
     return PRE_TOKEN.findall(f" {text.replace(SPACE_MARK, ' ')}") if text else []
 
 
