@@ -23,7 +23,7 @@ from meterloom.llm.corpus import ids_and_texts
 from meterloom.llm.sharing import broadcast
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-PRE_TOKEN = re.compile(r" *+(?:[^\W\d_]++(?:[^ \n.,][^ \n]*+)?|[^ \n]++)| +|\n")
+PRE_TOKEN = re.compile(r" *+(?:[^\W\d_¹²³]++(?:[^ \n.,][^ \n]*+)?|[^ \n]++)| +|\n")
 
 # An unknown character scores this far below the rarest piece, as in SentencePiece.
 UNKNOWN_PENALTY = 10.0

@@ -48,7 +48,7 @@ def test_odd_rows_against_another_unigram_tokenizer(spark):
     vocabulary = UnigramVocabulary.from_sentencepiece(vocabulary_file(queries.COUNTING_VOCABULARY))
     reserved = [("<unk>", 0.0), *((f"<0x{byte:02X}>", 0.0) for byte in range(256))]
     other = Tokenizer(models.Unigram([*reserved, *vocabulary.scores.items()], 0, True))
-    rows = [*ODD_ROWS, (9, 'See e.g., "this".  Or (that), and so on... www.example.com,\n  done.')]
+    rows = [*ODD_ROWS, (9, 'See e.g., "this".  Or (that), 5 m². So... www.example.com,\n  done.')]
     expected = [(i, len(other.encode(f" {text}").ids) if text else 0) for i, text in rows]
     found = count_tokens(documents(spark, rows), vocabulary, trie_nodes=5000)
     assert found.select("doc_id", "n_tokens").collect() == expected
