@@ -198,11 +198,12 @@ class Draft(Release):
         being least; on a tie it is the new row. Only files that hold a superseded row are
         rewritten, so a replay writes nothing.
         """
-        rows = materialize(_conformed(table, rows)).withColumn("_day", _day_text(table))
+        rows = materialize(_conformed(table, rows)).withColumn("_day", _day(table))
         leading = F.col(next(column for column in table.order_columns if column != table.time))
         extents = rows.groupBy("_day").agg(F.min(leading), F.max(leading)).collect()
         days, lows, highs = zip(*extents) if extents else ((), (), ())
-        key, stale = ["_day", *table.key_columns], set()
+        days, stale = set(map(str, days)), set()
+        key = table.key_columns + ([] if table.time in table.key_columns else ["_day"])
         if self.folders(table).keys() & days:
             # Files cover ranges of the leading column, so this skips most of a large day.
             stored = self._with_files(table, days).where(leading.between(min(lows), max(highs)))
@@ -213,7 +214,7 @@ class Draft(Release):
             stale = _day_files(rows)
             days = {day for day, _ in stale}
         if days:
-            others = self._take_out(table, days, stale).withColumn("_day", _day_text(table))
+            others = self._take_out(table, days, stale).withColumn("_day", _day(table))
             others = others.join(sized(rows), key, "left_anti")
             self.append(table, others.unionByName(rows.select(*others.columns)), days)
         changed_days = set(map(date.fromisoformat, days)) if table.time else set()
@@ -221,7 +222,7 @@ class Draft(Release):
 
     def _with_files(self, table: Table, days: Collection) -> DataFrame:
         file = F.col("_metadata.file_name").alias("_file")
-        return self.read(table, days).select("*", _day_text(table).alias("_day"), file)
+        return self.read(table, days).select("*", _day(table).alias("_day"), file)
 
     def _list_files(self, table: Table, days: Collection) -> Iterator[tuple[str, str, str, int]]:
         folders = self.folders(table)
@@ -414,13 +415,13 @@ def _as_datetime(moment: date) -> datetime:
     return moment if isinstance(moment, datetime) else datetime.combine(moment, time.min)
 
 
-def _day_text(table: Table) -> Column:
-    return day_of(table.time).cast("string") if table.time else F.lit(WHOLE_TABLE)
+def _day(table: Table) -> Column:
+    return day_of(table.time) if table.time else F.lit(WHOLE_TABLE)
 
 
 def _day_files(rows: DataFrame) -> set[tuple[str, str]]:
     """The (day, file) pairs among `rows`: no more than Spark lists anyway to read those days."""
-    return set(map(tuple, rows.select("_day", "_file").distinct().collect()))
+    return {(str(day), file) for day, file in rows.select("_day", "_file").distinct().collect()}
 
 
 def _wins(table: Table, prefer: Sequence[str]) -> Column:
