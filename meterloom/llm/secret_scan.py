@@ -139,9 +139,14 @@ def _matches(text: Column, shape: Shape) -> Column:
 
 
 def _tested(matches: Column) -> Column:
-    """The matches that have an encoding, each with its `p_value`."""
+    """The matches that have an encoding, each with its `p_value`.
+
+    A token of a known shape is reported anyway, and would only raise the bar for the others.
+    """
+    known = "|".join(shape.pattern for shape in KNOWN_SHAPES if not shape.group)
+    unknown = F.filter(matches, lambda match: ~match["token"].rlike(rf"\A(?:{known})\z"))
     tested = F.transform(
-        matches, lambda m: m.withField("p_value", randomness.battery(m["token"])["p_value"])
+        unknown, lambda m: m.withField("p_value", randomness.battery(m["token"])["p_value"])
     )
     return F.filter(tested, lambda match: match["p_value"].isNotNull())
 
