@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.execution import materialize
-from meterloom.operators.joins import lookup
+from meterloom.operators.joins import counted_lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest neighbour."""
     lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
     return (
-        lookup(links, lowest, "low", spread_by="high", how="left")
+        counted_lookup(links, lowest, "low", spread_by="high", how="left")
         .select("high", F.coalesce("lowest", "low").alias("low"))
         .distinct()
     )
@@ -53,7 +53,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        lookup(links, lowest, "high", spread_by="low")
+        counted_lookup(links, lowest, "high", spread_by="low")
         .select(moved.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.execution import broadcast_limit, fits_broadcast, shuffle_partitions
+from meterloom.execution import (
+    broadcast_limit,
+    fits_broadcast,
+    materialize,
+    scratch_scope,
+    shuffle_partitions,
+)
 
 SALTS = 16
 ROWS_PER_SALT = 128
@@ -34,9 +42,20 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(rows, table, keys, F.lit(SALTS), spread_by, how)
+
+
+def counted_lookup(
+    rows: DataFrame, table: DataFrame, on: str, *, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """`lookup` for stored `rows`, whose key column is cheap to read once more.
+
+    If the table is too large to broadcast, the rows of each key are counted first. A busy key is
+    then spread over as many tasks as its share calls for, and the table's other rows are sent once.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, how)
+    return _salted_join(rows, table, [on], _salts_by_share(rows, on), spread_by, how)
 
 
 def join_groups(
@@ -62,17 +81,23 @@ def join_groups(
 
 
 def possibly_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All `rows` whose integer `key` is in `wanted`, and few others, without shuffling them.
+    """All `rows` whose integer `key` is in `wanted`, and few others, without shuffling them."""
+    return sift(rows, wanted, key)[0]
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Part `rows`, without a shuffle, into those whose `key` may be in `wanted` and the rest.
 
-    The keys are folded into a bitmap of no more words than the broadcast limit allows.
+    The integer keys are folded into a bitmap of no more words than the broadcast limit allows. The
+    more keys there are, the more rows count as possible; a wanted row is never among the rest.
     """
     words = broadcast_limit(rows.sparkSession) // BITMAP_ROW_BYTES
     if words < 1:
-        return rows
+        return rows, rows.limit(0)
     word, bit = F.pmod(F.shiftright(key, 6), F.lit(words)), F.expr(f"shiftleft(1L, {key} & 63)")
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
 def sized(rows: DataFrame) -> DataFrame:
@@ -87,3 +112,32 @@ def shuffled(rows: DataFrame) -> DataFrame:
     millions of rows for a small table.
     """
     return rows.hint("merge")
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], salts: Column, spread_by: str, how: str
+) -> DataFrame:
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_by_share(rows: DataFrame, key: str) -> Column:
+    """How many salts each key needs, as a power of two, to fill only part of a task with each.
+
+    No more keys than there are such parts can need a second salt, which bounds what is collected.
+    """
+    parts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    with scratch_scope():
+        sizes = materialize(rows.groupBy(key).agg(F.count("*").alias("_rows")))
+        (total,) = sizes.agg(F.sum("_rows")).first()
+        part = max((total or 0) / parts, ROWS_PER_SALT)
+        busy = sizes.where(F.col("_rows") > part).collect()
+    with_salts = defaultdict(list)
+    for value, size in busy:
+        with_salts[2 ** math.ceil(math.log2(size / part))].append(value)
+    salts = F.lit(1)
+    for number, values in with_salts.items():
+        is_one = F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(values))
+        salts = F.when(is_one, number).otherwise(salts)
+    return salts

@@ -13,7 +13,7 @@ from meterloom.domain import Dimensions
 from meterloom.execution import fits_broadcast, materialize
 from meterloom.functions.time import HOUR, bucket
 from meterloom.functions.values import is_finite
-from meterloom.operators.joins import lookup, possibly_in
+from meterloom.operators.joins import counted_lookup, lookup, possibly_in
 
 TAG_PARENTS = ("building_id", "location_id", "measure_type_id")
 
@@ -63,7 +63,7 @@ def readings_of(measurements: DataFrame, tags: DataFrame) -> DataFrame:
     # Once they are written out, the wanted tags have a size of their own, which may well fit.
     if not fits_broadcast(tags) and not fits_broadcast(tags := materialize(tags)):
         readings = possibly_in(readings, tags, "tag_id")
-    return lookup(readings, tags, "tag_id", spread_by="timestamp")
+    return counted_lookup(readings, tags, "tag_id", spread_by="timestamp")
 
 
 def active_readings(measurements: DataFrame, dimensions: Dimensions, *measures: str) -> DataFrame:

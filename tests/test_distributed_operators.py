@@ -17,7 +17,7 @@ from meterloom.domain import TEMPERATURE
 from meterloom.functions.time import DAY, HOUR
 from meterloom.operators import correlation, quality, ranking, series
 from meterloom.operators.components import connected_components
-from meterloom.operators.joins import lookup
+from meterloom.operators.joins import counted_lookup, lookup, sift
 from tests.builders import at, configured, dimensions, frame, tag, tuples
 
 START = at("2026-03-07 22:00")
@@ -44,6 +44,36 @@ def test_salted_lookup_splits_a_busy_key(spark):
     assert largest_share(lookup(rows, table, "key", spread_by="id")) < 0.4
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_counted_lookup_equals_a_join(spark, how):
+    rows = frame(spark, "n int, key int", [(n, [1, 1, 2, n, None][n % 5]) for n in range(2000)])
+    table = frame(spark, "key int, label string", [(1, "a"), (1, "b"), (8, "c"), (None, "d")])
+    expected = tuples(rows.join(table, "key", how))
+    assert tuples(counted_lookup(rows, table, "key", spread_by="n", how=how)) == expected
+    assert counted_lookup(rows.limit(0), table, "key", spread_by="n", how=how).isEmpty()
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("busy", [0, None])
+def test_counted_lookup_spreads_a_busy_key_further_as_tasks_are_added(spark, busy):
+    key = F.when(F.col("id") % 10 > 0, F.lit(busy)).otherwise(F.col("id"))
+    rows, table = spark.range(100_000).withColumn("key", key), spark.range(100_000).toDF("key")
+    with configured(spark, {"spark.sql.shuffle.partitions": "100"}):
+        joined = counted_lookup(rows, table, "key", spread_by="id", how="left")
+        assert largest_share(joined) < 0.04
+
+
+@pytest.mark.parametrize("limit, most_possible", [("-1", 1001), ("64", 250), ("1m", 26)])
+def test_sifting_parts_the_rows_and_loses_no_wanted_one(spark, limit, most_possible):
+    rows = frame(spark, "id bigint", [(n,) for n in (None, *range(-500, 500))])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        possible, rest = sift(rows, spark.range(-90, 90, 7), "id")
+        assert tuples(possible.union(rest)) == tuples(rows)
+        ids = {row.id for row in possible.collect()}
+    assert ids >= set(range(-90, 90, 7)) and len(ids) <= most_possible
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_positions_and_medians_span_blocks(spark):
     chance = random.Random(4)
