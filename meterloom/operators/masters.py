@@ -67,8 +67,7 @@ BOUNDS = ("min_value", "max_value")
 FIELDS = (*IDS, "floor", "unit", *BOUNDS, "is_active")
 
 # Greatest lengths, in characters.
-MAX_UNIT_LENGTH = 5
-MAX_TAG_CODE_LENGTH = 10
+MAX_LENGTHS = {"unit": 5, "tag_code": 10}
 
 CHECKS = ("column", "key", "reference")
 VIOLATION_COUNTS = tuple(f"{check}_violations" for check in CHECKS)
@@ -119,27 +118,28 @@ def typed_rows(texts: DataFrame) -> DataFrame:
     )
 
 
+def _broken_rule(field: str, text: Column) -> Column:
+    """The first rule that the text of a field breaks, or null. Bounds may be blank or NaN."""
+    rules = {"not_null": text.isNull()}
+    if field in MAX_LENGTHS:
+        rules["too_long"] = F.char_length(text) > MAX_LENGTHS[field]
+    if field in (*IDS, *BOUNDS):
+        number = to_id(text) if field in IDS else to_bound(text)
+        rules |= {"not_numeric": ~is_decimal(text), "overflow": number.isNull()}
+    broken = first_match(rules)
+    return F.when(F.lower(F.trim(text)) != "nan", broken) if field in BOUNDS else broken
+
+
 def column_violations(texts: DataFrame) -> DataFrame:
     """Fields of `field_texts` that are missing, not numeric, too large or too long."""
-    checked = (*IDS, "floor", "unit", *BOUNDS, "tag_code")
-    own = {name: F.lit([table.name, *table.fields]) for name, table in MASTER_TABLES.items()}
-    column, text = F.col("column_name"), F.col("text")
-    is_id, is_bound = column.isin(*IDS), column.isin(*BOUNDS)
-    max_length = switch("column_name", {"unit": MAX_UNIT_LENGTH, "tag_code": MAX_TAG_CODE_LENGTH})
-    unbounded = is_bound & (text.isNull() | (F.lower(F.trim(text)) == "nan"))
-    rule = first_match(
-        {
-            "not_null": text.isNull(),
-            "not_numeric": (is_id | is_bound) & ~is_decimal(text),
-            "overflow": (is_id & to_id(text).isNull()) | (is_bound & to_bound(text).isNull()),
-            "too_long": F.char_length(text) > max_length,
-        }
-    )
+    rules = {
+        field: F.when(_has_field(field), _broken_rule(field, F.col(field)))
+        for field in (*IDS, "floor", "unit", *BOUNDS)
+    }
+    rules["tag_code"] = F.when(_is_table("tbl_tags"), _broken_rule("tag_code", F.col("name")))
     return (
-        texts.withColumn("tag_code", F.col("name"))
-        .unpivot(list(ROW_KEY), list(checked), "column_name", "text")
-        .where(F.array_contains(switch("table_name", own), column) & ~unbounded)
-        .select(*ROW_KEY, column, rule.alias("rule"))
+        texts.withColumns(rules)
+        .unpivot(list(ROW_KEY), list(rules), "column_name", "rule")
         .where(F.col("rule").isNotNull())
     )
 
