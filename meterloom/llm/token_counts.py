@@ -32,6 +32,9 @@ CODE_POINTS = 0x110000
 # A trie of this size takes about 250 MB.
 TRIE_NODES = 1_350_000
 
+# Longer prefixes are hardly ever shared, so they are scored without being stored.
+TRIE_DEPTH = 256
+
 
 @dataclass(frozen=True)
 class UnigramVocabulary:
@@ -66,12 +69,14 @@ class UnigramVocabulary:
 class PrefixTrie(dict):
     """Maps a pre-token to its token count, inserting it on first sight.
 
-    A trie that has grown beyond `max_nodes` starts afresh, which changes no result.
+    A trie that has grown beyond `max_nodes` starts afresh, and only the start of a very long
+    pre-token is stored. Both bound the memory, and neither changes a result.
     """
 
     def __init__(self, vocabulary: UnigramVocabulary, max_nodes: int = TRIE_NODES) -> None:
         super().__init__()
         self._max_nodes = max_nodes
+        self._depth = max([TRIE_DEPTH, *map(len, vocabulary.scores)])
         self._byte_fallback = vocabulary.byte_fallback
         self._unknown = min(vocabulary.scores.values(), default=0.0) - UNKNOWN_PENALTY
         # Mere endings of pieces are listed too, so that looking back can stop at the first miss.
@@ -92,14 +97,31 @@ class PrefixTrie(dict):
         if len(self._children) > self._max_nodes:
             self._start_afresh()
         children, node, path = self._children, 0, [0]
-        for character in pre_token:
+        for character in pre_token[: self._depth]:
             edge = node * CODE_POINTS + ord(character)
             if (node := children.get(edge)) is None:
                 children[edge] = node = self._add_node(pre_token, path)
             path.append(node)
+        if len(pre_token) > self._depth:
+            return self._count_beyond_depth(pre_token, path)
         self[pre_token] = count = self._tokens[node]
         return count
 
+    def _count_beyond_depth(self, pre_token: str, path: list[int]) -> int:
+        """Go on from the deepest node, keeping only the scores that a piece can reach back to."""
+        forward, tokens, depth = self._forward, self._tokens, self._depth
+        stored = len(tokens)
+        for done in range(depth, len(pre_token), depth):
+            stretch = pre_token[done - depth : done + depth]
+            while len(path) <= len(stretch):
+                path.append(self._add_node(stretch, path))
+            for values in (forward, tokens):
+                values[stored:] = array(values.typecode, [values[node] for node in path[depth:]])
+            path = list(range(stored, len(tokens)))
+        count = tokens[-1]
+        del forward[stored:], tokens[stored:]
+        return count
+
     def _add_node(self, pre_token: str, path: list[int]) -> int:
         """Score the prefix that is one character longer than `path`, from its ancestors."""
         forward, tokens, score_of = self._forward, self._tokens, self._endings.get

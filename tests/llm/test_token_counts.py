@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,7 +10,7 @@ from tokenizers import Tokenizer, models
 
 from meterloom.llm import queries
 from meterloom.llm.corpus import read_table
-from meterloom.llm.token_counts import PrefixTrie, UnigramVocabulary, count_tokens
+from meterloom.llm.token_counts import TRIE_DEPTH, PrefixTrie, UnigramVocabulary, count_tokens
 from meterloom.llm.tokenizing import vocabulary_file
 from tests.llm.corpora import ODD_ROWS, documents
 
@@ -37,6 +39,16 @@ def test_a_shared_prefix_is_scored_once():
     assert trie.nodes == 5
 
 
+@pytest.mark.parametrize("length", [TRIE_DEPTH, TRIE_DEPTH + 1, 2 * TRIE_DEPTH, 20_001])
+def test_a_very_long_word_is_counted_whole_but_not_stored(length):
+    other = Tokenizer(models.Unigram([("<unk>", 0.0), *SCORES.items()], 0, False))
+    word = "".join(random.Random(length).choices(list(SCORES), k=length))[:length]
+    trie = PrefixTrie(UnigramVocabulary(SCORES))
+    assert trie[word] == trie[word] == len(other.encode(word).ids)
+    assert trie.nodes == TRIE_DEPTH
+    assert trie["ccabca"] == len(other.encode("ccabca").ids)
+
+
 def test_ties_and_unknown_characters():
     scores = {"a": -1.0, "aa": -2.0, "a温": -1.0}
     assert PrefixTrie(UnigramVocabulary(scores))["aa"] == 1
