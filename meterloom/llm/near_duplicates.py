@@ -33,7 +33,7 @@ from meterloom.llm.minhash import (
 from meterloom.llm.sharing import broadcast
 from meterloom.llm.vectors import count_hashes
 from meterloom.operators.components import connected_components
-from meterloom.operators.joins import join_groups
+from meterloom.operators.joins import join_groups, possibly_in, sift, sized
 
 FREQUENCY_CELLS = 2**20
 KEYS = pa.list_(pa.int64())
@@ -71,12 +71,23 @@ def drop_near_duplicates(
     """One row, with all its columns, of each group that `find_near_duplicates` finds.
 
     Of rows that share the kept id, the one with the lowest hash stays. Rows with a null id stay.
+    Rows that a bitmap of the dropped and the repeated ids clears are passed on without a shuffle.
     """
-    dropped = find_near_duplicates(documents, settings).where("NOT kept").select("doc_id")
-    rows = documents.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
+    verdicts = find_near_duplicates(documents, settings).where("doc_id IS NOT NULL")
+    contested = verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
+    contested = materialize(contested.drop("count"))
+    rows = documents.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("bigint"), F.struct("*").alias("row")
+    )
+    suspects, cleared = sift(rows, contested, "doc_id")
     same_id = Window.partitionBy("doc_id").orderBy(F.xxhash64(F.col("row").cast("string")))
-    kept = rows.join(dropped, "doc_id", "left_anti").withColumn("n", F.row_number().over(same_id))
-    return kept.where("n = 1").select("row.*").union(documents.where("doc_id IS NULL"))
+    survivors = (
+        suspects.join(sized(contested.where("NOT kept")), "doc_id", "left_anti")
+        .withColumn("n", F.row_number().over(same_id))
+        .where("n = 1")
+        .drop("n")
+    )
+    return cleared.union(survivors).select("row.*").union(documents.where("doc_id IS NULL"))
 
 
 def _sketch(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -106,7 +117,7 @@ def _components(sketches: DataFrame, texts: DataFrame, settings: MinHashSettings
     copies = join_groups(copies, originals, "digest", size="copies", spread_by="high")
 
     members = _neighbourhoods(sets.withColumn("node", F.col("doc_id")), settings)
-    worded = texts.where(F.col("text").rlike(HAS_WORD))
+    worded = possibly_in(texts, members, "doc_id").where(F.col("text").rlike(HAS_WORD))
     members = materialize(members.hint("shuffle_hash").join(worded, "doc_id").distinct())
     near = _verify(_blocks_with_hub(members), settings)
     components = connected_components(near.union(copies.where("high > low").select("high", "low")))

@@ -10,6 +10,7 @@ from meterloom.llm import queries
 from meterloom.llm.corpus import read_table
 from meterloom.llm.minhash import CirculantMinHash, MinHashSettings, rarest_shingles, shingle_set
 from meterloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from tests.builders import configured
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose
 
 
@@ -94,6 +95,13 @@ def test_odd_rows(spark):
     assert ids == [None, None, -7, 1, 2, 3, 4, 5, 6, 8, 22, 2**62]
 
 
+def test_a_crowded_bitmap_of_ids_drops_nothing_more(spark):
+    rows = [(i, prose(i if i % 8 else i + 1, 30)) for i in range(200)]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "96"}):
+        kept = drop_near_duplicates(documents(spark, rows + rows[:20])).select("doc_id").collect()
+    assert sorted(kept) == [(i,) for i, *_, is_kept in every_pair(rows) if is_kept]
+
+
 def test_an_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).isEmpty()
 
