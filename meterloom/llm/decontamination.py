@@ -14,7 +14,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +51,8 @@ WINDOWS_AT_ONCE = 8192
 
 @dataclass(frozen=True)
 class MatchSettings:
-    """`radius` bounds the Hamming distance of candidates, and `similarity` decides on them.
+    """Every window within `radius` bits of an item is a candidate, and so is any within `reach`
+    that the same look-ups turn up. `similarity` decides on the candidates.
 
     Window sizes rise in steps of `size_step`, and an item takes the largest that it fills; 1 gives
     every item its exact size, at a cost for each size. One index holds about `index_entries`
@@ -62,6 +63,7 @@ class MatchSettings:
     shingle_words: int = 2
     similarity: float = 0.75
     radius: int = 8
+    reach: int = 14
     size_step: float = 1.3
     index_entries: int = 12_000_000
 
@@ -82,12 +84,16 @@ class Item:
 
     def similarity(self, stretch: np.ndarray) -> float:
         """The share of the item's weight that is in `stretch`, counting repeats one for one."""
-        distinct, first, needed = np.unique(self.shingles, return_index=True, return_counts=True)
+        distinct, needed, weights = self._tally
         stretch = np.sort(stretch)
         present = stretch.searchsorted(distinct, "right") - stretch.searchsorted(distinct)
-        weights = self.weights[first]
         return float(weights @ np.minimum(present, needed) / (weights @ needed))
 
+    @cached_property
+    def _tally(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        distinct, first, counts = np.unique(self.shingles, return_index=True, return_counts=True)
+        return distinct, counts, self.weights[first]
+
 
 class ItemSearch:
     """Searches texts for some items. The indexes are built where they are first used."""
@@ -140,8 +146,9 @@ class ItemSearch:
                 (windows,) = window_fingerprints(item.shingles, [size])
                 fingerprints[size].append(windows)
                 origins[size] += [(number, offset) for offset in range(len(windows))]
+            radius, reach = self._settings.radius, self._settings.reach
             for size, windows in fingerprints.items():
-                index = HammingIndex(np.concatenate(windows), self._settings.radius)
+                index = HammingIndex(np.concatenate(windows), radius, reach)
                 self._by_size[size] = index, np.array(origins[size])
         return self._by_size
 

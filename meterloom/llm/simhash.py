@@ -34,11 +34,12 @@ class HammingIndex:
     """Finds every stored fingerprint within `radius` bits (Norouzi et al., CVPR 2012).
 
     Two fingerprints that close differ by at most `radius // 3` bits in one of their three blocks.
-    Each block is filed under all values that near to it, so a search is three look-ups.
+    Each block is filed under all values that near to it, so a search is three look-ups. They also
+    turn up many, though not all, fingerprints a little further off; those within `reach` are kept.
     """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self._fingerprints, self._radius = fingerprints, radius
+    def __init__(self, fingerprints: np.ndarray, radius: int, reach: int = 0) -> None:
+        self._fingerprints, self._reach = fingerprints, max(radius, reach)
         near_blocks = [
             base + (block[:, None] ^ _flips(bits, radius // len(BLOCK_BITS)))
             for base, bits, block in _blocks(fingerprints)
@@ -64,7 +65,7 @@ class HammingIndex:
             sizes = end - first
             entries = np.arange(sizes.sum()) + np.repeat(end - sizes.cumsum(), sizes)
             asked, stored = np.repeat(hits, sizes), self._entries[entries] & 2**32 - 1
-            near = np.bitwise_count(queries[asked] ^ self._fingerprints[stored]) <= self._radius
+            near = np.bitwise_count(queries[asked] ^ self._fingerprints[stored]) <= self._reach
             found.append(np.stack([asked[near], stored[near]]))
         return tuple(np.hstack(found))
 

@@ -85,6 +85,18 @@ def test_recall_of_items_with_a_changed_word(spark):
     assert len(found) >= 0.9 * len(items)
 
 
+def test_reaching_beyond_the_radius_finds_more_edited_items_and_nothing_else(spark):
+    rng = random.Random(2)
+    items = [prose(i, rng.randint(30, 59)) for i in range(200)]
+    changed = (edited(item, *rng.sample(range(30), 3)) for item in items)
+    rows = [(i, f"{prose(300 + i, 40)} {t} {prose(600 + i, 40)}") for i, t in enumerate(changed)]
+    tables = documents(spark, rows), benchmark(spark, enumerate(items))
+    within_radius = set(pairs(find_contamination(*tables, MatchSettings(reach=0))))
+    found = set(pairs(find_contamination(*tables)))
+    assert within_radius < found <= {(i, i) for i in range(len(items))}
+    assert len(found) >= 0.85 * len(items)
+
+
 def test_shingles_that_items_share_weigh_less(spark):
     items = benchmark(spark, [(i, f"which of these is {name}") for i, name in enumerate("abc")])
     settings = MatchSettings(similarity=0.1, size_step=3)
