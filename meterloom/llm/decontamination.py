@@ -197,7 +197,10 @@ def _passes(benchmark: DataFrame, settings: MatchSettings) -> Iterator[Column]:
 def _matches(search: Broadcast) -> Column:
     @F.arrow_udf(from_arrow_type(pa.list_(MATCH)))
     def matches(texts: pa.Array) -> pa.Array:
-        return search.value.matches(texts)
+        found = search.value.matches(texts)
+        # Workers outlive their tasks, and Arrow would keep the memory of their largest batch.
+        pa.default_memory_pool().release_unused()
+        return found
 
     return matches("text")
 
@@ -232,7 +235,8 @@ def _weighted_items(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
         )
     )
     shingles = items.select("item", "item_id", F.posexplode("hashes").alias("place", "shingle"))
-    found_in = materialize(shingles.groupBy("shingle").agg(F.count_distinct("item").alias("items")))
+    once_per_item = items.select(F.explode(F.array_distinct("hashes")).alias("shingle"))
+    found_in = materialize(once_per_item.groupBy("shingle").agg(F.count("*").alias("items")))
     weight = F.log1p(items.count() / F.col("items")).alias("weight")
     return materialize(
         join_groups(shingles, found_in, "shingle", size="items", spread_by="item")
