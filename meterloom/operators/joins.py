@@ -9,13 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.execution import (
-    broadcast_limit,
-    fits_broadcast,
-    materialize,
-    scratch_scope,
-    shuffle_partitions,
-)
+from meterloom.execution import broadcast_limit, fits_broadcast, shuffle_partitions
 
 SALTS = 16
 ROWS_PER_SALT = 128
@@ -48,7 +42,7 @@ def lookup(
 def counted_lookup(
     rows: DataFrame, table: DataFrame, on: str, *, spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """`lookup` for stored `rows`, whose key column is cheap to read once more.
+    """`lookup` for stored `rows`, whose key column is cheap to read again.
 
     If the table is too large to broadcast, the rows of each key are counted first. A busy key is
     then spread over as many tasks as its share calls for, and the table's other rows are sent once.
@@ -128,13 +122,10 @@ def _salts_by_share(rows: DataFrame, key: str) -> Column:
     No more keys than there are such parts can need a second salt, which bounds what is collected.
     """
     parts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    with scratch_scope():
-        sizes = materialize(rows.groupBy(key).agg(F.count("*").alias("_rows")))
-        (total,) = sizes.agg(F.sum("_rows")).first()
-        part = max((total or 0) / parts, ROWS_PER_SALT)
-        busy = sizes.where(F.col("_rows") > part).collect()
+    part = max(rows.count() / parts, ROWS_PER_SALT)
+    busy = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > part)
     with_salts = defaultdict(list)
-    for value, size in busy:
+    for value, size in busy.collect():
         with_salts[2 ** math.ceil(math.log2(size / part))].append(value)
     salts = F.lit(1)
     for number, values in with_salts.items():
