@@ -118,28 +118,33 @@ def typed_rows(texts: DataFrame) -> DataFrame:
     )
 
 
-def _broken_rule(field: str, text: Column) -> Column:
-    """The first rule that the text of a field breaks, or null. Bounds may be blank or NaN."""
-    rules = {"not_null": text.isNull()}
-    if field in MAX_LENGTHS:
-        rules["too_long"] = F.char_length(text) > MAX_LENGTHS[field]
-    if field in (*IDS, *BOUNDS):
-        number = to_id(text) if field in IDS else to_bound(text)
-        rules |= {"not_numeric": ~is_decimal(text), "overflow": number.isNull()}
-    broken = first_match(rules)
-    return F.when(F.lower(F.trim(text)) != "nan", broken) if field in BOUNDS else broken
+def _broken_rule() -> Column:
+    """The first rule that `text` breaks as `column_name`, or null. Bounds may be blank or NaN."""
+    text, field = F.col("text"), F.col("column_name")
+    is_id, is_bound = field.isin(*IDS), field.isin(*BOUNDS)
+    broken = first_match(
+        {
+            "not_null": text.isNull(),
+            "too_long": F.char_length(text) > switch("column_name", MAX_LENGTHS),
+            "not_numeric": (is_id | is_bound) & ~is_decimal(text),
+            "overflow": (is_id & to_id(text).isNull()) | (is_bound & to_bound(text).isNull()),
+        }
+    )
+    return F.when(~is_bound | (F.lower(F.trim(text)) != "nan"), broken)
 
 
 def column_violations(texts: DataFrame) -> DataFrame:
-    """Fields of `field_texts` that are missing, not numeric, too large or too long."""
-    rules = {
-        field: F.when(_has_field(field), _broken_rule(field, F.col(field)))
-        for field in (*IDS, "floor", "unit", *BOUNDS)
-    }
-    rules["tag_code"] = F.when(_is_table("tbl_tags"), _broken_rule("tag_code", F.col("name")))
+    """Fields of `field_texts` that are missing, not numeric, too large or too long.
+
+    The fields are stacked first, so that Spark compiles the rules once and not once per field.
+    """
+    checked = (*IDS, "floor", "unit", *BOUNDS)
+    applies = {field: _has_field(field) for field in checked} | {"tag_code": _is_table("tbl_tags")}
     return (
-        texts.withColumns(rules)
-        .unpivot(list(ROW_KEY), list(rules), "column_name", "rule")
+        texts.withColumnRenamed("name", "tag_code")
+        .unpivot(list(ROW_KEY), list(applies), "column_name", "text")
+        .where(switch("column_name", applies))
+        .select(*ROW_KEY, "column_name", F.explode(F.array(_broken_rule())).alias("rule"))
         .where(F.col("rule").isNotNull())
     )
 
