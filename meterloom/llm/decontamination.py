@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from meterloom.execution import materialize
 from meterloom.llm.corpus import ids_and_texts
 from meterloom.llm.hashing import hash_runs, hash_words, utf8_texts
-from meterloom.llm.sharing import broadcast
+from meterloom.llm.sharing import broadcast, limit_text_batches
 from meterloom.llm.simhash import HammingIndex, window_fingerprints
 from meterloom.operators.joins import join_groups
 
@@ -188,6 +188,7 @@ def shingle_texts(texts: pa.Array, settings: MatchSettings) -> list[np.ndarray]:
 
 def _passes(benchmark: DataFrame, settings: MatchSettings) -> Iterator[Column]:
     """For each part of the benchmark, the matches of the column `text`, valid until the next."""
+    limit_text_batches(benchmark.sparkSession)
     for items in _parts(_weighted_items(benchmark, settings), settings):
         search = broadcast(benchmark.sparkSession, ItemSearch(items, settings))
         yield _matches(search)

@@ -30,7 +30,7 @@ from meterloom.llm.minhash import (
     rarest_shingles,
     shingle_set,
 )
-from meterloom.llm.sharing import broadcast
+from meterloom.llm.sharing import broadcast, limit_text_batches
 from meterloom.llm.vectors import count_hashes
 from meterloom.operators.components import connected_components
 from meterloom.operators.joins import join_groups, possibly_in, sift, sized
@@ -62,6 +62,7 @@ def find_near_duplicates(
             "doc_id", "n_shingles", "node AS component_id", "doc_id <=> node AS kept"
         )
 
+    limit_text_batches(documents.sparkSession)
     return materialize_result(documents.sparkSession, find)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from meterloom.execution import shuffle_partitions
 from meterloom.llm.corpus import ids_and_texts
-from meterloom.llm.sharing import broadcast
+from meterloom.llm.sharing import broadcast, limit_text_batches
 from meterloom.llm.tokenizing import ID_TYPE, DocumentEncoder, pack_ids
 from meterloom.llm.vectors import Batches
 
@@ -80,6 +80,7 @@ def pack_documents(
     the rows, so a repeated task yields the same sequences.
     """
     spark = documents.sparkSession
+    limit_text_batches(spark)
     encoder = broadcast(spark, DocumentEncoder(tokenizer_file, end_id))
     texts = ids_and_texts(documents)
     (text_bytes,) = texts.agg(F.sum(F.octet_length("text") + 1)).first()
@@ -185,6 +186,7 @@ def _pack_shards(
             shards, doc_ids = batch["shard"].to_pylist(), batch["doc_id"].to_pylist()
             for shard, doc_id, ids in zip(shards, doc_ids, encoder.value.encode(batch["text"])):
                 yield shard, Piece(doc_id, len(ids) // ID_TYPE.itemsize, 0, ids)
+            pa.default_memory_pool().release_unused()
 
     def placed() -> Iterator[tuple]:
         for shard, members in groupby(documents(), itemgetter(0)):

@@ -1,4 +1,4 @@
-"""Sending models and vocabularies to the workers."""
+"""Sending models, vocabularies and texts to the workers."""
 
 from __future__ import annotations
 
@@ -8,6 +8,20 @@ from typing import Any
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXT_BATCH_BYTES = 3 * 1024**2
+
+
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in small batches, unless it has chosen their size.
+
+    A batch is held several times over outside the heap, by the executor and by its worker. At
+    Spark's default size that is hundreds of megabytes. The limit changes no result, and it stays
+    set because Spark reads it only when a DataFrame is computed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, TEXT_BATCH_BYTES)
+
 
 def broadcast(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast a value together with the code of its classes, which workers may not have.
