@@ -51,14 +51,19 @@ MARKER = "[SECRET]"
 UTF32_MARK = "\N{BYTE ORDER MARK}".encode("utf-32-be")
 
 
-def scan_secrets(documents: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def scan_secrets(
+    documents: DataFrame, rate: float = FALSE_DISCOVERY_RATE, *, whole_matches: bool = False
+) -> DataFrame:
     """One row per input row, repeats and null ids included: `doc_id` and `spans`.
 
     A span has `kind`, `start` and `end`. Spans come by start, then in the order of `KINDS`. Known
     shapes may overlap each other; a random token inside one of them is not reported again. Whole
     texts are scanned, each on its own, and a null or empty text has no spans.
+
+    The span of an assignment is its value. With `whole_matches` it starts at the keyword.
     """
-    return documents.select("doc_id", F.explode(F.array(find_spans("text", rate))).alias("spans"))
+    spans = find_spans("text", rate, whole_matches=whole_matches)
+    return documents.select("doc_id", F.explode(F.array(spans)).alias("spans"))
 
 
 def redact_secrets(
@@ -90,12 +95,15 @@ def redact_secrets(
     return F.coalesce(bind(redact, find_spans(text, rate)), text)
 
 
-def find_spans(text: Column | str, rate: float = FALSE_DISCOVERY_RATE) -> Column:
+def find_spans(
+    text: Column | str, rate: float = FALSE_DISCOVERY_RATE, *, whole_matches: bool = False
+) -> Column:
     """The spans of one text, as `scan_secrets` describes them."""
     text = F.coalesce(text, F.lit(""))
     found = [_matches(text, shape) for shape in KNOWN_SHAPES]
     found.append(randomness.discoveries(_tested(_matches(text, LONG_TOKEN)), rate))
-    ranked = (_ranked_spans(matches, rank) for rank, matches in enumerate(found))
+    length = "match_length" if whole_matches else "length"
+    ranked = (_ranked_spans(matches, rank, length) for rank, matches in enumerate(found))
 
     def without_repeats(spans: Column, ends: Column) -> Column:
         def is_news(span: Column, i: Column) -> Column:
@@ -114,24 +122,20 @@ def find_spans(text: Column | str, rate: float = FALSE_DISCOVERY_RATE) -> Column
 
 
 def _matches(text: Column, shape: Shape) -> Column:
-    """The shape's matches, as structs of `token`, `length` and `end`.
+    """The shape's matches, as structs of `token`, its `length`, `match_length` and `end`.
 
     Spark reports no match positions, so they are summed up from the matches and the gaps between.
     """
 
+    def described(match: Column, end: Column) -> Column:
+        token = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
+        lengths = (F.length(token).alias("length"), F.length(match).alias("match_length"))
+        return F.struct(token.alias("token"), *lengths, end.alias("end"))
+
     def locate(whole: Column) -> Column:
-        tokens = whole
-        if shape.group:
-            tokens = F.transform(whole, lambda m: F.regexp_extract(m, shape.pattern, shape.group))
         gaps = F.slice(F.split(text, shape.pattern), 1, F.size(whole))
         steps = F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match))
-        located = F.zip_with(
-            tokens,
-            running(steps, operator.add),
-            lambda token, end: F.struct(
-                token.alias("token"), F.length(token).alias("length"), end.alias("end")
-            ),
-        )
+        located = F.zip_with(whole, running(steps, operator.add), described)
         long_enough = F.filter(located, lambda match: match["length"] >= shape.shortest)
         return F.when(F.size(whole) > 0, long_enough).otherwise(F.array())
 
@@ -151,10 +155,10 @@ def _tested(matches: Column) -> Column:
     return F.filter(tested, lambda match: match["p_value"].isNotNull())
 
 
-def _ranked_spans(matches: Column, rank: int) -> Column:
+def _ranked_spans(matches: Column, rank: int, length: str) -> Column:
     return F.transform(
         matches,
         lambda m: F.struct(
-            (m.end - m.length).alias("start"), F.lit(rank).alias("rank"), m.end.alias("end")
+            (m.end - m[length]).alias("start"), F.lit(rank).alias("rank"), m.end.alias("end")
         ),
     )

@@ -25,9 +25,9 @@ PLAIN_SHAPES = [
 ]
 
 
-def known_spans(text: str | None) -> list[tuple]:
+def known_spans(text: str | None, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in PLAIN_SHAPES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -120,10 +120,27 @@ def test_the_sample_corpus_without_python(spark, exports):
     texts = dict(read_table(spark, exports, "documents").select("doc_id", "text").collect())
     result = queries.secret_spans(spark, exports)
     for row in result.collect():
-        spans = known_spans(texts.pop(row.doc_id))
+        spans = known_spans(texts.pop(row.doc_id), whole_matches=True)
         written = ",".join("%s:%d:%d" % span for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in PLAIN_SHAPES]
         assert row[1:] == (*counts, hashlib.sha256(written.encode()).hexdigest(), written)
     assert not texts
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Exchange", plan)
+
+
+def test_the_digest_covers_assignments_from_their_keyword(spark, tmp_path):
+    # Made-up credentials, and fragments that are shuffled into deliberately garbled text.
+    rng = random.Random(2)
+    parts = ["Token", "to\u212aen", "apikey", "passwd", "=", "=", " : ", "'", "\t", "\r\n", "\0"]
+    parts += ["😀", "e\u0301", "\ufeff", "İ", "AKIA", "ABCD1234", "abcdefg", HEX[:16]]
+    texts = [f'😀 secret = "{HEX}" token=short', None, ""]
+    texts += ["".join(rng.choices(parts, k=200)) for _ in range(200)]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    assert rows[0].spans == "assign:2:44,hex:12:44"
+    for row, text in zip(rows, texts, strict=True):
+        spans = known_spans(text, whole_matches=True)
+        written = ",".join("%s:%d:%d" % span for span in spans)
+        counts = [sum(span[0] == kind for span in spans) for kind, *_ in PLAIN_SHAPES]
+        assert row[1:5] == (*counts, hashlib.sha256(written.encode()).hexdigest())
