@@ -68,6 +68,7 @@ def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
     monkeypatch.setattr(series, "UNCOUNTED_BELOW_BYTES", 0)
     monkeypatch.setattr(series, "SLICE_READINGS", 2)
     monkeypatch.setattr(releases, "SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr(releases, "CHEAP_MERGE_BYTES", 0)
     monkeypatch.setattr(sheets, "BLOCK_ROWS", 7)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
