@@ -20,6 +20,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # With less input than this per core, Spark's file splits may leave most cores without work.
 SPREAD_BELOW_BYTES = 16 * 1024**2
 
+# So many rows can be sorted or aggregated by one task in a few hundred megabytes.
+TASK_ROWS = 500_000
+
 # Each file is read whole by a task of its own, and a partitioned write keeps the order of its rows.
 FILE_BY_FILE = {
     "spark.sql.files.maxPartitionBytes": "64g",
@@ -94,6 +97,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep all cores busy and give each about `TASK_ROWS` of `rows` at most.
+
+    Adaptive execution goes by compressed bytes, which says little about the memory a task needs.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-rows // TASK_ROWS))
+
+
 def days_of(rows: DataFrame, time_column: str) -> set[date]:
     """The days on which `rows` lie. The calendar bounds how many there can be."""
     return {day for (day,) in rows.select(day_of(time_column)).distinct().collect()}

@@ -50,8 +50,12 @@ def update_statistics(draft: Draft, as_of: date) -> None:
     targets, dimensions = list(tables.STATISTICS.values()), draft.dimensions()
     days, changed = _clear_outdated(draft, "statistics", targets, as_of)
     if days:
-        rows = rollups.statistics_rollups(draft.read(tables.MEASUREMENTS, days), dimensions, as_of)
-        draft.replace_each(targets, rows, "rollup_name", days)
+        inputs = (readings := draft.read(tables.MEASUREMENTS, days), dimensions, as_of)
+        if arranged := rollups.worth_arranging(readings):
+            rows = rollups.arranged_statistics(*inputs, "day", "building_id", "floor")
+        else:
+            rows = rollups.statistics_rollups(*inputs)
+        draft.replace_each(targets, rows, "rollup_name", days, arranged=arranged)
     if changed is not None:
         readings = pooled_with(draft, changed, STATISTICS_ROLLUPS)
         rows = materialize(rollups.statistics_rollups(readings, dimensions, as_of))

@@ -20,6 +20,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FLAT_SPAN = 1e-6
 
 
+def pack_series(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold neighbouring readings of one tag and day into a row of arrays, batch by batch."""
+    for batch in filter(len, batches):
+        tags = batch["tag_id"].to_numpy()
+        days = batch["timestamp"].to_numpy().astype("datetime64[D]")
+        starts = np.flatnonzero(np.r_[True, (tags[1:] != tags[:-1]) | (days[1:] != days[:-1])])
+        offsets = pa.array(np.r_[starts, len(batch)], pa.int32())
+        arrays = {c: pa.ListArray.from_arrays(offsets, batch[c]) for c in ("timestamp", "value")}
+        yield pa.record_batch({"tag_id": tags[starts], "day": days[starts]} | arrays)
+
+
 def find_spikes(
     history: int, deviations: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,8 @@
 """Time-bucket rollups of readings, and the dashboard that stacks them.
 
 Readings are aggregated by ids alone, so a busy tag shrinks before the shuffle and no text travels
-through it. Names are attached to the result.
+through it. Names are attached to the result. Large rollups that are to be stored in order are built
+by `arranged_statistics` instead, which spares them the second shuffle.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import math
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterloom.domain import (
@@ -21,14 +22,19 @@ from meterloom.domain import (
     Rollup,
     lookback_start,
 )
+from meterloom.execution import input_bytes, materialize, tasks_for
 from meterloom.functions.time import bucket, within
 from meterloom.functions.values import STATISTICS, statistics, switch
-from meterloom.operators import sensors
+from meterloom.operators import kernels, sensors
+from meterloom.operators.joins import lookup, possibly_in
 from meterloom.operators.sensors import PLACE
 
 STATISTICS_COLUMNS = ("time_bucket", *PLACE, "measure_type_id", "measure_type_name", *STATISTICS)
 CLOSING_COLUMNS = ("half_hour_bucket", *PLACE, "tag_id", "last_value", "last_timestamp")
 
+# Below this size of readings, a second shuffle costs less than packing them.
+ARRANGE_FROM_BYTES = 4 * 1024**2
+
 
 def in_lookback(measurements: DataFrame, as_of: date) -> DataFrame:
     """Readings that rollups built on `as_of` cover. There is no upper limit."""
@@ -51,6 +57,11 @@ def _with_time_bucket(
     return readings.withColumn("time_bucket", chosen).drop(*candidates.values())
 
 
+def _names_by_measure(rollups: Sequence[Rollup]) -> dict[str, Column]:
+    measures = sorted({rollup.measure for rollup in rollups})
+    return {m: F.lit([rollup.name for rollup in rollups if rollup.measure == m]) for m in measures}
+
+
 def pooled_statistics(
     measurements: DataFrame, dimensions: Dimensions, rollups: Sequence[Rollup]
 ) -> DataFrame:
@@ -58,9 +69,8 @@ def pooled_statistics(
 
     Tags that share a building, a location and a measure type id are pooled.
     """
-    measures = sorted({rollup.measure for rollup in rollups})
-    names = {m: F.lit([rollup.name for rollup in rollups if rollup.measure == m]) for m in measures}
-    tags = sensors.active_tags(dimensions, *measures).withColumn(
+    names = _names_by_measure(rollups)
+    tags = sensors.active_tags(dimensions, *names).withColumn(
         "rollup_name", F.explode(switch("measure_type_name", names))
     )
     assigned = sensors.readings_of(measurements, tags)
@@ -83,6 +93,44 @@ def statistics_rollups(
     return named.select("rollup_name", *STATISTICS_COLUMNS)
 
 
+def worth_arranging(measurements: DataFrame) -> bool:
+    return input_bytes(measurements) >= ARRANGE_FROM_BYTES
+
+
+def arranged_statistics(
+    measurements: DataFrame, dimensions: Dimensions, as_of: date, *layout: Column | str
+) -> DataFrame:
+    """`statistics_rollups`, with each rollup's rows partitioned into ranges of `layout`.
+
+    The layout is an order of `day` and columns of `PLACE`. A rollup can have as many rows as there
+    are readings, and far wider ones. So it is the readings that are shuffled, in blocks of one tag
+    and day, and they are aggregated where they will be written. Blocks are longest if the readings
+    are stored by tag and time; the result does not depend on that.
+    """
+    names = _names_by_measure(STATISTICS_ROLLUPS)
+    tags = sensors.active_tags(dimensions, *names).drop("measure_type_name")
+    tags = materialize(sensors.with_names(tags, dimensions, "tag_id").drop("unit"))
+    readings = in_lookback(measurements, as_of).select("tag_id", "timestamp", "value")
+    blocks = possibly_in(readings.dropna(subset="tag_id"), tags, "tag_id").mapInArrow(
+        kernels.pack_series,
+        "tag_id bigint, day date, timestamp array<timestamp_ntz>, value array<double>",
+    )
+    tasks = tasks_for(measurements.sparkSession, measurements.count())
+    keys = ("rollup_name", "day", *PLACE, "measure_type_id", "measure_type_name")
+    assigned = (
+        lookup(blocks, tags, "tag_id", spread_by="day")
+        .repartitionByRange(tasks, "measure_type_name", *layout)
+        .withColumn("rollup_name", F.explode(switch("measure_type_name", names)))
+        .select(*keys, F.inline(F.arrays_zip("timestamp", "value")))
+    )
+    return (
+        _with_time_bucket(assigned, "rollup_name", {r.name: r.width for r in STATISTICS_ROLLUPS})
+        .groupBy("time_bucket", *keys)
+        .agg(*statistics())
+        .select("rollup_name", *STATISTICS_COLUMNS)
+    )
+
+
 def statistics_rollup(
     measurements: DataFrame, dimensions: Dimensions, as_of: date, rollup: Rollup
 ) -> DataFrame:

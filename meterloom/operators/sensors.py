@@ -45,6 +45,17 @@ def active_tags(dimensions: Dimensions, *measures: str) -> DataFrame:
     return tags.select("tag_id", *TAG_PARENTS, "measure_type_name")
 
 
+def regrouped_locations(before: Dimensions, after: Dimensions) -> DataFrame:
+    """The locations whose rollups can rest on other readings under one master than the other."""
+
+    def counted(dimensions: Dimensions) -> DataFrame:
+        active = described_tags(dimensions).where("is_active")
+        return active.select("tag_id", *TAG_PARENTS, "measure_type_name")
+
+    old, new = counted(before), counted(after)
+    return old.exceptAll(new).union(new.exceptAll(old)).select("location_id").distinct()
+
+
 def with_bounds(dimensions: Dimensions, measure: str, low: float, high: float) -> DataFrame:
     """All tags, with new bounds for those of one measure type, active or not."""
     types = dimensions.measure_types.select("measure_type_id", "measure_type_name")

@@ -7,12 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.domain import Dimensions
+from meterloom.execution import materialize
 from meterloom.functions.values import STATISTICS
 from meterloom.jobs import refresh
 from meterloom.jobs.masters import reload_dimensions
 from meterloom.jobs.readings import load_readings
 from meterloom.operators import rollup_changes
-from meterloom.operators.sensors import TAG_PARENTS
+from meterloom.operators.joins import possibly_matching
+from meterloom.operators.sensors import TAG_PARENTS, regrouped_locations
 from meterloom.plans.common import AS_OF, store_with_history
 from meterloom.sources.exports import read_export
 from meterloom.store import Store, tables, views
@@ -89,6 +91,9 @@ def reload_impact(
 ) -> DataFrame:
     """Switch to `new_dimensions`, and return the rollup rows that appear or are recounted."""
     store = _refreshed_store(spark, folder, as_of, location)
-    before = _series(store)
+    before, old_dimensions = _series(store), store.latest().dimensions()
     reload_dimensions(store, new_dimensions, as_of)
-    return rollup_changes.recounted(before, _series(store))
+    # The readings stay the same, so counts can differ only where the tags that count do.
+    places = materialize(regrouped_locations(old_dimensions, store.latest().dimensions()))
+    builds = (possibly_matching(rows, places, ["location_id"]) for rows in (before, _series(store)))
+    return rollup_changes.recounted(*builds)

@@ -175,14 +175,26 @@ class Draft(Release):
             self._swap(table, days, self._written(table, version))
 
     def replace_each(
-        self, tables: Sequence[Table], rows: DataFrame, named_by: str, days: Days | None = None
+        self,
+        tables: Sequence[Table],
+        rows: DataFrame,
+        named_by: str,
+        days: Days | None = None,
+        *,
+        arranged: bool = False,
     ) -> None:
         """`replace` several tables of one layout in a single pass over `rows`.
 
-        The column `named_by` holds the name of the table that a row belongs to.
+        The column `named_by` holds the name of the table that a row belongs to. Rows that are
+        `arranged` in ranges of the tables' layout already are not shuffled again.
         """
         if days is None or days:
-            version = self._write(f"by_{named_by}", tables[0], rows, None, named_by)
+            parent, like = f"by_{named_by}", tables[0]
+            if arranged:
+                rows = _conformed(like, rows, named_by)
+                version = self._save_sorted(parent, like, rows, named_by)
+            else:
+                version = self._write(parent, like, rows, None, named_by)
             for table in tables:
                 self._swap(table, days, self._written(table, f"{version}/{named_by}={table.name}"))
 

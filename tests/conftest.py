@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from meterloom.operators import series, sheets
+from meterloom.operators import rollups, series, sheets
 from meterloom.store import Store, releases
 from tests import awkward_exports
 from tests.builders import configured
@@ -69,6 +69,7 @@ def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
     monkeypatch.setattr(series, "SLICE_READINGS", 2)
     monkeypatch.setattr(releases, "SMALL_FILE_BYTES", 0)
     monkeypatch.setattr(releases, "CHEAP_MERGE_BYTES", 0)
+    monkeypatch.setattr(rollups, "ARRANGE_FROM_BYTES", 0)
     monkeypatch.setattr(sheets, "BLOCK_ROWS", 7)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

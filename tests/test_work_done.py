@@ -14,6 +14,7 @@ from meterloom.jobs import refresh
 from meterloom.jobs.readings import load_readings
 from meterloom.jobs.setup import bulk_load
 from meterloom.operators import rollups
+from meterloom.plans import refreshes
 from meterloom.store import releases, tables, views
 from tests.builders import configured, delivery, dimensions, measurements, tag
 from tests.compare import assert_same
@@ -62,6 +63,13 @@ def loaded(spark, store):
     return store
 
 
+@pytest.fixture
+def exported(spark, tmp_path) -> str:
+    for name, rows in (vars(dimensions(spark, *TAGS)) | {"measurements": history(spark)}).items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
 def test_corrections_to_every_file_do_not_shuffle_the_history(spark, loaded, monkeypatch):
     monkeypatch.setattr(releases, "CHEAP_MERGE_BYTES", 0, raising=False)
     monkeypatch.setattr(releases, "SUPERSEDED_PER_COPY", 40, raising=False)
@@ -99,3 +107,12 @@ def test_only_the_changed_days_of_each_meter_are_closed_again(spark, loaded, mon
     load_readings(loaded, delivery(spark, "late", "2026-03-01", *cells), AS_OF)
     assert seen == [2 * 144]
     assert_rollups_are_a_full_build(loaded.latest())
+
+
+def test_a_master_reload_shuffles_neither_build_of_the_statistics(spark, exported, monkeypatch):
+    monkeypatch.setattr(rollups, "ARRANGE_FROM_BYTES", 0, raising=False)
+    moved = dimensions(spark, *TAGS[:18], tag(18, POWER, building=2, location=9), TAGS[19])
+    with recorded_stages(spark) as stages:
+        changes = refreshes.reload_impact(spark, exported, moved).collect()
+    assert [(row.location_id, row.count_before) for row in changes] == [(9, 0)] * 3 * 144
+    assert shuffled_rows(stages) < 2.5 * READINGS
