@@ -39,6 +39,10 @@ RELEASE_FILE = "releases/{:010d}.json"
 VERSIONS = f"{'[0-9]' * 10}-*"
 WHOLE_TABLE = "all"
 
+# Corrections copy whole files, so their size counts with every batch. Parquet's second version
+# stores sorted times and ids as differences.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 # Adaptive execution would give a small write to one task, which creates its days' files in turn.
 SMALL_WRITE_BYTES = 64 * 1024**2
 SMALL_WRITE_TASKS = 8
@@ -337,7 +341,7 @@ class Draft(Release):
         version = f"{parent}/{self.number:010d}-{uuid4().hex[:12]}"
         self._made.append(folder := NewFolder(self.root, version))
         with folder.filling() as location:
-            rows.write.partitionBy(partitions).parquet(location)
+            rows.write.options(**PARQUET_OPTIONS).partitionBy(partitions).parquet(location)
         return version
 
     def _written(self, table: Table, version: str) -> dict[str, DayFolders]:

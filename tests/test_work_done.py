@@ -116,3 +116,10 @@ def test_a_master_reload_shuffles_neither_build_of_the_statistics(spark, exporte
         changes = refreshes.reload_impact(spark, exported, moved).collect()
     assert [(row.location_id, row.count_before) for row in changes] == [(9, 0)] * 3 * 144
     assert shuffled_rows(stages) < 2.5 * READINGS
+
+
+def test_regular_readings_are_stored_compactly(spark, store):
+    time = "timestamp_ntz'2026-02-01' + id * interval 1 second AS timestamp"
+    bulk_load(store, spark.range(80_000).selectExpr(time, "1L tag_id", "double(id % 7) AS value"))
+    (folder,) = store.latest().paths(tables.MEASUREMENTS)
+    assert sum(store.root.file_sizes(f"{folder}/part-*").values()) < 80_000
