@@ -14,7 +14,7 @@ from meterloom.jobs import refresh
 from meterloom.jobs.readings import load_readings
 from meterloom.jobs.setup import bulk_load
 from meterloom.operators import rollups
-from meterloom.plans import refreshes
+from meterloom.plans import refreshes, upkeep
 from meterloom.store import releases, tables, views
 from tests.builders import configured, delivery, dimensions, measurements, tag
 from tests.compare import assert_same
@@ -123,3 +123,12 @@ def test_regular_readings_are_stored_compactly(spark, store):
     bulk_load(store, spark.range(80_000).selectExpr(time, "1L tag_id", "double(id % 7) AS value"))
     (folder,) = store.latest().paths(tables.MEASUREMENTS)
     assert sum(store.root.file_sizes(f"{folder}/part-*").values()) < 80_000
+
+
+def test_reporting_on_rejected_cells_does_not_shuffle_the_history_again(spark, exported):
+    cells = delivery(spark, "late", "2026-03-01", ("2026-02-01 00:10", 2, None))
+    cells.write.parquet(f"{exported}/incoming_readings.parquet")
+    with recorded_stages(spark) as stages:
+        (cell,) = upkeep.replay_rejected_readings(spark, exported).collect()
+    assert (cell.outcome, cell.stored_value) == ("not_numeric", 22)
+    assert shuffled_rows(stages) < 1.1 * READINGS
