@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterloom import schemas
 from meterloom.domain import TEMP_1MIN, Dimensions
@@ -33,20 +34,30 @@ def export_clustered(
     integrated_power_30min      newest first, then by building
     """
 
-    def write(rows: DataFrame, folder: str, like: Table, *partitions: str) -> None:
+    def write(
+        rows: DataFrame, folder: str, like: Table, *partitions: str, arranged: bool = False
+    ) -> None:
         order = [*partitions, *like.sort_order()]
-        writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write
+        rows = rows if arranged else rows.repartitionByRange(*order)
+        writer = rows.sortWithinPartitions(*order).write
         writer.options(**PARQUET_OPTIONS).partitionBy(*partitions).parquet(f"{location}/{folder}")
 
+    spark = measurements.sparkSession
     by_month = measurements.withColumn("month", month_of("timestamp"))
-    statistics = rollups.statistics_rollups(measurements, dimensions, as_of)
     counter = rollups.counter_rollup(measurements, dimensions, as_of)
     concurrently(
-        measurements.sparkSession,
+        spark,
         lambda: write(by_month, "measurements", tables.MEASUREMENTS, "month"),
-        lambda: write(statistics, "statistics", tables.STATISTICS[TEMP_1MIN.name], "rollup_name"),
         lambda: write(counter, tables.COUNTER.name, tables.COUNTER),
     )
+    by_tag = spark.read.schema(by_month.schema).parquet(f"{location}/measurements")
+    if arranged := rollups.worth_arranging(by_tag):
+        layout = ("building_id", "floor", F.desc("day"))
+        statistics = rollups.arranged_statistics(by_tag, dimensions, as_of, *layout)
+    else:
+        statistics = rollups.statistics_rollups(by_tag, dimensions, as_of)
+    like = tables.STATISTICS[TEMP_1MIN.name]
+    write(statistics, "statistics", like, "rollup_name", arranged=arranged)
 
 
 def read_clustered_measurements(spark: SparkSession, location: str) -> DataFrame:

@@ -14,7 +14,7 @@ from meterloom.jobs import refresh
 from meterloom.jobs.readings import load_readings
 from meterloom.jobs.setup import bulk_load
 from meterloom.operators import rollups
-from meterloom.plans import refreshes, upkeep
+from meterloom.plans import refreshes, storage, upkeep
 from meterloom.store import releases, tables, views
 from tests.builders import configured, delivery, dimensions, measurements, tag
 from tests.compare import assert_same
@@ -132,3 +132,13 @@ def test_reporting_on_rejected_cells_does_not_shuffle_the_history_again(spark, e
         (cell,) = upkeep.replay_rejected_readings(spark, exported).collect()
     assert (cell.outcome, cell.stored_value) == ("not_numeric", 22)
     assert shuffled_rows(stages) < 1.1 * READINGS
+
+
+def test_clustered_statistics_are_written_where_they_are_computed(spark, exported, monkeypatch):
+    monkeypatch.setattr(rollups, "ARRANGE_FROM_BYTES", 0, raising=False)
+    with recorded_stages(spark) as stages:
+        storage.write_clustered(spark, exported, location=f"{exported}/copy")
+    assert shuffled_rows(stages) < 1.5 * READINGS
+    expected = rollups.statistics_rollups(history(spark), dimensions(spark, *TAGS), AS_OF)
+    written = spark.read.parquet(f"{exported}/copy/statistics")
+    assert_same(written.select(*expected.columns), expected)
