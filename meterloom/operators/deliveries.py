@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.domain import STORABLE, Period
-from meterloom.execution import days_of, fits_broadcast, materialize
+from meterloom.execution import days_of, fits_broadcast, materialize, tasks_for
 from meterloom.functions.time import day_of, within
 from meterloom.functions.values import first_match
 from meterloom.operators.joins import lookup, shuffled
@@ -101,16 +101,20 @@ def repeated_keys(readings: DataFrame) -> DataFrame:
     """Keys that were delivered more than once, valid or not, and whether their values disagree."""
     # Adding zero makes -0.0 and 0.0 one value.
     number = F.when(~F.isnan("value"), F.col("value") + 0.0)
+    # This is the only shuffle, so its number of tasks bounds the memory of all three aggregates.
     cells = (
         readings.dropna(subset=list(READING_KEY))
+        .repartition(tasks_for(readings.sparkSession, readings.count()), *READING_KEY)
         .groupBy(*READING_KEY, *CELL_KEY, number.alias("number"))
         .agg(F.count("*").alias("copies"))
     )
     # With one row per delivery and one per value of a key, both distinct counts are plain counts.
-    by_delivery, by_value = (*READING_KEY, "path", "modified"), (*READING_KEY, "number")
+    kinds = {"path": "delivery", "modified": "delivery", "number": "value"}
+    parts = (F.when(F.col("kind") == kind, F.col(name)).alias(name) for name, kind in kinds.items())
     is_delivery = F.col("path").isNotNull()
     return (
-        cells.groupingSets([by_delivery, by_value], *by_delivery, "number")
+        cells.withColumn("kind", F.explode(F.lit(["delivery", "value"])))
+        .groupBy(*READING_KEY, *parts)
         .agg(F.sum("copies").alias("rows"), F.count("*").alias("cells"))
         .groupBy(*READING_KEY)
         .agg(

@@ -9,11 +9,12 @@ from uuid import uuid4
 
 import pytest
 
+from meterloom import execution
 from meterloom.domain import ENERGY, HUMIDITY, POWER, TEMPERATURE
 from meterloom.jobs import refresh
 from meterloom.jobs.readings import load_readings
 from meterloom.jobs.setup import bulk_load
-from meterloom.operators import rollups
+from meterloom.operators import deliveries, rollups
 from meterloom.plans import refreshes, storage, upkeep
 from meterloom.store import releases, tables, views
 from tests.builders import configured, delivery, dimensions, measurements, tag
@@ -51,6 +52,10 @@ def shuffled_rows(stages: list) -> int:
     return sum(stage.shuffleWriteRecords() for stage in stages)
 
 
+def most_rows_per_task(stages: list) -> float:
+    return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)
+
+
 def assert_rollups_are_a_full_build(release) -> None:
     inputs = (views.measurements(release), release.dimensions(), AS_OF)
     assert_same(views.statistics_rollups(release), rollups.statistics_rollups(*inputs))
@@ -142,3 +147,13 @@ def test_clustered_statistics_are_written_where_they_are_computed(spark, exporte
     expected = rollups.statistics_rollups(history(spark), dimensions(spark, *TAGS), AS_OF)
     written = spark.read.parquet(f"{exported}/copy/statistics")
     assert_same(written.select(*expected.columns), expected)
+
+
+def test_repeated_keys_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(execution, "TASK_ROWS", 500, raising=False)
+    source = ("'a' AS path", "timestamp AS modified", "1 AS row_no", "1 AS col_no")
+    cells = history(spark).selectExpr("*", *source)
+    with recorded_stages(spark) as stages:
+        repeated = deliveries.repeated_keys(cells.union(cells.where("value = 7"))).collect()
+    assert [row[1:] for row in repeated] == [(7, 2, 1, 1, 1, 7.0, 7.0, False)]
+    assert 0 < most_rows_per_task(stages) <= 500
