@@ -14,7 +14,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterloom.execution import input_bytes, materialize
+from meterloom.execution import input_bytes, materialize, tasks_for
 from meterloom.functions.time import DAY, HOUR, MINUTE, day_of
 from meterloom.operators.joins import lookup
 
@@ -39,23 +39,29 @@ def sliced(readings: DataFrame) -> tuple[DataFrame, WindowSpec]:
 
     A slice is a day. Only a tag with more than `SLICE_READINGS` on some day has its days divided,
     as finely as its busiest day needs. A small input can hold no such tag, and is not counted.
+    The slices of a large one are dealt to as many tasks as its number of readings calls for.
     """
     start = midnight = day_of("timestamp").cast("timestamp_ntz")
-    rows = readings
+    rows, tasks = readings, None
     if input_bytes(readings) >= UNCOUNTED_BELOW_BYTES:
-        dense = materialize(
+        counts = materialize(
             readings.groupBy("tag_id", midnight)
             .count()
             .groupBy("tag_id")
-            .agg(F.ceil(F.max("count") / SLICE_READINGS).alias("_parts"))
-            .where("_parts > 1")
+            .agg(
+                F.ceil(F.max("count") / SLICE_READINGS).alias("_parts"),
+                F.sum("count").alias("_readings"),
+            )
         )
+        tasks = tasks_for(readings.sparkSession, counts.agg(F.sum("_readings")).first()[0] or 0)
+        dense = materialize(counts.where("_parts > 1").drop("_readings"))
         rows = lookup(readings, dense, "tag_id", spread_by="timestamp", how="left")
         width = F.ceil(DAY_MICROSECONDS / F.coalesce("_parts", F.lit(1)))
         elapsed = ((F.col("timestamp") - midnight).cast("decimal(11,6)") * 10**6).cast("bigint")
         start = F.col("timestamp") - F.lit(timedelta.resolution) * (elapsed % width)
     in_slice = Window.partitionBy("tag_id", "slice_start").orderBy("timestamp")
-    return rows.select(*readings.columns, start.alias("slice_start")), in_slice
+    rows = rows.select(*readings.columns, start.alias("slice_start"))
+    return rows.repartition(tasks, "tag_id", "slice_start") if tasks else rows, in_slice
 
 
 def pauses(readings: DataFrame) -> tuple[DataFrame, DataFrame]:

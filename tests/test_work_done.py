@@ -14,7 +14,7 @@ from meterloom.domain import ENERGY, HUMIDITY, POWER, TEMPERATURE
 from meterloom.jobs import refresh
 from meterloom.jobs.readings import load_readings
 from meterloom.jobs.setup import bulk_load
-from meterloom.operators import deliveries, rollups
+from meterloom.operators import deliveries, quality, rollups, series
 from meterloom.plans import refreshes, storage, upkeep
 from meterloom.store import releases, tables, views
 from tests.builders import configured, delivery, dimensions, measurements, tag
@@ -157,3 +157,13 @@ def test_repeated_keys_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
         repeated = deliveries.repeated_keys(cells.union(cells.where("value = 7"))).collect()
     assert [row[1:] for row in repeated] == [(7, 2, 1, 1, 1, 7.0, 7.0, False)]
     assert 0 < most_rows_per_task(stages) <= 500
+
+
+def test_stuck_sensors_are_found_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(execution, "TASK_ROWS", 500, raising=False)
+    monkeypatch.setattr(series, "UNCOUNTED_BELOW_BYTES", 0)
+    readings = history(spark).selectExpr("timestamp", "tag_id", "if(tag_id = 4, 1, value) AS value")
+    with recorded_stages(spark) as stages:
+        (run,) = quality.stuck_runs(readings).collect()
+    assert (run.tag_id, run.sample_count) == (4, 3 * 144)
+    assert 0 < most_rows_per_task(stages) <= 500
