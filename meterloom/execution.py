@@ -97,12 +97,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(spark: SparkSession, rows: int) -> int:
-    """Enough tasks to keep all cores busy and give each about `TASK_ROWS` of `rows` at most.
+def tasks_for(spark: SparkSession, rows: int, each: int | None = None) -> int:
+    """Enough tasks to keep all cores busy, with about `each` of `rows` or `TASK_ROWS` at most.
 
     Adaptive execution goes by compressed bytes, which says little about the memory a task needs.
     """
-    return max(spark.sparkContext.defaultParallelism, -(-rows // TASK_ROWS))
+    return max(spark.sparkContext.defaultParallelism, -(-rows // (each or TASK_ROWS)))
 
 
 def days_of(rows: DataFrame, time_column: str) -> set[date]:

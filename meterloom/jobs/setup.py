@@ -11,6 +11,8 @@ from meterloom.domain import STORABLE, Dimensions, Period
 from meterloom.execution import concurrently
 from meterloom.functions.time import within
 from meterloom.operators.deliveries import SOURCE
+from meterloom.operators.layout import in_day_and_tag_ranges
+from meterloom.operators.rollups import worth_arranging
 from meterloom.store import Draft, Store, dashboard_view, tables
 
 
@@ -40,8 +42,11 @@ def write_dimensions(draft: Draft, dimensions: Dimensions) -> None:
 def write_measurements(draft: Draft, measurements: DataFrame, storable: Period) -> None:
     """Replace the measurements. Those outside `storable` go to a table of their own."""
     in_range = within("timestamp", storable)
-    unsourced = measurements.where(in_range).withColumns({name: F.lit(None) for name in SOURCE})
-    writes = [partial(draft.replace, tables.MEASUREMENTS, unsourced)]
+    readings = measurements.where(in_range)
+    if arranged := worth_arranging(readings):
+        readings = in_day_and_tag_ranges(readings)
+    unsourced = readings.withColumns({name: F.lit(None) for name in SOURCE})
+    writes = [partial(draft.replace, tables.MEASUREMENTS, unsourced, arranged=arranged)]
     if storable != Period():
         writes.append(partial(draft.replace, tables.OUT_OF_RANGE, measurements.where(~in_range)))
     concurrently(draft.spark, *writes)

@@ -19,6 +19,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A series that spans less than this is taken to be constant.
 FLAT_SPAN = 1e-6
 
+READING_KEY = ("timestamp", "tag_id")
+DAY_MICROSECONDS = 86_400 * 10**6
+
+# Readings are sorted about this many at a time, and leave in blocks no longer than the second.
+SORTED_AT_ONCE = 250_000
+BLOCK_READINGS = 10_000
+
 
 def pack_series(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold neighbouring readings of one tag and day into a row of arrays, batch by batch."""
@@ -31,6 +38,40 @@ def pack_series(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"tag_id": tags[starts], "day": days[starts]} | arrays)
 
 
+def pack_ranges(bounds: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold readings into rows of arrays, each within one `part` between neighbouring `bounds`.
+
+    The order is by day, tag and falling time. Neither the readings nor the bounds need be in it.
+    """
+    limits = _layout_keys(bounds)
+    for rows in _gathered(batches):
+        order = np.lexsort(np.hstack([limits, _layout_keys(rows)]))
+        is_reading = order >= len(bounds)
+        part = np.cumsum(~is_reading, dtype=np.int32)[is_reading]
+        rows = rows.take(order[is_reading] - len(bounds))
+        starts = np.union1d(np.flatnonzero(np.diff(part)) + 1, range(0, len(rows), BLOCK_READINGS))
+        offsets = pa.array(np.r_[starts, len(rows)], pa.int32())
+        arrays = {c: pa.ListArray.from_arrays(offsets, rows[c]) for c in rows.column_names}
+        yield pa.record_batch({"part": part[starts]} | arrays)
+
+
+def _layout_keys(readings: pa.Table | pa.RecordBatch) -> np.ndarray:
+    least = np.iinfo(np.int64).min
+    time, tag = (np.asarray(readings[c].cast("int64").fill_null(least)) for c in READING_KEY)
+    return np.stack([~time, tag, time // DAY_MICROSECONDS])
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (count := count + len(batch)) >= SORTED_AT_ONCE:
+            yield pa.concat_batches(waiting)
+            waiting, count = [], 0
+    if count:
+        yield pa.concat_batches(waiting)
+
+
 def find_spikes(
     history: int, deviations: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -172,10 +172,18 @@ class Draft(Release):
     def drop_days(self, table: Table, days: Days) -> None:
         self._swap(table, days, {})
 
-    def replace(self, table: Table, rows: DataFrame, days: Days | None = None) -> None:
-        """Make `rows` the whole table, or the whole of the given days."""
+    def replace(
+        self, table: Table, rows: DataFrame, days: Days | None = None, *, arranged: bool = False
+    ) -> None:
+        """Make `rows` the whole table, or the whole of the given days.
+
+        Rows that are `arranged` in ranges of the table's layout already are not shuffled again.
+        """
         if days is None or days:
-            version = self._write(table.name, table, rows, None)
+            if arranged:
+                version = self._save_sorted(table.name, table, _conformed(table, rows))
+            else:
+                version = self._write(table.name, table, rows, None)
             self._swap(table, days, self._written(table, version))
 
     def replace_each(

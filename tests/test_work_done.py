@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterloom import execution
 from meterloom.domain import ENERGY, HUMIDITY, POWER, TEMPERATURE
 from meterloom.jobs import refresh
 from meterloom.jobs.readings import load_readings
 from meterloom.jobs.setup import bulk_load
-from meterloom.operators import deliveries, quality, rollups, series
+from meterloom.operators import deliveries, layout, quality, rollups, series
 from meterloom.plans import refreshes, storage, upkeep
 from meterloom.store import releases, tables, views
 from tests.builders import configured, delivery, dimensions, measurements, tag
@@ -167,3 +169,22 @@ def test_stuck_sensors_are_found_in_tasks_of_bounded_size(spark, monkeypatch):
         (run,) = quality.stuck_runs(readings).collect()
     assert (run.tag_id, run.sample_count) == (4, 3 * 144)
     assert 0 < most_rows_per_task(stages) <= 500
+
+
+def test_a_bulk_load_shuffles_blocks_whatever_the_order_of_its_input(spark, store, monkeypatch):
+    monkeypatch.setattr(rollups, "ARRANGE_FROM_BYTES", 0)
+    jumbled = execution.materialize(history(spark).sortWithinPartitions(F.hash("value")))
+    with recorded_stages(spark) as stages:
+        bulk_load(store, jumbled.coalesce(2))
+    assert 0 < shuffled_rows(stages) < READINGS / 20
+    assert_same(views.measurements(store.latest()), history(spark))
+
+
+def test_ranges_of_readings_are_bounded_and_keep_nulls_and_copies(spark, monkeypatch):
+    monkeypatch.setattr(layout, "RANGE_READINGS", 400)
+    holes = (f"if(value % 97 = {n}, NULL, {c}) AS {c}" for n, c in enumerate(layout.READING_TYPES))
+    readings = history(spark).selectExpr(*holes).union(history(spark).where("value < 9"))
+    ranged = layout.in_day_and_tag_ranges(readings)
+    assert Counter(ranged.collect()) == Counter(readings.collect())
+    assert max(size for _, size in ranged.groupBy(F.spark_partition_id()).count().collect()) < 600
+    assert layout.in_day_and_tag_ranges(readings.where("value < 0")).isEmpty()
