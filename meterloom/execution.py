@@ -23,6 +23,10 @@ SPREAD_BELOW_BYTES = 16 * 1024**2
 # So many rows can be sorted or aggregated by one task in a few hundred megabytes.
 TASK_ROWS = 500_000
 
+# Every batch writes scratch tables and copies the files that it corrects, so their size counts.
+# Parquet's second version stores sorted times and ids as differences.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 # Each file is read whole by a task of its own, and a partitioned write keeps the order of its rows.
 FILE_BY_FILE = {
     "spark.sql.files.maxPartitionBytes": "64g",
@@ -71,6 +75,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return _through_folder(spark, rows, scratch_folder(spark, "rows"))
 
 
+def materialize_compactly(rows: DataFrame) -> DataFrame:
+    """`materialize` for long tables of ids, times and numbers, which shrink well."""
+    spark = rows.sparkSession
+    return _through_folder(spark, rows, scratch_folder(spark, "rows"), **PARQUET_OPTIONS)
+
+
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """`materialize` what `compute` returns, and remove the scratch tables it made on the way."""
     folder = scratch_folder(spark, "rows")
@@ -78,8 +88,8 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
         return _through_folder(spark, compute(), folder)
 
 
-def _through_folder(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
+def _through_folder(spark: SparkSession, rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    rows.write.mode("append").options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

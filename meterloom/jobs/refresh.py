@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.domain import COUNTER_30MIN, STATISTICS_ROLLUPS, Rollup, lookback_start
-from meterloom.execution import concurrently, days_of, materialize
+from meterloom.execution import concurrently, days_of, materialize, materialize_compactly
 from meterloom.functions.time import bucket, day_of
 from meterloom.operators import meter_days, rollups, sensors
 from meterloom.operators.joins import lookup, semi_join, sized
@@ -58,9 +58,10 @@ def update_statistics(draft: Draft, as_of: date) -> None:
         draft.replace_each(targets, rows, "rollup_name", days, arranged=arranged)
     if changed is not None:
         readings = pooled_with(draft, changed, STATISTICS_ROLLUPS)
-        rows = materialize(rollups.statistics_rollups(readings, dimensions, as_of))
+        rows = materialize_compactly(rollups.statistics_rollups(readings, dimensions, as_of))
         shares = {table: rows.where(F.col("rollup_name") == table.name) for table in targets}
-        concurrently(draft.spark, *(partial(draft.upsert, *share) for share in shares.items()))
+        upserts = (partial(draft.upsert, *share, written=True) for share in shares.items())
+        concurrently(draft.spark, *upserts)
 
 
 def update_counter(draft: Draft, as_of: date) -> None:
@@ -152,16 +153,16 @@ def update_meters(
     if touched.isEmpty():
         return
     readings = among(views.measurements_near(draft, touched, "day"), "timestamp", touched)
-    closings = materialize(closings_of(readings))
+    closings = materialize_compactly(closings_of(readings))
     others = without(draft.read(summary).join(sized(touched), "tag_id", "left_semi"), touched)
     flipped = listed(meter_days.outdated(closings, others), summary.time)
     if days := days_of(flipped, "day"):
         later = among(draft.read(counter, days), counter.time, flipped).drop("monthly_reset")
         closings, others = closings.unionByName(later), without(others, flipped)
-    flagged = materialize(meter_days.flag_among(closings, others))
+    flagged = materialize_compactly(meter_days.flag_among(closings, others))
     concurrently(
         draft.spark,
-        partial(draft.upsert, counter, flagged),
+        partial(draft.upsert, counter, flagged, written=True),
         partial(draft.upsert, summary, meter_days.summarise(flagged)),
     )
 
@@ -205,7 +206,7 @@ def _write_counter(
     """
     other_days = draft.days(counter) - days
     if other_days:
-        closings = materialize(closings) if days else closings
+        closings = materialize_compactly(closings) if days else closings
         outdated = meter_days.outdated(closings, draft.read(summary, other_days))
         flipped = days_of(outdated, counter.time)
         closings = closings.unionByName(draft.read(counter, flipped).drop("monthly_reset"))

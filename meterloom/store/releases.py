@@ -23,7 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.domain import Dimensions, Period
-from meterloom.execution import copying_session, input_bytes, materialize
+from meterloom.execution import (
+    PARQUET_OPTIONS,
+    copying_session,
+    input_bytes,
+    materialize,
+    materialize_compactly,
+)
 from meterloom.filesystem import Folder, NewFolder
 from meterloom.functions.time import day_of, month_of, within
 from meterloom.operators.joins import possibly_matching, shuffled, sized
@@ -39,10 +45,6 @@ RELEASE_FILE = "releases/{:010d}.json"
 VERSIONS = f"{'[0-9]' * 10}-*"
 WHOLE_TABLE = "all"
 
-# Corrections copy whole files, so their size counts with every batch. Parquet's second version
-# stores sorted times and ids as differences.
-PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
-
 # Adaptive execution would give a small write to one task, which creates its days' files in turn.
 SMALL_WRITE_BYTES = 64 * 1024**2
 SMALL_WRITE_TASKS = 8
@@ -232,14 +234,18 @@ class Draft(Release):
         """Add `rows`, which lie on `days`, in new files, without looking at what is stored."""
         self._add(table, self._write(table.name, table, rows, days))
 
-    def upsert(self, table: Table, rows: DataFrame, prefer: Sequence[str] = ()) -> Change:
+    def upsert(
+        self, table: Table, rows: DataFrame, prefer: Sequence[str] = (), *, written: bool = False
+    ) -> Change:
         """Merge `rows`, which must not repeat a key, into the table.
 
         Where a key is already stored, the row that is greater in the `prefer` columns stays, null
         being least; on a tie it is the new row. Only files that hold a superseded row are
         rewritten, so a replay writes nothing, and the other rows of large ones are not shuffled.
+        The rows are read several times, so they go to a scratch table unless `written` to one.
         """
-        rows = materialize(_conformed(table, rows)).withColumn("_day", _day(table))
+        rows = _conformed(table, rows)
+        rows = (rows if written else materialize_compactly(rows)).withColumn("_day", _day(table))
         leading = F.col(next(column for column in table.order_columns if column != table.time))
         extents = rows.groupBy("_day").agg(F.min(leading), F.max(leading)).collect()
         days, lows, highs = zip(*extents) if extents else ((), (), ())
@@ -253,7 +259,7 @@ class Draft(Release):
             old = F.struct(*table.schema.names).alias("_old")
             rivals = rivals.select(*key, "_file", "_row", old)
             judged = rows.where(contested).join(shuffled(rivals), key, "left")
-            won = materialize(judged.where(_wins(table, prefer)).drop("_old"))
+            won = materialize_compactly(judged.where(_wins(table, prefer)).drop("_old"))
             stale = _day_files(won)
             days = (days - stored_days) | {day for day, _ in stale}
             files, superseded = self._list_files(table, days), won.dropna(subset="_file")

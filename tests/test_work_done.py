@@ -188,3 +188,20 @@ def test_ranges_of_readings_are_bounded_and_keep_nulls_and_copies(spark, monkeyp
     assert Counter(ranged.collect()) == Counter(readings.collect())
     assert max(size for _, size in ranged.groupBy(F.spark_partition_id()).count().collect()) < 600
     assert layout.in_day_and_tag_ranges(readings.where("value < 0")).isEmpty()
+
+
+def test_recomputed_statistics_go_to_scratch_only_once(spark, loaded, monkeypatch):
+    refresh.refresh_rollups(loaded, AS_OF)
+    load_readings(loaded, delivery(spark, "late", "2026-03-01", ("2026-02-01 12:00", 2, -1.0)))
+    through_folder, copies = execution._through_folder, []
+
+    def counting(*arguments, **options):
+        rows = through_folder(*arguments, **options)
+        if "avg_value" in rows.columns and "_file" not in rows.columns:
+            copies.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(execution, "_through_folder", counting)
+    refresh.refresh_rollups(loaded, AS_OF)
+    assert copies == [1]
+    assert_rollups_are_a_full_build(loaded.latest())
