@@ -205,3 +205,15 @@ def test_recomputed_statistics_go_to_scratch_only_once(spark, loaded, monkeypatc
     refresh.refresh_rollups(loaded, AS_OF)
     assert copies == [1]
     assert_rollups_are_a_full_build(loaded.latest())
+
+
+def test_winners_are_chosen_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(execution, "TASK_ROWS", 500)
+    monkeypatch.setattr(deliveries, "SORTED_IN_PLACE", 500)
+    source = ("timestamp modified", "1 row_no", "1 col_no", "string(NULL) reject_reason")
+    cells = history(spark).selectExpr("*", "explode(array('b', 'a')) AS path", *source)
+    with recorded_stages(spark) as stages:
+        won = deliveries.winners(cells, 2 * READINGS).collect()
+    assert sorted((r.value, r.source_path) for r in won) == [(n, "b") for n in range(READINGS)]
+    assert 0 < most_rows_per_task(stages) <= 500
+    assert not any(stage.peakExecutionMemory() for stage in stages if stage.inputRecords())
