@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -115,6 +115,18 @@ def tasks_for(spark: SparkSession, rows: int, each: int | None = None) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-rows // (each or TASK_ROWS)))
 
 
+def waves(sizes: Mapping[Any, int], most: int) -> list[list]:
+    """The keys of `sizes` in groups that total `most` at most. A larger one stands alone."""
+    groups, room = [], 0
+    for key, size in sorted(sizes.items()):
+        if size > room or not groups:
+            groups.append([])
+            room = most
+        groups[-1].append(key)
+        room -= size
+    return groups
+
+
 def days_of(rows: DataFrame, time_column: str) -> set[date]:
     """The days on which `rows` lie. The calendar bounds how many there can be."""
     return {day for (day,) in rows.select(day_of(time_column)).distinct().collect()}

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from meterloom.domain import COUNTER_30MIN, STATISTICS_ROLLUPS, Rollup, lookback
 from meterloom.execution import concurrently, days_of, materialize, materialize_compactly
 from meterloom.functions.time import bucket, day_of
 from meterloom.operators import meter_days, rollups, sensors
-from meterloom.operators.joins import lookup, semi_join, sized
+from meterloom.operators.joins import filter_waves, lookup, semi_join, sized
 from meterloom.store import Change, Draft, Release, Store, Table, tables, views
 
 # The note that records which folders of dimensions and measurements each rollup was built from,
@@ -120,8 +120,16 @@ def pooled_with(release: Release, changed: DataFrame, kept: Sequence[Rollup]) ->
     pool = list(sensors.TAG_PARENTS)
     touched = lookup(changed, tags, "tag_id", spread_by="timestamp").select(*pool, span).distinct()
     wanted = materialize(touched.join(sized(tags), pool).select("tag_id", "span"))
-    readings = views.measurements_near(release, wanted, "span").select("*", span)
-    return semi_join(readings, wanted, ["tag_id", "span"]).drop("span")
+
+    def readings_in(spans: DataFrame) -> DataFrame:
+        readings = views.measurements_near(release, spans, "span").select("*", span)
+        return semi_join(readings, spans, ["tag_id", "span"]).drop("span")
+
+    waves = filter_waves(dict(wanted.groupBy(day_of("span")).count().collect()))
+    if len(waves) < 2:
+        return readings_in(wanted)
+    found = (readings_in(wanted.where(day_of("span").isin(days))) for days in waves)
+    return reduce(DataFrame.unionByName, map(materialize_compactly, found))
 
 
 def update_meters(

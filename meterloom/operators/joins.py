@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.execution import broadcast_limit, fits_broadcast, shuffle_partitions
+from meterloom.execution import broadcast_limit, fits_broadcast, shuffle_partitions, waves
 
 SALTS = 16
 ROWS_PER_SALT = 128
@@ -118,6 +119,14 @@ def possibly_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -
     return rows.join(F.broadcast(bloom), are_set, "left_semi")
 
 
+def filter_waves(keys: Mapping[Any, int]) -> list[list]:
+    """Group parts of a table, such as days with so many wanted `keys`, to share a Bloom filter.
+
+    One filter for any number of keys would in the end let the whole table pass.
+    """
+    return waves(keys, BLOOM_KEYS_PER_WORD * BLOOM_MAX_WORDS)
+
+
 def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose `keys` occur in the stored table `wanted`. Few others are shuffled."""
     if not fits_broadcast(wanted):

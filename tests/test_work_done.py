@@ -12,11 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterloom import execution
-from meterloom.domain import ENERGY, HUMIDITY, POWER, TEMPERATURE
+from meterloom.domain import ENERGY, HUMIDITY, POWER, STATISTICS_ROLLUPS, TEMPERATURE
 from meterloom.jobs import refresh
 from meterloom.jobs.readings import load_readings
 from meterloom.jobs.setup import bulk_load
-from meterloom.operators import deliveries, layout, quality, rollups, series
+from meterloom.operators import deliveries, joins, layout, quality, rollups, series
 from meterloom.plans import refreshes, storage, upkeep
 from meterloom.store import releases, tables, views
 from tests.builders import configured, delivery, dimensions, measurements, tag
@@ -217,3 +217,33 @@ def test_winners_are_chosen_in_tasks_of_bounded_size(spark, monkeypatch):
     assert sorted((r.value, r.source_path) for r in won) == [(n, "b") for n in range(READINGS)]
     assert 0 < most_rows_per_task(stages) <= 500
     assert not any(stage.peakExecutionMemory() for stage in stages if stage.inputRecords())
+
+
+@pytest.fixture
+def small_filters(spark, monkeypatch) -> Iterator[None]:
+    """Bloom filters that are full with 64 keys, and no broadcast of the keys themselves."""
+    monkeypatch.setattr(joins, "BLOOM_MAX_WORDS", 16)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "640"}):
+        yield
+
+
+@pytest.fixture
+def passed(monkeypatch) -> list[int]:
+    """How many readings from before February 3rd each Bloom filter has let through."""
+    possibly_matching, counts = joins.possibly_matching, []
+
+    def counting(*arguments):
+        rows = possibly_matching(*arguments)
+        counts.append(rows.where("day(timestamp) < 3").count())
+        return rows
+
+    for module in (joins, releases):
+        monkeypatch.setattr(module, "possibly_matching", counting)
+    return counts
+
+
+def test_a_much_changed_day_does_not_pull_in_other_days(spark, loaded, small_filters, passed):
+    changed = history(spark).where("tag_id % 4 < 3 AND (day(timestamp) = 3 OR value % 2880 < 20)")
+    pooled = refresh.pooled_with(loaded.latest(), changed, STATISTICS_ROLLUPS)
+    assert_same(pooled.select(*changed.columns), changed)
+    assert 0 < sum(passed) < READINGS / 20
