@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.domain import COUNTER_30MIN
+from meterloom.execution import materialize
 from meterloom.functions.time import day_of
 from meterloom.functions.values import first_match
-from meterloom.operators.joins import shuffled
+from meterloom.operators.joins import semi_join, shuffled
 
 SERIES_KEY = ["rollup_name", "time_bucket", "building_id", "location_id", "series_id"]
 
@@ -49,10 +50,10 @@ def daily_totals(series: DataFrame) -> DataFrame:
 def expiry(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per rollup and building, what moving the lookback forward did to `as_series` rows."""
     key = ["rollup_name", "building_id"]
-    was_flagged = before.where("reset").select(*SERIES_KEY)
+    was_flagged = materialize(before.where("reset").select(*SERIES_KEY))
+    unflagged = after.where((F.col("rollup_name") == COUNTER_30MIN.name) & ~F.col("reset"))
     cleared = (
-        after.where((F.col("rollup_name") == COUNTER_30MIN.name) & ~F.col("reset"))
-        .join(was_flagged, SERIES_KEY, "left_semi")
+        semi_join(unflagged, was_flagged, SERIES_KEY)
         .groupBy(*key)
         .agg(F.count("*").alias("flags_cleared"))
     )

@@ -16,7 +16,7 @@ from meterloom.domain import ENERGY, HUMIDITY, POWER, STATISTICS_ROLLUPS, TEMPER
 from meterloom.jobs import refresh
 from meterloom.jobs.readings import load_readings
 from meterloom.jobs.setup import bulk_load
-from meterloom.operators import deliveries, joins, layout, quality, rollups, series
+from meterloom.operators import deliveries, joins, layout, quality, rollup_changes, rollups, series
 from meterloom.plans import refreshes, storage, upkeep
 from meterloom.store import releases, tables, views
 from tests.builders import configured, delivery, dimensions, measurements, tag
@@ -247,3 +247,13 @@ def test_a_much_changed_day_does_not_pull_in_other_days(spark, loaded, small_fil
     pooled = refresh.pooled_with(loaded.latest(), changed, STATISTICS_ROLLUPS)
     assert_same(pooled.select(*changed.columns), changed)
     assert 0 < sum(passed) < READINGS / 20
+
+
+def test_cleared_flags_are_counted_without_shuffling_the_rollup(spark, small_filters):
+    name = f"'{tables.COUNTER.name}' rollup_name"
+    key = (name, "timestamp time_bucket", "1L building_id", "1L location_id", "tag_id series_id")
+    before, after = (history(spark).selectExpr(*key, f"value < {n} AS reset") for n in (5, 2))
+    with recorded_stages(spark) as stages:
+        (row,) = rollup_changes.expiry(before, after).collect()
+    assert (row.rows_before, row.rows_after, row.flags_cleared) == (READINGS, READINGS, 3)
+    assert shuffled_rows(stages) < READINGS / 20
