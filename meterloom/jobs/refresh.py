@@ -70,7 +70,11 @@ def update_counter(draft: Draft, as_of: date) -> None:
     days, changed = _clear_outdated(draft, "counter", targets, as_of)
     closings_of = partial(rollups.placed_closings, dimensions=draft.dimensions(), as_of=as_of)
     if days or draft.folders(tables.COUNTER) != draft.base.folders(tables.COUNTER):
-        _write_counter(draft, *targets, closings_of(draft.read(tables.MEASUREMENTS, days)), days)
+        if rollups.worth_arranging(readings := draft.read(tables.MEASUREMENTS, days)):
+            closings = rollups.arranged_closings(readings, draft.dimensions(), as_of)
+        else:
+            closings = closings_of(readings)
+        _write_counter(draft, *targets, closings, days)
     if changed is not None:
         update_meters(draft, *targets, changed, closings_of)
 

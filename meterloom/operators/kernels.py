@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
+from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,18 @@ def pack_series(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"tag_id": tags[starts], "day": days[starts]} | arrays)
 
 
+def pack_latest(width: timedelta, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`pack_series` of just each batch's latest reading per tag and time bucket."""
+
+    def latest(batch: pa.RecordBatch) -> pa.RecordBatch:
+        time, tags = (batch[column].cast("int64").to_numpy() for column in READING_KEY)
+        order = np.lexsort([time, tags])
+        buckets = time[order] // (width // timedelta.resolution)
+        return batch.take(order[np.r_[(np.diff(tags[order]) != 0) | (np.diff(buckets) != 0), True]])
+
+    return pack_series(map(latest, filter(len, batches)))
+
+
 def pack_ranges(bounds: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold readings into rows of arrays, each within one `part` between neighbouring `bounds`.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from meterloom.operators.sensors import PLACE
 
 STATISTICS_COLUMNS = ("time_bucket", *PLACE, "measure_type_id", "measure_type_name", *STATISTICS)
 CLOSING_COLUMNS = ("half_hour_bucket", *PLACE, "tag_id", "last_value", "last_timestamp")
+BLOCK = "tag_id bigint, day date, timestamp array<timestamp_ntz>, value array<double>"
 
 # Below this size of readings, a second shuffle costs less than packing them.
 ARRANGE_FROM_BYTES = 4 * 1024**2
@@ -97,6 +99,16 @@ def worth_arranging(measurements: DataFrame) -> bool:
     return input_bytes(measurements) >= ARRANGE_FROM_BYTES
 
 
+def _tags_and_readings(
+    measurements: DataFrame, dimensions: Dimensions, as_of: date, *measures: str
+) -> tuple[DataFrame, DataFrame]:
+    """The active tags of `measures` with their names, and the readings that may be theirs."""
+    tags = sensors.active_tags(dimensions, *measures).drop("measure_type_name")
+    tags = materialize(sensors.with_names(tags, dimensions, "tag_id").drop("unit"))
+    readings = in_lookback(measurements, as_of).select("tag_id", "timestamp", "value")
+    return tags, possibly_in(readings.dropna(subset="tag_id"), tags, "tag_id")
+
+
 def arranged_statistics(
     measurements: DataFrame, dimensions: Dimensions, as_of: date, *layout: Column | str
 ) -> DataFrame:
@@ -108,13 +120,8 @@ def arranged_statistics(
     are stored by tag and time; the result does not depend on that.
     """
     names = _names_by_measure(STATISTICS_ROLLUPS)
-    tags = sensors.active_tags(dimensions, *names).drop("measure_type_name")
-    tags = materialize(sensors.with_names(tags, dimensions, "tag_id").drop("unit"))
-    readings = in_lookback(measurements, as_of).select("tag_id", "timestamp", "value")
-    blocks = possibly_in(readings.dropna(subset="tag_id"), tags, "tag_id").mapInArrow(
-        kernels.pack_series,
-        "tag_id bigint, day date, timestamp array<timestamp_ntz>, value array<double>",
-    )
+    tags, readings = _tags_and_readings(measurements, dimensions, as_of, *names)
+    blocks = readings.mapInArrow(kernels.pack_series, BLOCK)
     tasks = tasks_for(measurements.sparkSession, measurements.count())
     keys = ("rollup_name", "day", *PLACE, "measure_type_id", "measure_type_name")
     assigned = (
@@ -152,14 +159,15 @@ def statistics_at_widths(
 
 def closing_readings(measurements: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The latest reading, not the largest, of each active energy meter in each half hour."""
+    readings = sensors.active_readings(measurements, dimensions, COUNTER_30MIN.measure)
+    return _closed(readings, "building_id", "location_id")
+
+
+def _closed(readings: DataFrame, *place: str) -> DataFrame:
     half_hour = bucket("timestamp", COUNTER_30MIN.width).alias("half_hour_bucket")
-    return (
-        sensors.active_readings(measurements, dimensions, COUNTER_30MIN.measure)
-        .groupBy("tag_id", "building_id", "location_id", half_hour)
-        .agg(
-            F.max_by("value", "timestamp").alias("last_value"),
-            F.max("timestamp").alias("last_timestamp"),
-        )
+    return readings.groupBy("tag_id", *place, half_hour).agg(
+        F.max_by("value", "timestamp").alias("last_value"),
+        F.max("timestamp").alias("last_timestamp"),
     )
 
 
@@ -169,6 +177,22 @@ def placed_closings(measurements: DataFrame, dimensions: Dimensions, as_of: date
     return sensors.with_names(closings, dimensions, "half_hour_bucket").select(*CLOSING_COLUMNS)
 
 
+def arranged_closings(measurements: DataFrame, dimensions: Dimensions, as_of: date) -> DataFrame:
+    """`placed_closings`, partitioned by meter, so that flagging resets needs no further shuffle.
+
+    Readings travel once, in blocks of one meter and day. Only those that may close a half hour are
+    sent, so a meter that reports very often does not crowd its task.
+    """
+    tags, readings = _tags_and_readings(measurements, dimensions, as_of, COUNTER_30MIN.measure)
+    blocks = readings.mapInArrow(partial(kernels.pack_latest, COUNTER_30MIN.width), BLOCK)
+    assigned = (
+        lookup(blocks, tags.select("tag_id", *PLACE), "tag_id", spread_by="day")
+        .repartition(tasks_for(measurements.sparkSession, readings.count()), "tag_id")
+        .select("tag_id", *PLACE, F.inline(F.arrays_zip("timestamp", "value")))
+    )
+    return _closed(assigned, *PLACE).select(*CLOSING_COLUMNS)
+
+
 def meter_history() -> WindowSpec:
     """A meter's closing readings in order: at most 48 a day, however fast the meter reports."""
     return Window.partitionBy("tag_id").orderBy("half_hour_bucket")

@@ -257,3 +257,12 @@ def test_cleared_flags_are_counted_without_shuffling_the_rollup(spark, small_fil
         (row,) = rollup_changes.expiry(before, after).collect()
     assert (row.rows_before, row.rows_after, row.flags_cleared) == (READINGS, READINGS, 3)
     assert shuffled_rows(stages) < READINGS / 20
+
+
+def test_the_energy_rollup_is_shuffled_only_to_be_written(spark, loaded, monkeypatch):
+    monkeypatch.setattr(rollups, "ARRANGE_FROM_BYTES", 0)
+    with recorded_stages(spark) as stages:
+        refresh.refresh_rollups(loaded, AS_OF, update=refresh.update_counter)
+    expected = rollups.counter_rollup(history(spark), dimensions(spark, *TAGS), AS_OF)
+    assert_same(loaded.read(tables.COUNTER), expected)
+    assert shuffled_rows(stages) < 1.5 * expected.count()
