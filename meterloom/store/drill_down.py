@@ -13,7 +13,7 @@ from meterloom.execution import materialize
 from meterloom.functions.time import HOUR, day_of
 from meterloom.functions.values import switch
 from meterloom.operators.browse import Filters, matching
-from meterloom.operators.joins import lookup, sized
+from meterloom.operators.joins import lookup, possibly_matching, sized
 from meterloom.operators.sensors import TAG_PARENTS
 from meterloom.store import tables, views
 from meterloom.store.releases import Release
@@ -39,8 +39,13 @@ def readings_around_peaks(
     rows = matching(views.statistics_rollups(release, period), filters)
     tie_breaks = (F.bitwise_not("location_id"), F.bitwise_not("measure_type_id"))
     ranked = F.struct("max_value", "time_bucket", *tie_breaks, "location_id", "measure_type_id")
+    # Spark sorts all rows to find the greatest struct. A plain maximum needs no sort, and leaves
+    # only the ties to rank. They are matched by hash, so that a null floor matches too.
+    rows = rows.where(F.col("rollup_name").isin(*widths))
+    height = F.xxhash64(*floor, F.col("max_value") + 0.0).alias("height")
+    highest = materialize(rows.groupBy(*floor).agg(F.max("max_value").alias("max_value")))
     peaks = (
-        rows.where(F.col("rollup_name").isin(*widths))
+        possibly_matching(rows.select("*", height), highest.select(height), ["height"])
         .groupBy(*floor)
         .agg(F.max(ranked).alias("peak"))
         .select(*floor, "peak.*")

@@ -18,7 +18,7 @@ from meterloom.jobs.readings import load_readings
 from meterloom.jobs.setup import bulk_load
 from meterloom.operators import deliveries, joins, layout, quality, rollup_changes, rollups, series
 from meterloom.plans import refreshes, storage, upkeep
-from meterloom.store import releases, tables, views
+from meterloom.store import drill_down, releases, tables, views
 from tests.builders import configured, delivery, dimensions, measurements, tag
 from tests.compare import assert_same
 
@@ -266,3 +266,17 @@ def test_the_energy_rollup_is_shuffled_only_to_be_written(spark, loaded, monkeyp
     expected = rollups.counter_rollup(history(spark), dimensions(spark, *TAGS), AS_OF)
     assert_same(loaded.read(tables.COUNTER), expected)
     assert shuffled_rows(stages) < 1.5 * expected.count()
+
+
+def test_only_the_highest_rows_of_a_floor_are_ranked(spark, loaded, monkeypatch):
+    refresh.refresh_rollups(loaded, AS_OF, update=refresh.update_statistics)
+    ranked = []
+
+    def recording(*arguments):
+        ranked.append(joins.possibly_matching(*arguments))
+        return ranked[-1]
+
+    monkeypatch.setattr(drill_down, "possibly_matching", recording, raising=False)
+    peaks = drill_down.readings_around_peaks(loaded.latest()).where("value = peak_value").collect()
+    assert sorted(row.tag_id for row in peaks) == [4, 5, 6, 12, 13, 14, 16, 17, 18]
+    assert [rows.count() for rows in ranked] == [len(peaks)]
