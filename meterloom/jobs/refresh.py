@@ -76,7 +76,7 @@ def update_counter(draft: Draft, as_of: date) -> None:
             closings = closings_of(readings)
         _write_counter(draft, *targets, closings, days)
     if changed is not None:
-        update_meters(draft, *targets, changed, closings_of)
+        update_meters(draft, *targets, changed, closings_of, complete=True)
 
 
 def update_rollups(draft: Draft, as_of: date) -> None:
@@ -142,10 +142,13 @@ def update_meters(
     summary: Table,
     changed: DataFrame,
     closings_of: Callable[[DataFrame], DataFrame],
+    *,
+    complete: bool = False,
 ) -> None:
     """Update a counter table for just the days of each meter that have `changed` readings.
 
-    A meter's later day is touched only if its first flag flips.
+    A meter's later day is touched only if its first flag flips. If the table was `complete` for all
+    earlier readings, only the rows that the changed ones can affect are merged into it.
     """
     meter_day = ["tag_id", "day"]
 
@@ -171,10 +174,11 @@ def update_meters(
     if days := days_of(flipped, "day"):
         later = among(draft.read(counter, days), counter.time, flipped).drop("monthly_reset")
         closings, others = closings.unionByName(later), without(others, flipped)
-    flagged = materialize_compactly(meter_days.flag_among(closings, others))
+    flagged = materialize_compactly(meter_days.flag_changes(closings, others, changed))
+    merged = flagged.where("affected") if complete else flagged
     concurrently(
         draft.spark,
-        partial(draft.upsert, counter, flagged, written=True),
+        partial(draft.upsert, counter, merged, written=True),
         partial(draft.upsert, summary, meter_days.summarise(flagged)),
     )
 

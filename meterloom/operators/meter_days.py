@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.time import day_of
+from meterloom.domain import COUNTER_30MIN
+from meterloom.functions.time import bucket, day_of
 from meterloom.operators.rollups import flag_resets, meter_history
 
 
@@ -35,11 +36,34 @@ def flag_among(closings: DataFrame, other_days: DataFrame) -> DataFrame:
     return flagged.where(F.col("opening_reset").isNull()).select(*closings.columns, "monthly_reset")
 
 
+def flag_changes(closings: DataFrame, other_days: DataFrame, changed: DataFrame) -> DataFrame:
+    """`flag_among`, and whether a row may be `affected` by the `changed` readings.
+
+    That holds for their own half hours, for the row after each, and for the first row of a day.
+    """
+    time, history = "half_hour_bucket", meter_history()
+    marks = changed.select("tag_id", bucket("timestamp", COUNTER_30MIN.width).alias(time))
+    rows = closings.unionByName(other_days, allowMissingColumns=True).unionByName(
+        marks.distinct().withColumn("_mark", F.lit(True)), allowMissingColumns=True
+    )
+    is_changed = F.count("_mark").over(history.rangeBetween(0, 0)) > 0
+    marked = rows.withColumn("_changed", is_changed).where(F.col("_mark").isNull())
+    opens_day = ~day_of(time).eqNullSafe(day_of(F.lag(time).over(history)))
+    affected = opens_day | F.col("_changed") | F.lag("_changed").over(history)
+    flagged = flag_resets(marked.withColumn("affected", affected))
+    own = flagged.where(F.col("opening_reset").isNull())
+    return own.select(*closings.columns, "monthly_reset", "affected")
+
+
 def outdated(closings: DataFrame, other_days: DataFrame) -> DataFrame:
     """The `other_days` whose first flag is wrong once `closings` take their place in between."""
     fell = F.lag("last_value").over(meter_history()) > F.col("opening_value")
+    time = "half_hour_bucket"
+    endings = closings.groupBy("tag_id", day_of(time).alias("_day")).agg(
+        F.max(time).alias(time), F.max_by("last_value", time).alias("last_value")
+    )
     return (
-        closings.unionByName(other_days, allowMissingColumns=True)
+        endings.unionByName(other_days, allowMissingColumns=True)
         .withColumn("_right", F.coalesce(fell, F.lit(False)))
         .where(F.col("opening_reset") != F.col("_right"))
         .select(*other_days.columns)

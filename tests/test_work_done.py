@@ -280,3 +280,20 @@ def test_only_the_highest_rows_of_a_floor_are_ranked(spark, loaded, monkeypatch)
     peaks = drill_down.readings_around_peaks(loaded.latest()).where("value = peak_value").collect()
     assert sorted(row.tag_id for row in peaks) == [4, 5, 6, 12, 13, 14, 16, 17, 18]
     assert [rows.count() for rows in ranked] == [len(peaks)]
+
+
+def test_only_the_half_hours_that_can_differ_are_merged(spark, loaded, monkeypatch):
+    refresh.refresh_rollups(loaded, AS_OF)
+    upsert, merged = releases.Draft.upsert, []
+
+    def recording(draft, table, rows, *arguments, **options):
+        if table == tables.COUNTER:
+            merged.extend(f"{row.tag_id} {row.half_hour_bucket:%d %H:%M}" for row in rows.collect())
+        return upsert(draft, table, rows, *arguments, **options)
+
+    monkeypatch.setattr(releases.Draft, "upsert", recording)
+    cells = [("2026-02-01 23:50", 3, 1e6), ("2026-02-02 12:20", 7, 1e6)]
+    load_readings(loaded, delivery(spark, "late", "2026-03-01", *cells), AS_OF)
+    expected = ["3 01 00:00", "3 01 23:30", "3 02 00:00", "7 02 00:00", "7 02 12:00", "7 02 12:30"]
+    assert sorted(merged) == expected
+    assert_rollups_are_a_full_build(loaded.latest())
