@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -32,7 +33,7 @@ from meterloom.execution import (
 )
 from meterloom.filesystem import Folder, NewFolder
 from meterloom.functions.time import day_of, month_of, within
-from meterloom.operators.joins import possibly_matching, shuffled, sized
+from meterloom.operators.joins import filter_waves, possibly_matching, shuffled, sized
 from meterloom.store import dashboard_view
 from meterloom.store.tables import BY_NAME, DIMENSIONS, ROLLUPS, Table
 
@@ -247,19 +248,25 @@ class Draft(Release):
         rows = _conformed(table, rows)
         rows = (rows if written else materialize_compactly(rows)).withColumn("_day", _day(table))
         leading = F.col(next(column for column in table.order_columns if column != table.time))
-        extents = rows.groupBy("_day").agg(F.min(leading), F.max(leading)).collect()
-        days, lows, highs = zip(*extents) if extents else ((), (), ())
-        days = set(map(str, days))
+        extents = rows.groupBy("_day").agg(F.count("*"), F.min(leading), F.max(leading)).collect()
+        extents = {str(day): extent for day, *extent in extents}
+        days = set(extents)
         key = table.key_columns + ([] if table.time in table.key_columns else ["_day"])
-        if stored_days := self.folders(table).keys() & days:
-            contested = F.col("_day").cast("string").isin(stored_days)
+
+        def winning_on(wave: list[str]) -> DataFrame:
+            _, lows, highs = zip(*(extents[day] for day in wave))
+            new = rows.where(_on_days(table, wave))
             # Files cover ranges of the leading column, so this skips most of a large day.
-            stored = self._with_files(table, days).where(leading.between(min(lows), max(highs)))
-            rivals = possibly_matching(stored, rows.where(contested), key)
+            stored = self._with_files(table, wave).where(leading.between(min(lows), max(highs)))
             old = F.struct(*table.schema.names).alias("_old")
-            rivals = rivals.select(*key, "_file", "_row", old)
-            judged = rows.where(contested).join(shuffled(rivals), key, "left")
-            won = materialize_compactly(judged.where(_wins(table, prefer)).drop("_old"))
+            rivals = possibly_matching(stored, new, key).select(*key, "_file", "_row", old)
+            judged = new.join(shuffled(rivals), key, "left")
+            return materialize_compactly(judged.where(_wins(table, prefer)).drop("_old"))
+
+        if stored_days := self.folders(table).keys() & days:
+            contested = _on_days(table, stored_days)
+            waves = filter_waves({day: extents[day][0] for day in stored_days})
+            won = reduce(DataFrame.unionByName, map(winning_on, waves))
             stale = _day_files(won)
             days = (days - stored_days) | {day for day, _ in stale}
             files, superseded = self._list_files(table, days), won.dropna(subset="_file")
@@ -517,6 +524,10 @@ def _day(table: Table) -> Column:
     return day_of(table.time) if table.time else F.lit(WHOLE_TABLE)
 
 
+def _on_days(table: Table, days: Collection[str]) -> Column:
+    return F.col("_day").isin([date.fromisoformat(day) if table.time else day for day in days])
+
+
 def _located(table: Table, stored: DataFrame) -> DataFrame:
     """Add each row's `_day`, its `_file`, and the number of its `_row` in that file."""
     file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")

@@ -297,3 +297,13 @@ def test_only_the_half_hours_that_can_differ_are_merged(spark, loaded, monkeypat
     expected = ["3 01 00:00", "3 01 23:30", "3 02 00:00", "7 02 00:00", "7 02 12:00", "7 02 12:30"]
     assert sorted(merged) == expected
     assert_rollups_are_a_full_build(loaded.latest())
+
+
+def test_a_much_corrected_day_finds_few_rivals_on_others(spark, loaded, small_filters, passed):
+    corrected = F.expr("day(timestamp) = 3 OR value % 2880 < 20")
+    with loaded.publish() as draft:
+        rows = draft.read(tables.MEASUREMENTS).where(corrected)
+        draft.upsert(tables.MEASUREMENTS, rows.withColumn("value", F.lit(-1.0)))
+    assert 0 < sum(passed) < READINGS / 20
+    expected = history(spark).withColumn("value", F.when(corrected, -1.0).otherwise(F.col("value")))
+    assert_same(views.measurements(loaded.latest()), expected)
